@@ -9,16 +9,16 @@ checkpoint folder (see ``flightops.workspace``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flightops.plans import aggregates, facts, legs, reports
+from flightops.plans import aggregates, book, facts, legs, models, network, quality, reports, series
 from flightops.sinks.csv import write_csv
 from flightops.sinks.text import write_labelled_text
 from flightops.sources.files import read_table
 from flightops.star import Star, load_star
-from flightops.workspace import new_folder
+from flightops.workspace import checkpoint_root, new_folder
 
-# Columns printed as Decimal('...') in labelled text lines, with their decimal places.
-TEXT_DECIMALS = {"share_pct": 4, "delay_pct": 2, "cancel_pct": 2}
+from flightops.plans.book import TEXT_DECIMALS
 
 
 def _text_report(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
@@ -32,10 +32,12 @@ def _csv_report(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
+    checkpoint_root(spark)
     return load_star(spark, folder)
 
 
 def _legs(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_root(spark)
     return read_table(spark, folder, "flight_legs")
 
 
@@ -236,3 +238,179 @@ def distinct_flight_numbers_approx(spark: SparkSession, folder: str) -> DataFram
 
 def delay_stats_by_route(spark: SparkSession, folder: str) -> DataFrame:
     return legs.delay_stats_by_route(_clean(spark, folder), _star(spark, folder))
+
+
+# Series, quality checks and scorecards over the star.
+
+
+def monthly_network_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return series.monthly_network_totals(_star(spark, folder))
+
+
+def route_month_series(spark: SparkSession, folder: str) -> DataFrame:
+    return series.route_month_series(_star(spark, folder))
+
+
+def carrier_month_cancel_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return series.carrier_month_cancel_rate(_star(spark, folder))
+
+
+def route_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    return series.route_year_over_year(_star(spark, folder))
+
+
+def route_delay_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return series.route_delay_anomalies(_star(spark, folder))
+
+
+def route_share_cumulative(spark: SparkSession, folder: str) -> DataFrame:
+    return series.route_share_cumulative(_star(spark, folder))
+
+
+def busiest_routes_per_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    return series.busiest_routes_per_carrier(_star(spark, folder))
+
+
+def fact_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.fact_quality_checks(_star(spark, folder))
+
+
+def unknown_airport_facts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unknown_airport_facts(_star(spark, folder))
+
+
+def airport_namesakes(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.airport_namesakes(_star(spark, folder))
+
+
+def reason_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.reason_text_groups(_star(spark, folder))
+
+
+def cancellation_records_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.cancellation_records_reconcile(_star(spark, folder))
+
+
+def top_reason_per_airport(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.top_reason_per_airport(_star(spark, folder))
+
+
+def airport_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.airport_scorecard(_star(spark, folder))
+
+
+def carrier_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.carrier_performance(_star(spark, folder))
+
+
+def competing_carriers_per_route(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.competing_carriers_per_route(_star(spark, folder))
+
+
+def route_pair_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.route_pair_totals(_star(spark, folder))
+
+
+# The route network as a graph.
+
+
+def city_network_components(spark: SparkSession, folder: str) -> DataFrame:
+    return network.city_network_components(_star(spark, folder))
+
+
+def hop_distance_from_hub(spark: SparkSession, folder: str) -> DataFrame:
+    return network.hop_distance_from_hub(_star(spark, folder))
+
+
+def airport_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return network.airport_pagerank(_star(spark, folder))
+
+
+# Periodic loads and streams.
+
+# Feed records recorded before this instant form the first load of the month merge.
+DEFAULT_MERGE_CUTOFF = "2017-03-01T00:00:00Z"
+
+
+def flight_facts_month_merge(spark: SparkSession, folder: str, cutoff: str = DEFAULT_MERGE_CUTOFF) -> DataFrame:
+    """First load the legs recorded before ``cutoff``, then merge the rest as a new batch,
+    replacing only the months it touches; return the target table afterwards."""
+    from flightops.plans.merge import load_facts, merge_batch, read_facts
+
+    raw = _legs(spark, folder)
+    target = new_folder(spark, "flight_facts_merge")
+    before = F.col("recorded_at") < F.to_timestamp(F.lit(cutoff))
+    load_facts(raw.where(before), target)
+    merge_batch(raw, raw.where(~before), target)
+    return read_facts(spark, target)
+
+
+def flight_facts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the fact upkeep stream over the feed until it has caught up; return its table."""
+    from flightops.streaming.facts import read_feed_stream, read_stream_facts, start_flight_facts_stream
+
+    state = new_folder(spark, "flight_facts_stream")
+    feed = read_feed_stream(spark, folder, "flight_legs.parquet")
+    start_flight_facts_stream(feed, state, f"{state}/_checkpoint").awaitTermination()
+    return read_stream_facts(spark, state)
+
+
+def cancel_reason_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the running reason counts over the cancellation records; return the counts."""
+    from flightops.streaming.counts import read_cancellations_stream, reason_counts_stream, start_reason_counts
+
+    state = new_folder(spark, "cancel_reason_counts")
+    stream = read_cancellations_stream(spark, folder, "cancellations.parquet")
+    counts = reason_counts_stream(stream, read_table(spark, folder, "reasons"))
+    start_reason_counts(counts, f"{state}/counts", f"{state}/_checkpoint").awaitTermination()
+    return spark.read.parquet(f"{state}/counts")
+
+
+def hourly_departures_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the hourly departure windows over the feed; return the windows closed so far."""
+    from flightops.streaming.counts import hourly_departures_stream as hourly
+    from flightops.streaming.counts import start_hourly_departures
+    from flightops.streaming.facts import read_feed_stream
+
+    state = new_folder(spark, "hourly_departures")
+    feed = read_feed_stream(spark, folder, "flight_legs.parquet")
+    start_hourly_departures(hourly(feed), f"{state}/windows", f"{state}/_checkpoint").awaitTermination()
+    return spark.read.parquet(f"{state}/windows")
+
+
+# Learned models.
+
+
+def _model_legs(spark: SparkSession, folder: str) -> DataFrame:
+    return facts.clean_legs(_legs(spark, folder), extra_columns=models.RAW_FEATURES)
+
+
+def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.cancellation_risk(_model_legs(spark, folder))
+
+
+def delay_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.delay_prediction(_model_legs(spark, folder))
+
+
+# Catalog, report book and exports.
+
+
+def star_tables_load(spark: SparkSession, folder: str) -> DataFrame:
+    return book.load_and_register_star(spark, folder)
+
+
+def aggregate_views_register(spark: SparkSession, folder: str) -> DataFrame:
+    return book.register_aggregate_views(spark, _star(spark, folder))
+
+
+def report_book(spark: SparkSession, folder: str) -> DataFrame:
+    return book.run_report_book(spark, _star(spark, folder), new_folder(spark, "report_book"))
+
+
+def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    return book.csv_round_trip(spark, reports.worst_airport_by_year_month(_star(spark, folder)), new_folder(spark, "csv_export"))
+
+
+def report_text_export(spark: SparkSession, folder: str) -> DataFrame:
+    return book.text_export(spark, reports.busiest_routes(_star(spark, folder)), new_folder(spark, "text_export"))

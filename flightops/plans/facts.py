@@ -63,9 +63,12 @@ def reject_reason() -> Column:
     )
 
 
-def clean_legs(legs: DataFrame) -> DataFrame:
+def clean_legs(legs: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """One record per distinct valid feed row, with normalised status, UTC year and
-    month of the scheduled departure and the departure delay in whole minutes."""
+    month of the scheduled departure and the departure delay in whole minutes.
+
+    ``extra_columns`` keeps further raw columns (such as ``flight_number``) at the end.
+    """
     distinct_valid = legs.where(is_valid_leg()).distinct()
     return distinct_valid.select(
         "leg_id",
@@ -81,6 +84,7 @@ def clean_legs(legs: DataFrame) -> DataFrame:
         utc_year("scheduled_departure").alias("year"),
         utc_month("scheduled_departure").alias("month"),
         whole_minutes_between("scheduled_departure", "actual_departure").alias("delay_minutes"),
+        *extra_columns,
     )
 
 
