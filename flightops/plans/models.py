@@ -45,6 +45,8 @@ RAW_FEATURES = ("flight_number",)
 
 # Pseudo-count pulling a key's statistic towards the overall one.
 SMOOTHING = 20.0
+# Folds for the out-of-fold statistics of the training rows.
+FOLDS = 5
 
 
 def schedule_features(legs: DataFrame) -> DataFrame:
@@ -63,25 +65,41 @@ def _feature_name(keys: Sequence[str]) -> str:
     return "te_" + "_".join(keys)
 
 
-def target_encode(train: DataFrame, rows: DataFrame, target: str, transform=None) -> tuple[DataFrame, list[str]]:
+def target_encode(
+    train: DataFrame, rows: DataFrame, target: str, transform=None, out_of_fold: bool = False
+) -> tuple[DataFrame, list[str]]:
     """Add, for every key of ``FEATURE_KEYS``, the smoothed mean of ``target`` over the
     training rows sharing that key (the overall mean for unseen keys).
 
+    With ``out_of_fold`` (for the training rows themselves) a row's statistic leaves
+    out the rows of its own fold, so a model cannot learn from a row's own label.
     ``transform`` maps the smoothed mean to the feature (e.g. log-odds).
     """
-    prior = train.agg(F.avg(target).alias("_prior"), F.count(F.lit(1)).alias("_n"))
+    prior = train.agg(F.avg(target).alias("_prior"))
     out = rows.crossJoin(F.broadcast(prior))
+    if out_of_fold:
+        out = out.withColumn("_fold", _fold())
+        train = train.withColumn("_fold", _fold())
     names = []
     for keys in FEATURE_KEYS:
         name = _feature_name(keys)
         stats = train.groupBy(*keys).agg(F.sum(target).alias("_s"), F.count(F.lit(1)).alias("_c"))
         out = out.join(stats, list(keys), "left")
-        smoothed = (F.coalesce("_s", F.lit(0.0)) + F.lit(SMOOTHING) * F.col("_prior")) / (
-            F.coalesce("_c", F.lit(0)) + F.lit(SMOOTHING)
-        )
-        out = out.withColumn(name, transform(smoothed) if transform else smoothed).drop("_s", "_c")
+        if out_of_fold:
+            own = train.groupBy(*keys, "_fold").agg(F.sum(target).alias("_fs"), F.count(F.lit(1)).alias("_fc"))
+            out = out.join(own, [*keys, "_fold"], "left")
+            s = F.coalesce("_s", F.lit(0.0)) - F.coalesce("_fs", F.lit(0.0))
+            c = F.coalesce("_c", F.lit(0)) - F.coalesce("_fc", F.lit(0))
+        else:
+            s, c = F.coalesce("_s", F.lit(0.0)), F.coalesce("_c", F.lit(0))
+        smoothed = (s + F.lit(SMOOTHING) * F.col("_prior")) / (c + F.lit(SMOOTHING))
+        out = out.withColumn(name, transform(smoothed) if transform else smoothed).drop("_s", "_c", "_fs", "_fc")
         names.append(name)
-    return out.drop("_prior", "_n"), names
+    return out.drop("_prior", "_fold"), names
+
+
+def _fold() -> Column:
+    return F.pmod(F.xxhash64("leg_id"), F.lit(FOLDS))
 
 
 def _log_odds(p: Column) -> Column:
@@ -96,7 +114,7 @@ def cancellation_risk(clean: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> Da
     before = F.col("scheduled_departure") < F.lit(cutoff)
     train = legs.where(before)
     score = legs.where(~before)
-    train_x, names = target_encode(train, train, "label", _log_odds)
+    train_x, names = target_encode(train, train, "label", _log_odds, out_of_fold=True)
     score_x, _ = target_encode(train, score, "label", _log_odds)
     assembler = VectorAssembler(inputCols=[*names, "log_distance"], outputCol="features")
     model = LogisticRegression(maxIter=100, regParam=0.001, labelCol="label").fit(assembler.transform(train_x))
@@ -114,7 +132,7 @@ def delay_prediction(clean: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> Dat
     observed = (F.col("status") == FLOWN) & F.col("delay_minutes").isNotNull()
     train = legs.where(before & observed).withColumn("label", F.col("delay_minutes").cast("double"))
     score = legs.where(~before)
-    train_x, names = target_encode(train, train, "label")
+    train_x, names = target_encode(train, train, "label", out_of_fold=True)
     score_x, _ = target_encode(train, score, "label")
     assembler = VectorAssembler(inputCols=[*names, "log_distance"], outputCol="features")
     model = LinearRegression(maxIter=100, regParam=0.01, labelCol="label").fit(assembler.transform(train_x))
