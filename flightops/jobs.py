@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightops.plans import aggregates, book, facts, legs, models, network, quality, reports, series
-from flightops.sinks.csv import write_csv
+from flightops.sinks.csv import read_csv, write_csv
 from flightops.sinks.text import write_labelled_text
 from flightops.sources.files import read_table
 from flightops.star import Star, load_star
@@ -22,13 +22,17 @@ from flightops.plans.book import TEXT_DECIMALS
 
 
 def _text_report(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    write_labelled_text(df, new_folder(spark, name), TEXT_DECIMALS)
-    return df
+    """Compute the report once (checkpointed), write its text lines, return its rows."""
+    rows = df.checkpoint()
+    write_labelled_text(rows, new_folder(spark, name), TEXT_DECIMALS)
+    return rows
 
 
 def _csv_report(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    write_csv(df, new_folder(spark, name))
-    return df
+    """Write the report as CSV and return the rows read back from that output."""
+    path = new_folder(spark, name)
+    write_csv(df, path)
+    return read_csv(spark, path, df.schema)
 
 
 def _star(spark: SparkSession, folder: str) -> Star:

@@ -20,6 +20,19 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> boo
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def dimensions_within(max_rows: int = DEFAULT_BROADCAST_ROWS, **tables: DataFrame) -> dict[str, bool]:
+    """For each named DataFrame, whether it has at most ``max_rows`` rows, in one job.
+
+    Each count reads at most ``max_rows + 1`` rows.
+    """
+    counts = None
+    for name, df in tables.items():
+        one = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias(name))
+        counts = one if counts is None else counts.crossJoin(one)
+    row = counts.first() if counts is not None else None
+    return {name: row[name] <= max_rows for name in tables} if row is not None else {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when its row count is proven to be at most ``max_rows``."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df

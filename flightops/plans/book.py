@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -116,12 +117,21 @@ def write_report(spark: SparkSession, df: DataFrame, fmt: str, path: str) -> int
     return read_csv(spark, path, df.schema).count()
 
 
-def run_report_book(spark: SparkSession, star: Star, output: str) -> DataFrame:
+def run_report_book(spark: SparkSession, star: Star, output: str, parallel: int = 4) -> DataFrame:
     """Run all seventeen reports on one star, each into ``output/<report>``.
 
-    Any failing report fails the run. Returns the rows written per report.
+    Reports are submitted as concurrent Spark jobs from ``parallel`` threads so small
+    reports share the cluster instead of queueing. Any failing report fails the run
+    with its error. Returns the rows written per report.
     """
-    written = [(name, write_report(spark, build(star), fmt, os.path.join(output, name))) for name, build, fmt in REPORTS]
+    star.is_small("airports")
+
+    def run(item: tuple[str, Callable[[Star], DataFrame], str]) -> tuple[str, int]:
+        name, build, fmt = item
+        return name, write_report(spark, build(star), fmt, os.path.join(output, name))
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        written = list(pool.map(run, REPORTS))
     schema = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows_written", T.LongType())])
     return spark.createDataFrame(written, schema)
 

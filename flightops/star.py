@@ -7,10 +7,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightops.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
+from flightops.operators.joins import DEFAULT_BROADCAST_ROWS, dimensions_within
 from flightops.schemas import STAR_TABLES
 from flightops.sources.files import read_table
 
+DIMENSIONS = ("airports", "carriers", "reasons")
+
 
 @dataclass
 class Star:
@@ -18,9 +20,9 @@ class Star:
     and reason dimensions.
 
     ``dim(name, *cols)`` hands out a projection of a dimension, marked for broadcast
-    once the dimension's row count has been checked against ``broadcast_rows``; the
-    check runs once per dimension and star. Beyond the bound the join is left to
-    Spark (sort-merge, re-planned at run time by AQE).
+    once the dimension's row count has been checked against ``broadcast_rows``; one
+    small job checks all three dimensions the first time any is needed. Beyond the
+    bound the join is left to Spark (sort-merge, re-planned at run time by AQE).
     """
 
     airports: DataFrame
@@ -32,8 +34,8 @@ class Star:
     _small: dict[str, bool] = field(default_factory=dict, repr=False)
 
     def is_small(self, name: str) -> bool:
-        if name not in self._small:
-            self._small[name] = fits_broadcast(getattr(self, name), self.broadcast_rows)
+        if not self._small:
+            self._small.update(dimensions_within(self.broadcast_rows, **{d: getattr(self, d) for d in DIMENSIONS}))
         return self._small[name]
 
     def dim(self, name: str, *cols: Column | str) -> DataFrame:
