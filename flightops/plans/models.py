@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightops.functions.time import utc_date, utc_hour, utc_month
+from flightops.operators.joins import broadcast_if_small
 from flightops.plans.facts import CANCELLED, FLOWN
 
 # First scheduled departure scored rather than learned from (UTC).
@@ -47,6 +48,8 @@ RAW_FEATURES = ("flight_number",)
 SMOOTHING = 20.0
 # Folds for the out-of-fold statistics of the training rows.
 FOLDS = 5
+# Statistics tables up to this many keys are broadcast to the rows they annotate.
+STATS_BROADCAST_ROWS = 2_000_000
 
 
 def schedule_features(legs: DataFrame) -> DataFrame:
@@ -84,10 +87,10 @@ def target_encode(
     for keys in FEATURE_KEYS:
         name = _feature_name(keys)
         stats = train.groupBy(*keys).agg(F.sum(target).alias("_s"), F.count(F.lit(1)).alias("_c"))
-        out = out.join(stats, list(keys), "left")
+        out = out.join(_checked(stats), list(keys), "left")
         if out_of_fold:
             own = train.groupBy(*keys, "_fold").agg(F.sum(target).alias("_fs"), F.count(F.lit(1)).alias("_fc"))
-            out = out.join(own, [*keys, "_fold"], "left")
+            out = out.join(_checked(own), [*keys, "_fold"], "left")
             s = F.coalesce("_s", F.lit(0.0)) - F.coalesce("_fs", F.lit(0.0))
             c = F.coalesce("_c", F.lit(0)) - F.coalesce("_fc", F.lit(0))
         else:
@@ -98,6 +101,12 @@ def target_encode(
     return out.drop("_prior", "_fold"), names
 
 
+def _checked(stats: DataFrame) -> DataFrame:
+    """Statistics per key, written once; broadcast when proven small so the rows
+    they annotate are not shuffled."""
+    return broadcast_if_small(stats.checkpoint(), STATS_BROADCAST_ROWS)
+
+
 def _fold() -> Column:
     return F.pmod(F.xxhash64("leg_id"), F.lit(FOLDS))
 

@@ -32,17 +32,32 @@ def busiest_routes(star: Star, k: int = 10) -> DataFrame:
     return top_k(shares, [_desc("flights"), *asc_nulls_last(ROUTE)], k)
 
 
-def _route_carriers(star: Star) -> DataFrame:
-    """Distinct (route, carrier_id) pairs of fact rows whose airports both exist."""
-    pairs = star.flight_facts.select("origin_id", "dest_id", "carrier_id").distinct()
-    return agg.with_route(pairs, star).select(*ROUTE, "carrier_id").distinct()
+def _airport_pairs(star: Star, routes: DataFrame) -> DataFrame:
+    """The (origin_id, dest_id) airport pairs of the given city routes.
+
+    Plain equality on the four texts, so a route with a NULL text matches no airport.
+    The result is bounded by the routes times the airports of their cities.
+    """
+    origin = star.dim(
+        "airports",
+        F.col("airport_id").alias("origin_id"),
+        F.col("city").alias("origin_city"),
+        F.col("country").alias("origin_country"),
+    )
+    dest = star.dim(
+        "airports", F.col("airport_id").alias("dest_id"), F.col("city").alias("dest_city"), F.col("country").alias("dest_country")
+    )
+    pairs = routes.join(origin, ["origin_city", "origin_country"]).join(dest, ["dest_city", "dest_country"])
+    return pairs.select("origin_id", "dest_id")
 
 
 def carriers_on_busiest_routes(star: Star, k: int = 10, either_direction: bool = False) -> DataFrame:
     """Distinct names of carriers with a fact row on one of the ``k`` busiest routes.
 
     Routes match by plain equality, so a NULL city or country never matches. With
-    ``either_direction`` a fact row on the reversed route also matches.
+    ``either_direction`` a fact row on the reversed route also matches. The routes
+    are turned into their airport-id pairs first, so the facts are filtered by a
+    broadcast semi-join inside each task and only matching rows reach the shuffle.
     """
     top = busiest_routes(star, k).select(*ROUTE)
     if either_direction:
@@ -53,9 +68,10 @@ def carriers_on_busiest_routes(star: Star, k: int = 10, either_direction: bool =
             F.col("origin_country").alias("dest_country"),
         )
         top = top.unionByName(reverse)
-    matched = _route_carriers(star).join(bounded(top), list(ROUTE), "left_semi")
+    pairs = bounded(_airport_pairs(star, top).distinct())
+    flown = star.flight_facts.join(pairs, ["origin_id", "dest_id"], "left_semi").select("carrier_id").distinct()
     carriers = star.dim("carriers", "carrier_id", "carrier_name")
-    return matched.join(carriers, "carrier_id").select("carrier_name").distinct()
+    return flown.join(carriers, "carrier_id").select("carrier_name").distinct()
 
 
 def highest_delay_airports(star: Star, k: int = 10) -> DataFrame:
