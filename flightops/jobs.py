@@ -244,6 +244,14 @@ def delay_stats_by_route(spark: SparkSession, folder: str) -> DataFrame:
     return legs.delay_stats_by_route(_clean(spark, folder), _star(spark, folder))
 
 
+def carrier_route_on_time(spark: SparkSession, folder: str) -> DataFrame:
+    return legs.carrier_route_on_time(_clean(spark, folder), _star(spark, folder))
+
+
+def airport_closure_months(spark: SparkSession, folder: str) -> DataFrame:
+    return legs.airport_closure_months(_clean(spark, folder))
+
+
 # Series, quality checks and scorecards over the star.
 
 

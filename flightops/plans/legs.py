@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flightops.functions.arithmetic import pct_half_up
 from flightops.functions.time import MICROS_PER_DAY, utc_date, utc_hour, utc_month, utc_year, whole_hours_between
+from flightops.plans.aggregates import with_route
 from flightops.plans.facts import CANCELLED, DELAY_TOLERANCE_MINUTES, FLOWN, is_valid_leg
 from flightops.schemas import ROUTE
 from flightops.star import Star
@@ -148,8 +149,6 @@ def delay_stats_by_route(clean: DataFrame, star: Star) -> DataFrame:
     The airport dimension is joined by broadcast inside each task, then the moments
     are aggregated partially per route before the shuffle.
     """
-    from flightops.plans.aggregates import with_route
-
     legs = reported_departures(clean).select("origin_id", "dest_id", "delay_minutes")
     routed = with_route(legs, star)
     return routed.groupBy(*ROUTE).agg(
@@ -158,3 +157,28 @@ def delay_stats_by_route(clean: DataFrame, star: Star) -> DataFrame:
         F.stddev_pop("delay_minutes").alias("sd_delay"),
         F.max("delay_minutes").cast("long").alias("max_delay"),
     )
+
+
+def carrier_route_on_time(clean: DataFrame, star: Star, tolerance_minutes: int = DELAY_TOLERANCE_MINUTES) -> DataFrame:
+    """On-time departures per carrier and directed city route (both airports known),
+    so carriers competing on one route can be compared flight by flight."""
+    reported = reported_departures(clean).select("carrier_id", "origin_id", "dest_id", "delay_minutes")
+    per_pair = reported.groupBy("carrier_id", "origin_id", "dest_id").agg(
+        F.count(F.lit(1)).alias("reported"),
+        F.count(F.when(F.col("delay_minutes") <= tolerance_minutes, F.lit(1))).alias("on_time"),
+    )
+    per_route = with_route(per_pair, star).groupBy("carrier_id", *ROUTE).agg(
+        F.sum("reported").alias("reported"), F.sum("on_time").alias("on_time")
+    )
+    return per_route.withColumn("on_time_pct", pct_half_up("on_time", "reported", 2))
+
+
+def airport_closure_months(clean: DataFrame) -> DataFrame:
+    """Origin airports and months (UTC) in which every scheduled departure was cancelled."""
+    per_month = clean.groupBy("origin_id", "year", "month").agg(
+        F.count(F.lit(1)).alias("scheduled"),
+        F.count(F.when(F.col("status") == CANCELLED, F.lit(1))).alias("cancelled"),
+    )
+    return per_month.where(F.col("cancelled") == F.col("scheduled")).select(
+        F.col("origin_id").alias("airport_id"), "year", "month", "scheduled"
+    )
