@@ -11,6 +11,7 @@ statistics of later months.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.ml.classification import LogisticRegression
@@ -21,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightops.functions.time import utc_date, utc_hour, utc_month
-from flightops.operators.joins import broadcast_if_small
 from flightops.plans.facts import CANCELLED, FLOWN
 
 # First scheduled departure scored rather than learned from (UTC).
@@ -48,6 +48,8 @@ RAW_FEATURES = ("flight_number",)
 SMOOTHING = 20.0
 # Folds for the out-of-fold statistics of the training rows.
 FOLDS = 5
+# Optimiser iterations; a dozen features converge well within this.
+MAX_ITERATIONS = 40
 # Statistics tables up to this many keys are broadcast to the rows they annotate.
 STATS_BROADCAST_ROWS = 2_000_000
 
@@ -68,45 +70,75 @@ def _feature_name(keys: Sequence[str]) -> str:
     return "te_" + "_".join(keys)
 
 
-def target_encode(
-    train: DataFrame, rows: DataFrame, target: str, transform=None, out_of_fold: bool = False
-) -> tuple[DataFrame, list[str]]:
-    """Add, for every key of ``FEATURE_KEYS``, the smoothed mean of ``target`` over the
-    training rows sharing that key (the overall mean for unseen keys).
+@dataclass(frozen=True)
+class Encoding:
+    """Per-key statistics of a target over the training rows, learned once and applied
+    to training rows (out of fold) and to scored rows (all training rows)."""
+
+    target: str
+    prior: DataFrame
+    tables: tuple[tuple[tuple[str, ...], DataFrame, DataFrame], ...]
+
+
+def _key_text(keys: Sequence[str]) -> Column:
+    return F.to_json(F.struct(*[F.col(k) for k in keys]))
+
+
+def learn_encoding(train: DataFrame, target: str) -> Encoding:
+    """Sum and count of ``target`` per key of ``FEATURE_KEYS``, per fold and overall.
+
+    All keys are aggregated in one pass: every training row contributes one row per
+    key (the key's number and its values as JSON text), partial sums are combined in
+    each task, and the result is written once. One more small job counts the keys of
+    each table; tables proven small are broadcast, so the rows they annotate are
+    never shuffled for them.
+    """
+    fold = _fold()
+    parts = [
+        train.select(F.lit(i).alias("_kid"), _key_text(keys).alias("_key"), fold.alias("_fold"), F.col(target).alias("_y"))
+        for i, keys in enumerate(FEATURE_KEYS)
+    ]
+    long = parts[0]
+    for part in parts[1:]:
+        long = long.unionByName(part)
+    own = long.groupBy("_kid", "_key", "_fold").agg(F.sum("_y").alias("_fs"), F.count(F.lit(1)).alias("_fc")).checkpoint()
+    sizes = {r["_kid"]: r["n"] for r in own.groupBy("_kid").agg(F.count(F.lit(1)).alias("n")).collect()}
+    tables = []
+    for i, keys in enumerate(FEATURE_KEYS):
+        per_fold = own.where(F.col("_kid") == i).drop("_kid")
+        overall = per_fold.groupBy("_key").agg(F.sum("_fs").alias("_s"), F.sum("_fc").alias("_c"))
+        small = sizes.get(i, 0) <= STATS_BROADCAST_ROWS
+        spread = F.broadcast if small else (lambda df: df)
+        tables.append((tuple(keys), spread(overall), spread(per_fold)))
+    prior = train.agg(F.avg(target).alias("_prior"))
+    return Encoding(target, F.broadcast(prior), tuple(tables))
+
+
+def apply_encoding(encoding: Encoding, rows: DataFrame, transform=None, out_of_fold: bool = False) -> tuple[DataFrame, list[str]]:
+    """Add one feature per key: the smoothed mean of the target over the training rows
+    sharing the key (the overall mean for unseen keys).
 
     With ``out_of_fold`` (for the training rows themselves) a row's statistic leaves
     out the rows of its own fold, so a model cannot learn from a row's own label.
     ``transform`` maps the smoothed mean to the feature (e.g. log-odds).
     """
-    prior = train.agg(F.avg(target).alias("_prior"))
-    out = rows.crossJoin(F.broadcast(prior))
+    out = rows.crossJoin(encoding.prior)
     if out_of_fold:
         out = out.withColumn("_fold", _fold())
-        train = train.withColumn("_fold", _fold())
     names = []
-    for keys in FEATURE_KEYS:
+    for keys, stats, own in encoding.tables:
         name = _feature_name(keys)
-        stats = train.groupBy(*keys).agg(F.sum(target).alias("_s"), F.count(F.lit(1)).alias("_c"))
-        out = out.join(_checked(stats), list(keys), "left")
+        out = out.withColumn("_key", _key_text(keys)).join(stats, "_key", "left")
+        s, c = F.coalesce("_s", F.lit(0.0)), F.coalesce("_c", F.lit(0))
         if out_of_fold:
-            own = train.groupBy(*keys, "_fold").agg(F.sum(target).alias("_fs"), F.count(F.lit(1)).alias("_fc"))
-            out = out.join(_checked(own), [*keys, "_fold"], "left")
-            s = F.coalesce("_s", F.lit(0.0)) - F.coalesce("_fs", F.lit(0.0))
-            c = F.coalesce("_c", F.lit(0)) - F.coalesce("_fc", F.lit(0))
-        else:
-            s, c = F.coalesce("_s", F.lit(0.0)), F.coalesce("_c", F.lit(0))
+            out = out.join(own, ["_key", "_fold"], "left")
+            s, c = s - F.coalesce("_fs", F.lit(0.0)), c - F.coalesce("_fc", F.lit(0))
         smoothed = (s + F.lit(SMOOTHING) * F.col("_prior")) / (c + F.lit(SMOOTHING))
-        out = out.withColumn(name, transform(smoothed) if transform else smoothed).drop("_s", "_c", "_fs", "_fc")
+        out = out.withColumn(name, transform(smoothed) if transform else smoothed).drop("_key", "_s", "_c", "_fs", "_fc")
         names.append(name)
     return out.drop("_prior", "_fold"), names
 
 
-def _checked(stats: DataFrame) -> DataFrame:
-    """Statistics per key, written once; broadcast when proven small so the rows
-    they annotate are not shuffled."""
-    return broadcast_if_small(stats.checkpoint(), STATS_BROADCAST_ROWS)
-
-
 def _fold() -> Column:
     return F.pmod(F.xxhash64("leg_id"), F.lit(FOLDS))
 
@@ -123,10 +155,11 @@ def cancellation_risk(clean: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> Da
     before = F.col("scheduled_departure") < F.lit(cutoff)
     train = legs.where(before)
     score = legs.where(~before)
-    train_x, names = target_encode(train, train, "label", _log_odds, out_of_fold=True)
-    score_x, _ = target_encode(train, score, "label", _log_odds)
+    encoding = learn_encoding(train, "label")
+    train_x, names = apply_encoding(encoding, train, _log_odds, out_of_fold=True)
+    score_x, _ = apply_encoding(encoding, score, _log_odds)
     assembler = VectorAssembler(inputCols=[*names, "log_distance"], outputCol="features")
-    model = LogisticRegression(maxIter=100, regParam=0.001, labelCol="label").fit(assembler.transform(train_x))
+    model = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=0.001, tol=1e-6, labelCol="label").fit(assembler.transform(train_x))
     scored = model.transform(assembler.transform(score_x))
     probability = vector_to_array(F.col("probability"))[1]
     return scored.select("leg_id", probability.alias("cancel_probability"))
@@ -141,9 +174,10 @@ def delay_prediction(clean: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> Dat
     observed = (F.col("status") == FLOWN) & F.col("delay_minutes").isNotNull()
     train = legs.where(before & observed).withColumn("label", F.col("delay_minutes").cast("double"))
     score = legs.where(~before)
-    train_x, names = target_encode(train, train, "label", out_of_fold=True)
-    score_x, _ = target_encode(train, score, "label")
+    encoding = learn_encoding(train, "label")
+    train_x, names = apply_encoding(encoding, train, out_of_fold=True)
+    score_x, _ = apply_encoding(encoding, score)
     assembler = VectorAssembler(inputCols=[*names, "log_distance"], outputCol="features")
-    model = LinearRegression(maxIter=100, regParam=0.01, labelCol="label").fit(assembler.transform(train_x))
+    model = LinearRegression(maxIter=MAX_ITERATIONS, regParam=0.01, tol=1e-6, solver="l-bfgs", labelCol="label").fit(assembler.transform(train_x))
     scored = model.transform(assembler.transform(score_x))
     return scored.select("leg_id", F.col("prediction").alias("predicted_delay"))
