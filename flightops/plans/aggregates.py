@@ -32,21 +32,36 @@ def with_route(df: DataFrame, star: Star, origin_attrs: Sequence[str] = ()) -> D
     ends, adding the route's four texts and ``origin_attrs`` of the origin airport.
 
     Rows whose origin or destination is not a known airport drop out.
+
+    The keys are compared null-safely against the dimension's non-NULL ids, which
+    matches exactly the same rows as plain equality but lets Spark reuse one
+    aggregate of ``df`` for several branches of a plan (plain equality would push a
+    different NOT NULL filter into each branch).
     """
-    origin = star.dim(
-        "airports",
-        F.col("airport_id").alias("origin_id"),
+    known = star.airports.where(F.col("airport_id").isNotNull())
+    origin = known.select(
+        F.col("airport_id").alias("_o_id"),
         *[F.col(a).alias(a) for a in origin_attrs],
         F.col("city").alias("origin_city"),
         F.col("country").alias("origin_country"),
     )
-    dest = star.dim(
-        "airports",
-        F.col("airport_id").alias("dest_id"),
-        F.col("city").alias("dest_city"),
-        F.col("country").alias("dest_country"),
+    dest = known.select(
+        F.col("airport_id").alias("_d_id"), F.col("city").alias("dest_city"), F.col("country").alias("dest_country")
     )
-    return df.join(origin, "origin_id").join(dest, "dest_id")
+    if star.is_small("airports"):
+        origin, dest = F.broadcast(origin), F.broadcast(dest)
+    joined = df.join(origin, df["origin_id"].eqNullSafe(origin["_o_id"])).join(dest, df["dest_id"].eqNullSafe(dest["_d_id"]))
+    return joined.drop("_o_id", "_d_id")
+
+
+def airport_pair_sums(star: Star, measures: Sequence[str] = ROUTE_MEASURES, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Facts summed per (origin_id, dest_id) and ``extra_keys``, unknown and NULL ids included."""
+    return sum_by(star.flight_facts, [*extra_keys, "origin_id", "dest_id"], measures)
+
+
+def routes_from_pairs(pairs: DataFrame, star: Star, measures: Sequence[str], extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Pair sums joined to both airports and summed per city route (unknown ends drop out)."""
+    return sum_by(with_route(pairs, star), [*ROUTE, *extra_keys], measures)
 
 
 def route_totals(star: Star, extra_keys: Sequence[str] = (), measures: Sequence[str] = ROUTE_MEASURES) -> DataFrame:
@@ -55,14 +70,23 @@ def route_totals(star: Star, extra_keys: Sequence[str] = (), measures: Sequence[
     Both airports must exist; texts are taken exactly as stored and NULL forms its
     own group. ``extra_keys`` (fact columns such as ``year``) refine the grouping.
     """
-    keys = [*extra_keys, "origin_id", "dest_id"]
-    pairs = sum_by(star.flight_facts, keys, measures)
-    return sum_by(with_route(pairs, star), [*ROUTE, *extra_keys], measures)
+    return routes_from_pairs(airport_pair_sums(star, measures, extra_keys), star, measures, extra_keys)
+
+
+def total_flights(pairs: DataFrame) -> DataFrame:
+    """One row, one column: the flights of all pair sums, unknown airports included."""
+    return pairs.agg(F.sum("flights").alias("total_flights"))
 
 
-def total_flights(star: Star) -> DataFrame:
-    """One row, one column: the flights of every fact row, unknown airports included."""
-    return star.flight_facts.agg(F.sum("flights").alias("total_flights"))
+def routes_with_total(star: Star, measures: Sequence[str] = ROUTE_MEASURES) -> DataFrame:
+    """Route sums with the fact table's total flights on every row.
+
+    Routes and total come from one pair-level aggregate, so the facts are read and
+    shuffled once; the total keeps the pairs whose airports are unknown.
+    """
+    pairs = airport_pair_sums(star, measures)
+    routes = routes_from_pairs(pairs, star, measures)
+    return routes.crossJoin(F.broadcast(total_flights(pairs)))
 
 
 def route_share(star: Star) -> DataFrame:
@@ -71,10 +95,9 @@ def route_share(star: Star) -> DataFrame:
     The denominator is the whole fact table, so rows with unknown airports lower
     every share and the shares can add up to less than 100.
     """
-    routes = route_totals(star)
     share = pct_half_up("flights", "total_flights", 4)
     return (
-        routes.crossJoin(F.broadcast(total_flights(star)))
+        routes_with_total(star)
         .select(*ROUTE, *ROUTE_MEASURES, share.alias("share_pct"))
         .orderBy(F.col("share_pct").desc_nulls_last())
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flightops.functions.arithmetic import pct_half_up
 from flightops.operators.cumulative import descending_running_totals
 from flightops.operators.ranking import asc_nulls_last, best_per_group
-from flightops.plans.aggregates import route_totals, sum_by, total_flights
+from flightops.plans.aggregates import route_totals, routes_with_total, sum_by
 from flightops.schemas import ROUTE
 from flightops.star import Star
 
@@ -75,7 +75,8 @@ def route_share_cumulative(star: Star) -> DataFrame:
     over the distinct flight values with a distributed prefix sum, so no single task
     has to see every route.
     """
-    routes = route_totals(star, measures=["flights"]).where(F.col("flights").isNotNull())
+    with_total = routes_with_total(star, ["flights"])
+    routes = with_total.drop("total_flights").where(F.col("flights").isNotNull())
     per_value = routes.groupBy("flights").agg(F.count(F.lit(1)).alias("_routes"), F.sum("flights").alias("_flights"))
     running = descending_running_totals(per_value, "flights", ["_routes", "_flights"])
     ranked = running.select(
@@ -83,7 +84,8 @@ def route_share_cumulative(star: Star) -> DataFrame:
         (F.col("_routes_before") + 1).alias("flights_rank"),
         (F.col("_flights_before") + F.col("_flights")).alias("cum_flights"),
     )
-    joined = routes.join(ranked, "flights").crossJoin(F.broadcast(total_flights(star)))
+    total = with_total.select("total_flights").limit(1)
+    joined = routes.join(ranked, "flights").crossJoin(F.broadcast(total))
     return joined.select(
         *ROUTE,
         "flights",
