@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from flightops.plans import aggregates, book, facts, legs, models, network, quality, reports, series
 from flightops.sinks.csv import read_csv, write_csv
@@ -164,12 +165,23 @@ def worst_airports_top3_by_month(spark: SparkSession, folder: str) -> DataFrame:
 # The raw feed: cleaning, quarantine and the fact build.
 
 
+def _write_split_feed(raw: DataFrame, out: str, partition_clean: bool) -> None:
+    """Remove exact repeats once, then write the quarantine and the clean legs from
+    that one result (kept for both writes, released afterwards)."""
+    distinct = raw.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean, quarantine = facts.split_feed(distinct)
+        quarantine.write.parquet(f"{out}/quarantine")
+        writer = clean.write.partitionBy("year", "month") if partition_clean else clean.write
+        writer.parquet(f"{out}/clean_legs")
+    finally:
+        distinct.unpersist()
+
+
 def leg_feed_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Write the clean legs and the quarantine; return the clean legs as written."""
-    raw = _legs(spark, folder)
     out = new_folder(spark, "leg_feed")
-    facts.quarantined_legs(raw).write.parquet(f"{out}/quarantine")
-    facts.clean_legs(raw).write.parquet(f"{out}/clean_legs")
+    _write_split_feed(_legs(spark, folder), out, partition_clean=False)
     return spark.read.parquet(f"{out}/clean_legs").select(*facts.CLEAN_COLUMNS)
 
 
@@ -180,15 +192,13 @@ def leg_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def flight_facts_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build and write the fact table and its cancellations side output.
 
-    The clean legs are written once and both outputs are computed from that table,
-    so the deduplicating shuffle runs once and later stages restart from files.
+    Repeats are removed by one shuffle; the clean legs are written once and both
+    outputs are computed from that table, so later stages restart from files.
     """
     from flightops.schemas import FACT_COLUMNS, FLIGHT_FACTS
 
-    raw = _legs(spark, folder)
     out = new_folder(spark, "flight_facts_build")
-    facts.quarantined_legs(raw).write.parquet(f"{out}/quarantine")
-    facts.clean_legs(raw).write.partitionBy("year", "month").parquet(f"{out}/clean_legs")
+    _write_split_feed(_legs(spark, folder), out, partition_clean=True)
     clean = spark.read.parquet(f"{out}/clean_legs")
     facts.build_flight_facts(clean).write.partitionBy("year", "month").parquet(f"{out}/flight_facts")
     facts.cancellation_records(clean).write.parquet(f"{out}/cancellations")

@@ -78,13 +78,14 @@ def total_flights(pairs: DataFrame) -> DataFrame:
     return pairs.agg(F.sum("flights").alias("total_flights"))
 
 
-def routes_with_total(star: Star, measures: Sequence[str] = ROUTE_MEASURES) -> DataFrame:
+def routes_with_total(star: Star, measures: Sequence[str] = ROUTE_MEASURES, pairs: DataFrame | None = None) -> DataFrame:
     """Route sums with the fact table's total flights on every row.
 
-    Routes and total come from one pair-level aggregate, so the facts are read and
-    shuffled once; the total keeps the pairs whose airports are unknown.
+    Routes and total come from one pair-level aggregate (``pairs``, by default the
+    facts summed per airport pair), so the facts are read and shuffled once; the
+    total keeps the pairs whose airports are unknown.
     """
-    pairs = airport_pair_sums(star, measures)
+    pairs = airport_pair_sums(star, measures) if pairs is None else pairs
     routes = routes_from_pairs(pairs, star, measures)
     return routes.crossJoin(F.broadcast(total_flights(pairs)))
 

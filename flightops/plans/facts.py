@@ -69,7 +69,10 @@ def clean_legs(legs: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFram
 
     ``extra_columns`` keeps further raw columns (such as ``flight_number``) at the end.
     """
-    distinct_valid = legs.where(is_valid_leg()).distinct()
+    return _clean_columns(legs.where(is_valid_leg()).distinct(), extra_columns)
+
+
+def _clean_columns(distinct_valid: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
     return distinct_valid.select(
         "leg_id",
         "carrier_id",
@@ -90,8 +93,22 @@ def clean_legs(legs: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFram
 
 def quarantined_legs(legs: DataFrame) -> DataFrame:
     """One record per distinct rejected feed row with the first rule it breaks."""
-    rejected = legs.where(reject_reason().isNotNull()).distinct()
-    return rejected.select("leg_id", "origin_id", "dest_id", "status", reject_reason().alias("reject_reason"))
+    return _quarantine_columns(legs.where(reject_reason().isNotNull()).distinct())
+
+
+def _quarantine_columns(distinct_rejected: DataFrame) -> DataFrame:
+    return distinct_rejected.select("leg_id", "origin_id", "dest_id", "status", reject_reason().alias("reject_reason"))
+
+
+def split_feed(distinct_rows: DataFrame, extra_columns: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Clean legs and quarantined records from feed rows that are already distinct.
+
+    Every row is either valid or breaks a rule, so the two outputs partition the
+    input; a pipeline removes repeats once and writes both from that result.
+    """
+    clean = _clean_columns(distinct_rows.where(is_valid_leg()), extra_columns)
+    quarantine = _quarantine_columns(distinct_rows.where(reject_reason().isNotNull()))
+    return clean, quarantine
 
 
 def build_flight_facts(clean: DataFrame, tolerance_minutes: int = DELAY_TOLERANCE_MINUTES) -> DataFrame:

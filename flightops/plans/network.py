@@ -44,13 +44,16 @@ def city_network_components(star: Star) -> DataFrame:
     )
 
 
-def hub_airport(star: Star) -> DataFrame:
-    """The known airport with the most departing flights (smallest id among ties): one row."""
-    departures = sum_by(star.flight_facts, ["origin_id"], ["flights"]).where(F.col("flights").isNotNull())
-    known = departures.join(star.dim("airports", F.col("airport_id").alias("origin_id")), "origin_id")
-    return top_k(known, [F.col("flights").desc(), F.col("origin_id").asc()], 1).select(
-        F.col("origin_id").alias("airport_id")
-    )
+def hub_airport(star: Star, pairs: DataFrame | None = None) -> DataFrame:
+    """The known airport with the most departing flights (smallest id among ties): one row.
+
+    ``pairs`` may supply the facts' flights already summed per airport pair.
+    """
+    source = star.flight_facts if pairs is None else pairs
+    departures = sum_by(source, ["origin_id"], ["flights"]).where(F.col("flights").isNotNull())
+    ids = star.dim("airports", "airport_id").where(F.col("airport_id").isNotNull())
+    known = departures.join(ids, departures["origin_id"].eqNullSafe(ids["airport_id"]))
+    return top_k(known, [F.col("flights").desc(), F.col("origin_id").asc()], 1).select("airport_id")
 
 
 def hop_distance_from_hub(star: Star) -> DataFrame:
@@ -60,9 +63,9 @@ def hop_distance_from_hub(star: Star) -> DataFrame:
     over its fact rows, is above zero.
     """
     facts = star.flight_facts.select(
-        "origin_id", "dest_id", (F.col("flights") - F.col("cancelled")).alias("operated")
+        "origin_id", "dest_id", "flights", (F.col("flights") - F.col("cancelled")).alias("operated")
     )
-    pairs = sum_by(facts, ["origin_id", "dest_id"], ["operated"])
+    pairs = sum_by(facts, ["origin_id", "dest_id"], ["flights", "operated"])
     routes = _known_cities(with_route(pairs, star))
     per_route = routes.groupBy("origin_city", "origin_country", "dest_city", "dest_country").agg(
         F.sum("operated").alias("operated")
@@ -71,7 +74,7 @@ def hop_distance_from_hub(star: Star) -> DataFrame:
         _city("origin_city", "origin_country").alias("src"), _city("dest_city", "dest_country").alias("dst")
     )
     hub_city = (
-        bounded(hub_airport(star))
+        bounded(hub_airport(star, pairs))
         .join(star.airports, "airport_id")
         .where(F.col("city").isNotNull() & F.col("country").isNotNull())
         .select(_city("city", "country").alias("vertex"))

@@ -29,15 +29,15 @@ FACT_RULES = (
 _MEASURES = ("flights", "delayed", "cancelled", "delay_minutes", "scheduled_distance", "flown_distance")
 
 
-def _with_known_ends(star: Star) -> DataFrame:
-    """Facts with two flags: whether origin and destination name a known airport."""
+def _with_known_ends(star: Star, facts: DataFrame | None = None, extra: list[str] | None = None) -> DataFrame:
+    """Fact rows with two flags: whether origin and destination name a known airport."""
+    rows = star.flight_facts if facts is None else facts
     origin = star.dim("airports", F.col("airport_id").alias("_o"), F.lit(True).alias("_origin_known"))
     dest = star.dim("airports", F.col("airport_id").alias("_d"), F.lit(True).alias("_dest_known"))
-    joined = star.flight_facts.join(origin, F.col("origin_id") == F.col("_o"), "left").join(
-        dest, F.col("dest_id") == F.col("_d"), "left"
-    )
+    joined = rows.join(origin, F.col("origin_id") == F.col("_o"), "left").join(dest, F.col("dest_id") == F.col("_d"), "left")
     return joined.select(
         *FACT_COLUMNS,
+        *(extra or []),
         F.coalesce("_origin_known", F.lit(False)).alias("origin_known"),
         F.coalesce("_dest_known", F.lit(False)).alias("dest_known"),
     )
@@ -46,15 +46,18 @@ def _with_known_ends(star: Star) -> DataFrame:
 def fact_quality_checks(star: Star) -> DataFrame:
     """Number of fact rows breaking each rule; all rules always present.
 
-    The row rules are counted in one pass; repeated rows need a grouping by every
-    column, which aggregates partially before its shuffle.
+    The facts are grouped once by every column (copies collapse inside each task
+    before the shuffle); each distinct row then counts as many times as it was
+    stored for the row rules, and its extra copies make the repeated-row count.
     """
-    f = _with_known_ends(star)
+    copies = star.flight_facts.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    f = _with_known_ends(star, copies, ["_copies"])
+    n = F.col("_copies")
 
     def rows(cond):
-        return F.count(F.when(cond, F.lit(1)))
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0).cast("long"))
 
-    counts = f.agg(
+    wide = f.agg(
         rows(~F.col("origin_known")).alias("unknown_origin"),
         rows(~F.col("dest_known")).alias("unknown_dest"),
         rows(F.col("flights") == 0).alias("zero_flights"),
@@ -62,10 +65,8 @@ def fact_quality_checks(star: Star) -> DataFrame:
         rows(F.col("delayed") + F.col("cancelled") > F.col("flights")).alias("delayed_over_flown"),
         rows(F.col("flown_distance") > F.col("scheduled_distance")).alias("flown_over_scheduled"),
         rows(reduce(or_, [F.col(m).isNull() for m in _MEASURES])).alias("null_measure"),
+        F.coalesce(F.sum(n - 1), F.lit(0).cast("long")).alias("repeated_row"),
     )
-    copies = star.flight_facts.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    repeated = copies.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("repeated_row"))
-    wide = counts.crossJoin(repeated)
     stack = ", ".join(f"'{r}', {r}" for r in FACT_RULES)
     return wide.select(F.expr(f"stack({len(FACT_RULES)}, {stack}) AS (rule, rows)"))
 
@@ -131,11 +132,15 @@ def top_reason_per_airport(star: Star) -> DataFrame:
 
 def airport_scorecard(star: Star) -> DataFrame:
     """One row per airport: departures, arrivals, departure delay and cancellation
-    rates and recorded cancellations; airports without traffic included."""
-    dep = star.flight_facts.groupBy(F.col("origin_id").alias("airport_id")).agg(
+    rates and recorded cancellations; airports without traffic included.
+
+    Departures and arrivals are both summed from one aggregate per airport pair, so
+    the facts are read once."""
+    pairs = sum_by(star.flight_facts, ["origin_id", "dest_id"], ["flights", "delayed", "cancelled"])
+    dep = pairs.groupBy(F.col("origin_id").alias("airport_id")).agg(
         F.sum("flights").alias("_dep"), F.sum("delayed").alias("_delayed"), F.sum("cancelled").alias("_cancelled")
     )
-    arr = star.flight_facts.groupBy(F.col("dest_id").alias("airport_id")).agg(F.sum("flights").alias("_arr"))
+    arr = pairs.groupBy(F.col("dest_id").alias("airport_id")).agg(F.sum("flights").alias("_arr"))
     rec = star.cancellations.groupBy("airport_id").agg(F.count(F.lit(1)).alias("_rec"))
     base = star.airports.select("airport_id", "airport_name", "city", "country")
     joined = base.join(dep, "airport_id", "left").join(arr, "airport_id", "left").join(rec, "airport_id", "left")

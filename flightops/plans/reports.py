@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightops.functions.arithmetic import ratio_half_up
+from flightops.functions.arithmetic import pct_half_up, ratio_half_up
 from flightops.operators.joins import bounded
 from flightops.operators.ranking import asc_nulls_last, best_per_group, top_k
 from flightops.plans import aggregates as agg
@@ -26,9 +26,13 @@ def _asc(c: str):
     return F.col(c).asc_nulls_first()
 
 
-def busiest_routes(star: Star, k: int = 10) -> DataFrame:
-    """The ``k`` directed city routes with the most scheduled flights and their share of all flights."""
-    shares = agg.route_share(star).select(*ROUTE, "flights", "share_pct")
+def busiest_routes(star: Star, k: int = 10, pairs: DataFrame | None = None) -> DataFrame:
+    """The ``k`` directed city routes with the most scheduled flights and their share of all flights.
+
+    ``pairs`` may supply the facts' flights already summed per airport pair.
+    """
+    share = pct_half_up("flights", "total_flights", 4).alias("share_pct")
+    shares = agg.routes_with_total(star, ["flights"], pairs).select(*ROUTE, "flights", share)
     return top_k(shares, [_desc("flights"), *asc_nulls_last(ROUTE)], k)
 
 
@@ -55,11 +59,14 @@ def carriers_on_busiest_routes(star: Star, k: int = 10, either_direction: bool =
     """Distinct names of carriers with a fact row on one of the ``k`` busiest routes.
 
     Routes match by plain equality, so a NULL city or country never matches. With
-    ``either_direction`` a fact row on the reversed route also matches. The routes
-    are turned into their airport-id pairs first, so the facts are filtered by a
-    broadcast semi-join inside each task and only matching rows reach the shuffle.
+    ``either_direction`` a fact row on the reversed route also matches. Flights are
+    summed once per (airport pair, carrier); the ranking and the carrier match both
+    read that aggregate, so the facts are read once. The top routes are turned into
+    their airport-id pairs, a bounded set that filters the aggregate by broadcast.
     """
-    top = busiest_routes(star, k).select(*ROUTE)
+    triples = agg.sum_by(star.flight_facts, ["origin_id", "dest_id", "carrier_id"], ["flights"])
+    pairs = agg.sum_by(triples, ["origin_id", "dest_id"], ["flights"])
+    top = busiest_routes(star, k, pairs).select(*ROUTE)
     if either_direction:
         reverse = top.select(
             F.col("dest_city").alias("origin_city"),
@@ -68,8 +75,8 @@ def carriers_on_busiest_routes(star: Star, k: int = 10, either_direction: bool =
             F.col("origin_country").alias("dest_country"),
         )
         top = top.unionByName(reverse)
-    pairs = bounded(_airport_pairs(star, top).distinct())
-    flown = star.flight_facts.join(pairs, ["origin_id", "dest_id"], "left_semi").select("carrier_id").distinct()
+    top_pairs = bounded(_airport_pairs(star, top).distinct())
+    flown = triples.join(top_pairs, ["origin_id", "dest_id"], "left_semi").select("carrier_id").distinct()
     carriers = star.dim("carriers", "carrier_id", "carrier_name")
     return flown.join(carriers, "carrier_id").select("carrier_name").distinct()
 
