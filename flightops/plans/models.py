@@ -48,7 +48,8 @@ RAW_FEATURES = ("flight_number",)
 SMOOTHING = 20.0
 # Folds for the out-of-fold statistics of the training rows.
 FOLDS = 5
-# Optimiser iterations; a dozen features converge well within this.
+# Optimiser iterations of the logistic model; a dozen features converge well within this.
+# The delay model solves its least-squares problem directly in one pass over the data.
 MAX_ITERATIONS = 40
 # Statistics tables up to this many keys are broadcast to the rows they annotate.
 STATS_BROADCAST_ROWS = 2_000_000
@@ -159,7 +160,7 @@ def cancellation_risk(clean: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> Da
     train_x, names = apply_encoding(encoding, train, _log_odds, out_of_fold=True)
     score_x, _ = apply_encoding(encoding, score, _log_odds)
     assembler = VectorAssembler(inputCols=[*names, "log_distance"], outputCol="features")
-    model = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=0.001, tol=1e-6, labelCol="label").fit(assembler.transform(train_x))
+    model = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=0.001, tol=1e-4, labelCol="label").fit(assembler.transform(train_x))
     scored = model.transform(assembler.transform(score_x))
     probability = vector_to_array(F.col("probability"))[1]
     return scored.select("leg_id", probability.alias("cancel_probability"))
@@ -178,6 +179,6 @@ def delay_prediction(clean: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> Dat
     train_x, names = apply_encoding(encoding, train, out_of_fold=True)
     score_x, _ = apply_encoding(encoding, score)
     assembler = VectorAssembler(inputCols=[*names, "log_distance"], outputCol="features")
-    model = LinearRegression(maxIter=MAX_ITERATIONS, regParam=0.01, tol=1e-6, solver="l-bfgs", labelCol="label").fit(assembler.transform(train_x))
+    model = LinearRegression(regParam=0.01, solver="normal", labelCol="label").fit(assembler.transform(train_x))
     scored = model.transform(assembler.transform(score_x))
     return scored.select("leg_id", F.col("prediction").alias("predicted_delay"))
