@@ -50,30 +50,37 @@ def _legs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay minutes, cancelled, delayed and scheduled flights per directed city route."""
     return aggregates.route_totals(_star(spark, folder))
 
 
 def route_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Route totals with each route's share of all scheduled flights, largest first."""
     return aggregates.route_share(_star(spark, folder))
 
 
 def airport_delay_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentage of departures that left late, per origin airport name."""
     return aggregates.airport_delay_rate(_star(spark, folder))
 
 
 def airport_cancel_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentage of departures cancelled, per origin airport id."""
     return aggregates.airport_cancel_rate(_star(spark, folder))
 
 
 def airport_route_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancelled and delayed flights and minutes per delayed flight, per origin airport and city route."""
     return aggregates.airport_route_totals(_star(spark, folder))
 
 
 def airport_month_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights, cancellation rate and distance not flown per calendar month and airport name, both ends counted."""
     return aggregates.airport_period_stats(_star(spark, folder), ["month"])
 
 
 def airport_year_month_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The both-ends airport statistics per year and month."""
     return aggregates.airport_period_stats(_star(spark, folder), ["year", "month"])
 
 
@@ -81,84 +88,103 @@ def airport_year_month_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def busiest_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest routes and their share of all flights; written as labelled text lines."""
     return _text_report(spark, "busiest_routes", reports.busiest_routes(_star(spark, folder)))
 
 
 def carriers_on_busiest_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Carriers flying one of the ten busiest routes outbound; written as labelled text lines."""
     df = reports.carriers_on_busiest_routes(_star(spark, folder))
     return _text_report(spark, "carriers_on_busiest_routes", df)
 
 
 def carriers_on_busiest_routes_either_direction(spark: SparkSession, folder: str) -> DataFrame:
+    """Carriers flying one of the ten busiest routes outbound or on the return leg."""
     return reports.carriers_on_busiest_routes(_star(spark, folder), either_direction=True)
 
 
 def highest_delay_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten airport names with the highest share of delayed departures; written as text lines."""
     return _text_report(spark, "highest_delay_airports", reports.highest_delay_airports(_star(spark, folder)))
 
 
 def lowest_delay_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten airport names with the lowest share of delayed departures; written as text lines."""
     return _text_report(spark, "lowest_delay_airports", reports.lowest_delay_airports(_star(spark, folder)))
 
 
 def most_cancelled_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten routes with the most cancelled flights; written as labelled text lines."""
     return _text_report(spark, "most_cancelled_routes", reports.most_cancelled_routes(_star(spark, folder)))
 
 
 def most_delayed_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten routes with the most delayed flights; written as labelled text lines."""
     return _text_report(spark, "most_delayed_routes", reports.most_delayed_routes(_star(spark, folder)))
 
 
 def route_added_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most delayed routes with delay minutes per scheduled flight; written as text lines."""
     return _text_report(spark, "route_added_minutes", reports.route_added_minutes(_star(spark, folder)))
 
 
 def most_cancelled_airport_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten (origin airport, route) pairs with the most cancellations; written as CSV."""
     df = reports.most_cancelled_airport_routes(_star(spark, folder))
     return _csv_report(spark, "most_cancelled_airport_routes", df)
 
 
 def most_delayed_airport_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten (origin airport, route) pairs with the most delayed flights; written as CSV."""
     df = reports.most_delayed_airport_routes(_star(spark, folder))
     return _csv_report(spark, "most_delayed_airport_routes", df)
 
 
 def highest_cancel_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten origin airports with the highest cancellation rate; written as text lines."""
     return _text_report(spark, "highest_cancel_airports", reports.highest_cancel_airports(_star(spark, folder)))
 
 
 def lowest_cancel_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten origin airports with the lowest cancellation rate; written as text lines."""
     return _text_report(spark, "lowest_cancel_airports", reports.lowest_cancel_airports(_star(spark, folder)))
 
 
 def top_cancel_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent cancellation justification texts; written as text lines."""
     return _text_report(spark, "top_cancel_reasons", reports.top_cancel_reasons(_star(spark, folder)))
 
 
 def cancel_reasons_at_worst_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """Justification ranking at the ten airports with the highest cancellation rate; text lines."""
     df = reports.cancel_reasons_at_worst_airports(_star(spark, folder))
     return _text_report(spark, "cancel_reasons_at_worst_airports", df)
 
 
 def worst_airport_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar month, the airport with the highest cancellation rate; written as CSV."""
     return _csv_report(spark, "worst_airport_by_month", reports.worst_airport_by_month(_star(spark, folder)))
 
 
 def worst_airport_by_year_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year and month, the airport with the highest cancellation rate; written as CSV."""
     df = reports.worst_airport_by_year_month(_star(spark, folder))
     return _csv_report(spark, "worst_airport_by_year_month", df)
 
 
 def best_airport_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar month, the airport with the lowest cancellation rate; written as CSV."""
     return _csv_report(spark, "best_airport_by_month", reports.best_airport_by_month(_star(spark, folder)))
 
 
 def best_airport_by_year_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year and month, the airport with the lowest cancellation rate; written as CSV."""
     df = reports.best_airport_by_year_month(_star(spark, folder))
     return _csv_report(spark, "best_airport_by_year_month", df)
 
 
 def worst_airports_top3_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The three airports with the highest cancellation rate in each calendar month."""
     return reports.worst_airports_top3_by_month(_star(spark, folder))
 
 
@@ -186,6 +212,7 @@ def leg_feed_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def leg_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct rejected feed records with the first validation rule each breaks."""
     return facts.quarantined_legs(_legs(spark, folder))
 
 
@@ -206,6 +233,7 @@ def flight_facts_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cancellation_records_build(spark: SparkSession, folder: str) -> DataFrame:
+    """One cancellation record per cancelled clean leg, written as the cancellations table."""
     out = new_folder(spark, "cancellations")
     facts.cancellation_records(facts.clean_legs(_legs(spark, folder))).write.parquet(out)
     return spark.read.parquet(out)
@@ -219,46 +247,57 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def leg_on_time_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """On-time departure performance of every carrier from individual flights."""
     return legs.on_time_by_carrier(_clean(spark, folder))
 
 
 def leg_delay_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported and delayed departures and their mean delay per scheduled UTC hour."""
     return legs.delay_by_hour(_clean(spark, folder))
 
 
 def daily_departures(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheduled and cancelled departures per origin airport and UTC day."""
     return legs.daily_departures(_clean(spark, folder))
 
 
 def feed_lag_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct feed records, late records and the largest lag in hours per month flown."""
     return legs.feed_lag_by_month(_legs(spark, folder))
 
 
 def delay_histogram_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported departures per carrier in fixed delay bands."""
     return legs.delay_histogram_by_carrier(_clean(spark, folder))
 
 
 def delay_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile delay per origin airport."""
     return legs.delay_quantiles_approx(_clean(spark, folder))
 
 
 def distinct_routes_per_carrier_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct airport pairs per carrier."""
     return legs.distinct_routes_per_carrier_approx(_clean(spark, folder))
 
 
 def distinct_flight_numbers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct flight numbers departing each airport."""
     return legs.distinct_flight_numbers_approx(_legs(spark, folder))
 
 
 def delay_stats_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean, standard deviation and worst departure delay per city route."""
     return legs.delay_stats_by_route(_clean(spark, folder), _star(spark, folder))
 
 
 def carrier_route_on_time(spark: SparkSession, folder: str) -> DataFrame:
+    """On-time departures per carrier and city route."""
     return legs.carrier_route_on_time(_clean(spark, folder), _star(spark, folder))
 
 
 def airport_closure_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Origin airports and months in which every scheduled departure was cancelled."""
     return legs.airport_closure_months(_clean(spark, folder))
 
 
@@ -266,70 +305,87 @@ def airport_closure_months(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_network_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Network-wide sums and cancellation rate per year and month."""
     return series.monthly_network_totals(_star(spark, folder))
 
 
 def route_month_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights, delayed and cancelled per city route, year and month."""
     return series.route_month_series(_star(spark, folder))
 
 
 def carrier_month_cancel_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancellation rate of every carrier in every month."""
     return series.carrier_month_cancel_rate(_star(spark, folder))
 
 
 def route_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly flights per city route with the change against the previous year."""
     return series.route_year_over_year(_star(spark, folder))
 
 
 def route_delay_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Route months with a delay rate far above the route's own usual level."""
     return series.route_delay_anomalies(_star(spark, folder))
 
 
 def route_share_cumulative(spark: SparkSession, folder: str) -> DataFrame:
+    """Each route's rank and cumulative share of all flights, busiest first."""
     return series.route_share_cumulative(_star(spark, folder))
 
 
 def busiest_routes_per_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Each carrier's three busiest city routes."""
     return series.busiest_routes_per_carrier(_star(spark, folder))
 
 
 def fact_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows breaking each consistency rule, all eight rules listed."""
     return quality.fact_quality_checks(_star(spark, folder))
 
 
 def unknown_airport_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose origin or destination names no airport, with the unknown end."""
     return quality.unknown_airport_facts(_star(spark, folder))
 
 
 def airport_namesakes(spark: SparkSession, folder: str) -> DataFrame:
+    """Airport names held by more than one airport id."""
     return quality.airport_namesakes(_star(spark, folder))
 
 
 def reason_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Justification ids sharing each text."""
     return quality.reason_text_groups(_star(spark, folder))
 
 
 def cancellation_records_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded cancellations against the facts' cancelled counts per airport and month."""
     return quality.cancellation_records_reconcile(_star(spark, folder))
 
 
 def top_reason_per_airport(spark: SparkSession, folder: str) -> DataFrame:
+    """Each airport's most frequent cancellation justification."""
     return quality.top_reason_per_airport(_star(spark, folder))
 
 
 def airport_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per airport: departures, arrivals, delay and cancellation rates, recorded cancellations."""
     return quality.airport_scorecard(_star(spark, folder))
 
 
 def carrier_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights, delay and cancellation rates and minutes per flight for every carrier."""
     return quality.carrier_performance(_star(spark, folder))
 
 
 def competing_carriers_per_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Carriers per city route, the largest carrier's share and the HHI of their flights."""
     return quality.competing_carriers_per_route(_star(spark, folder))
 
 
 def route_pair_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic per unordered city pair, both directions pooled."""
     return quality.route_pair_totals(_star(spark, folder))
 
 
@@ -337,14 +393,17 @@ def route_pair_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_network_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected parts of the city route network."""
     return network.city_network_components(_star(spark, folder))
 
 
 def hop_distance_from_hub(spark: SparkSession, folder: str) -> DataFrame:
+    """Fewest route hops from the busiest airport's city to every reachable city."""
     return network.hop_distance_from_hub(_star(spark, folder))
 
 
 def airport_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of every airport over routes weighted by scheduled flights."""
     return network.airport_pagerank(_star(spark, folder))
 
 
@@ -408,10 +467,12 @@ def _model_legs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancellation probability of the latest flights, learned from earlier ones."""
     return models.cancellation_risk(_model_legs(spark, folder))
 
 
 def delay_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted departure delay of the latest flights, learned from earlier ones."""
     return models.delay_prediction(_model_legs(spark, folder))
 
 
@@ -419,20 +480,26 @@ def delay_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_tables_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the five star tables under their names and count their rows."""
     return book.load_and_register_star(spark, folder)
 
 
 def aggregate_views_register(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the shared aggregates as named SQL views and count their rows."""
     return book.register_aggregate_views(spark, _star(spark, folder))
 
 
 def report_book(spark: SparkSession, folder: str) -> DataFrame:
+    """Run and write all seventeen reports; rows written per report."""
     return book.run_report_book(spark, _star(spark, folder), new_folder(spark, "report_book"))
 
 
 def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    return book.csv_round_trip(spark, reports.worst_airport_by_year_month(_star(spark, folder)), new_folder(spark, "csv_export"))
+    """Write the per-month worst-airport report as CSV and read it back unchanged."""
+    report = reports.worst_airport_by_year_month(_star(spark, folder))
+    return book.csv_round_trip(spark, report, new_folder(spark, "csv_export"))
 
 
 def report_text_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the busiest-routes report as labelled text lines and read the lines back."""
     return book.text_export(spark, reports.busiest_routes(_star(spark, folder)), new_folder(spark, "text_export"))
