@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +14,9 @@ from flightops.sources.files import read_table
 DIMENSIONS = ("airports", "carriers", "reasons")
 
 
-@dataclass
 class Star:
     """Five DataFrames: ``flight_facts`` and ``cancellations`` plus the airport, carrier
-    and reason dimensions.
+    and reason dimensions, opened on first use.
 
     ``dim(name, *cols)`` hands out a projection of a dimension, marked for broadcast
     once the dimension's row count has been checked against ``broadcast_rows``; one
@@ -25,32 +24,67 @@ class Star:
     bound the join is left to Spark (sort-merge, re-planned at run time by AQE).
     """
 
-    airports: DataFrame
-    carriers: DataFrame
-    reasons: DataFrame
-    flight_facts: DataFrame
-    cancellations: DataFrame
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-    _small: dict[str, bool] = field(default_factory=dict, repr=False)
+    def __init__(
+        self,
+        tables: dict[str, DataFrame | Callable[[], DataFrame]],
+        broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    ) -> None:
+        missing = set(STAR_TABLES) - set(tables)
+        if missing:
+            raise ValueError(f"star tables missing: {sorted(missing)}")
+        self._sources = dict(tables)
+        self._frames: dict[str, DataFrame] = {}
+        self._small: dict[str, bool] = {}
+        self.broadcast_rows = broadcast_rows
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            source = self._sources[name]
+            self._frames[name] = source if isinstance(source, DataFrame) else source()
+        return self._frames[name]
+
+    @property
+    def airports(self) -> DataFrame:
+        return self.table("airports")
+
+    @property
+    def carriers(self) -> DataFrame:
+        return self.table("carriers")
+
+    @property
+    def reasons(self) -> DataFrame:
+        return self.table("reasons")
+
+    @property
+    def flight_facts(self) -> DataFrame:
+        return self.table("flight_facts")
+
+    @property
+    def cancellations(self) -> DataFrame:
+        return self.table("cancellations")
 
     def is_small(self, name: str) -> bool:
         if not self._small:
-            self._small.update(dimensions_within(self.broadcast_rows, **{d: getattr(self, d) for d in DIMENSIONS}))
+            self._small.update(dimensions_within(self.broadcast_rows, **{d: self.table(d) for d in DIMENSIONS}))
         return self._small[name]
 
     def dim(self, name: str, *cols: Column | str) -> DataFrame:
-        df = getattr(self, name)
+        df = self.table(name)
         if cols:
             df = df.select(*cols)
         return F.broadcast(df) if self.is_small(name) else df
 
     def tables(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in STAR_TABLES}
+        return {name: self.table(name) for name in STAR_TABLES}
 
 
 def load_star(spark: SparkSession, folder: str, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> Star:
-    """Read the five star tables from ``folder`` with their declared schemas."""
-    return Star(**{name: read_table(spark, folder, name) for name in STAR_TABLES}, broadcast_rows=broadcast_rows)
+    """The five star tables of ``folder``, each read with its declared schema when first used."""
+
+    def reader(name: str) -> Callable[[], DataFrame]:
+        return lambda: read_table(spark, folder, name)
+
+    return Star({name: reader(name) for name in STAR_TABLES}, broadcast_rows)
 
 
 def star_from_frames(
@@ -62,4 +96,11 @@ def star_from_frames(
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> Star:
     """Build a star from DataFrames obtained elsewhere (JDBC, a fact build, tests)."""
-    return Star(airports, carriers, reasons, flight_facts, cancellations, broadcast_rows)
+    tables = {
+        "airports": airports,
+        "carriers": carriers,
+        "reasons": reasons,
+        "flight_facts": flight_facts,
+        "cancellations": cancellations,
+    }
+    return Star(tables, broadcast_rows)
