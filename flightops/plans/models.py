@@ -115,7 +115,9 @@ def learn_encoding(train: DataFrame, target: str) -> Encoding:
     return Encoding(target, F.broadcast(prior), tuple(tables))
 
 
-def apply_encoding(encoding: Encoding, rows: DataFrame, transform=None, out_of_fold: bool = False) -> tuple[DataFrame, list[str]]:
+def apply_encoding(
+    encoding: Encoding, rows: DataFrame, transform=None, out_of_fold: bool = False
+) -> tuple[DataFrame, list[str]]:
     """Add one feature per key: the smoothed mean of the target over the training rows
     sharing the key (the overall mean for unseen keys).
 
@@ -160,7 +162,8 @@ def cancellation_risk(clean: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> Da
     train_x, names = apply_encoding(encoding, train, _log_odds, out_of_fold=True)
     score_x, _ = apply_encoding(encoding, score, _log_odds)
     assembler = VectorAssembler(inputCols=[*names, "log_distance"], outputCol="features")
-    model = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=0.001, tol=1e-4, labelCol="label").fit(assembler.transform(train_x))
+    classifier = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=0.001, tol=1e-4, labelCol="label")
+    model = classifier.fit(assembler.transform(train_x))
     scored = model.transform(assembler.transform(score_x))
     probability = vector_to_array(F.col("probability"))[1]
     return scored.select("leg_id", probability.alias("cancel_probability"))

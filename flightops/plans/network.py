@@ -95,7 +95,11 @@ def airport_pagerank(star: Star, damping: float = 0.85) -> DataFrame:
         weights.join(origin, "origin_id")
         .join(dest, "dest_id")
         .where(F.col("flights") > 0)
-        .select(F.col("origin_id").alias("src"), F.col("dest_id").alias("dst"), F.col("flights").cast("double").alias("weight"))
+        .select(
+            F.col("origin_id").alias("src"),
+            F.col("dest_id").alias("dst"),
+            F.col("flights").cast("double").alias("weight"),
+        )
     )
     vertices = star.airports.select(F.col("airport_id").alias("vertex"))
     ranks = pagerank(vertices, edges, damping=damping)

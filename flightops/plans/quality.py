@@ -124,7 +124,8 @@ def top_reason_per_airport(star: Star) -> DataFrame:
     by_id = star.cancellations.groupBy("airport_id", "reason_id").agg(F.count(F.lit(1)).alias("_n"))
     reasons = star.dim("reasons", "reason_id", "reason")
     airports = star.dim("airports", "airport_id", "airport_name")
-    by_text = sum_by(by_id.join(reasons, "reason_id").join(airports, "airport_id"), ["airport_id", "airport_name", "reason"], ["_n"])
+    named = by_id.join(reasons, "reason_id").join(airports, "airport_id")
+    by_text = sum_by(named, ["airport_id", "airport_name", "reason"], ["_n"])
     with_total = by_text.withColumn("total", F.sum("_n").over(Window.partitionBy("airport_id")))
     best = best_per_group(with_total, ["airport_id"], [F.col("_n").desc(), F.col("reason").asc()])
     return best.select("airport_id", "airport_name", "reason", F.col("_n").alias("reason_count"), "total")
@@ -218,4 +219,5 @@ def route_pair_totals(star: Star) -> DataFrame:
         b.getField("k").alias("country_b"),
         "flights", "delayed", "cancelled", "delay_minutes",
     )
-    return sum_by(paired, ["city_a", "country_a", "city_b", "country_b"], ["flights", "delayed", "cancelled", "delay_minutes"])
+    measures = ["flights", "delayed", "cancelled", "delay_minutes"]
+    return sum_by(paired, ["city_a", "country_a", "city_b", "country_b"], measures)

@@ -49,7 +49,10 @@ def _airport_pairs(star: Star, routes: DataFrame) -> DataFrame:
         F.col("country").alias("origin_country"),
     )
     dest = star.dim(
-        "airports", F.col("airport_id").alias("dest_id"), F.col("city").alias("dest_city"), F.col("country").alias("dest_country")
+        "airports",
+        F.col("airport_id").alias("dest_id"),
+        F.col("city").alias("dest_city"),
+        F.col("country").alias("dest_country"),
     )
     pairs = routes.join(origin, ["origin_city", "origin_country"]).join(dest, ["dest_city", "dest_country"])
     return pairs.select("origin_id", "dest_id")

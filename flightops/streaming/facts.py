@@ -30,7 +30,9 @@ LANDED = "landed_legs"
 FACTS = "flight_facts"
 
 
-def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
+def read_feed_stream(
+    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files: int | None = None
+) -> DataFrame:
     """The feed files in ``folder`` matching ``file_glob`` as a stream, with the declared schema."""
     reader = spark.readStream.schema(FLIGHT_LEGS).option("pathGlobFilter", file_glob)
     if max_files is not None:

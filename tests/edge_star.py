@@ -38,7 +38,13 @@ FACTS = [
     (2016, 3, 98, 99, 1, 5, 0, 1, 0, 500.0, 400.0),
 ]
 
-CARRIERS = [(1, None, "Red", None), (2, None, "Blue", None), (3, None, "Red", None), (4, None, "Green", None), (5, None, "Idle", None)]
+CARRIERS = [
+    (1, None, "Red", None),
+    (2, None, "Blue", None),
+    (3, None, "Red", None),
+    (4, None, "Green", None),
+    (5, None, "Idle", None),
+]
 
 REASONS = [(1, "TE", "TECHNICAL"), (2, "WA", "WEATHER"), (3, "WB", "WEATHER"), (4, "HO", "HOLIDAY")]
 

@@ -60,7 +60,12 @@ def test_fact_build_totals_agree_with_cancellation_records(legs):
 def test_delay_rounds_down_and_counts_only_late_flown_legs(spark):
     # Made-up legs: 5 min 59 s late (not delayed), 6 min late, 30 s early, cancelled.
     base = "2016-05-01 10:00:00"
-    acts = [("2016-05-01 10:05:59", "FLOWN"), ("2016-05-01 10:06:00", "FLOWN"), ("2016-05-01 09:59:30", "FLOWN"), (None, "CANCELLED")]
+    acts = [
+        ("2016-05-01 10:05:59", "FLOWN"),
+        ("2016-05-01 10:06:00", "FLOWN"),
+        ("2016-05-01 09:59:30", "FLOWN"),
+        (None, "CANCELLED"),
+    ]
     df = spark.createDataFrame(
         [(i, 1, "0001", 10, 11, None, None, None, None, s, None, 100.0, None, None) for i, (_, s) in enumerate(acts)],
         FLIGHT_LEGS,
