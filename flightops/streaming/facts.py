@@ -2,32 +2,44 @@
 
 Late records (up to months after departure) must still update their month, and a
 record delivered twice must count once however far apart the copies arrive, so no
-watermark may drop anything. Each micro-batch therefore:
-
-1. writes its valid rows to the landed-legs store, under its own batch folder,
-   partitioned by year and month (a rerun of the batch overwrites the same folder);
-2. rebuilds, from every landed row of those months, the facts of each month the
-   batch touches, removing repeated rows across all batches on the way;
-3. replaces exactly those months in the fact table (dynamic partition overwrite).
-
-Every step is a function of what has landed, so replaying a batch after a failure
-or a restart gives the same table; progress lives in the stream checkpoint.
+watermark may drop anything. Each micro-batch ``n``:
+
+1. takes its distinct valid rows and keeps those not already landed by an earlier
+   batch in the same months (the batch's rows are compared against the landed rows of
+   only the months it touches, broadcast when the batch is small, so the landed store
+   is scanned in place and never shuffled);
+2. writes those new rows to the landed store under ``batch=n`` and their fact sums to
+   the delta store under ``batch=n`` (both overwritten if the batch runs again);
+3. rebuilds each touched month of the fact table as the sum of that month's deltas
+   and replaces exactly those months (dynamic partition overwrite).
+
+Step 1 only looks at batches before ``n``, so replaying a batch after a failure or a
+restart recomputes the same rows, deltas and months; progress lives in the stream
+checkpoint. Distances are multiples of 0.25 km, so summing deltas gives the same
+doubles as summing the legs at once.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import and_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.storagelevel import StorageLevel
 
 from flightops.functions.time import utc_month, utc_year
-from flightops.plans.facts import build_flight_facts, clean_legs, is_valid_leg
-from flightops.schemas import FACT_COLUMNS, FLIGHT_FACTS, FLIGHT_LEGS
+from flightops.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from flightops.plans.facts import build_flight_facts, is_valid_leg, split_feed
+from flightops.schemas import FACT_COLUMNS, FACT_KEY, FLIGHT_FACTS, FLIGHT_LEGS
 
 LANDED = "landed_legs"
+DELTAS = "fact_deltas"
 FACTS = "flight_facts"
+FACT_MEASURES = [c for c in FACT_COLUMNS if c not in FACT_KEY]
 
 
 def read_feed_stream(
@@ -40,39 +52,76 @@ def read_feed_stream(
     return reader.parquet(folder)
 
 
-def _upsert_batch(spark: SparkSession, state: str):
+def _upsert_batch(spark: SparkSession, state: str, broadcast_rows: int):
     landed = os.path.join(state, LANDED)
+    deltas = os.path.join(state, DELTAS)
     facts = os.path.join(state, FACTS)
+    columns = FLIGHT_LEGS.fieldNames()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(is_valid_leg()).select(
-            *FLIGHT_LEGS.fieldNames(),
+        rows = batch.where(is_valid_leg()).select(*columns).distinct().select(
+            *columns,
             utc_year("scheduled_departure").alias("year"),
             utc_month("scheduled_departure").alias("month"),
         )
-        valid.write.mode("overwrite").partitionBy("year", "month").parquet(os.path.join(landed, f"batch={batch_id}"))
-        months = spark.read.parquet(os.path.join(landed, f"batch={batch_id}")).select("year", "month").distinct()
-        if months.limit(1).count() == 0:
-            return
-        all_landed = spark.read.option("basePath", landed).parquet(landed)
-        in_months = all_landed.join(F.broadcast(months), ["year", "month"], "left_semi")
-        rebuilt = build_flight_facts(clean_legs(in_months.select(*FLIGHT_LEGS.fieldNames())))
-        (
-            rebuilt.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year", "month")
-            .parquet(facts)
-        )
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            months = rows.select("year", "month").distinct()
+            if months.limit(1).count() == 0:
+                return
+            new = _unseen(spark, rows, landed, batch_id, broadcast_rows)
+            new.write.mode("overwrite").partitionBy("year", "month").parquet(os.path.join(landed, f"batch={batch_id}"))
+            delta = build_flight_facts(split_feed(new.select(*columns))[0])
+            delta.write.mode("overwrite").partitionBy("year", "month").parquet(os.path.join(deltas, f"batch={batch_id}"))
+            all_deltas = spark.read.option("basePath", deltas).parquet(deltas)
+            in_months = all_deltas.join(F.broadcast(months), ["year", "month"], "left_semi")
+            sums = [F.sum(m).alias(m) for m in FACT_MEASURES]
+            merged = in_months.groupBy(*FACT_KEY).agg(*sums).select(*FACT_COLUMNS)
+            (
+                merged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("year", "month")
+                .parquet(facts)
+            )
+        finally:
+            rows.unpersist()
 
     return apply
 
 
+def _unseen(spark: SparkSession, rows: DataFrame, landed: str, batch_id: int, broadcast_rows: int) -> DataFrame:
+    """Rows of this batch that no earlier batch landed (exact, NULL-safe comparison).
+
+    Before the first batch lands anything the store does not exist and every row is new.
+    """
+    try:
+        earlier = spark.read.option("basePath", landed).parquet(landed)
+    except AnalysisException:
+        return rows
+    earlier = earlier.where(F.col("batch") < batch_id).drop("batch")
+    probe = broadcast_if_small(rows, broadcast_rows)
+    same = [earlier[c].eqNullSafe(probe[c]) for c in [*FLIGHT_LEGS.fieldNames(), "year", "month"]]
+    seen = earlier.join(probe, reduce(and_, same), "left_semi")
+    keys = [*FLIGHT_LEGS.fieldNames(), "year", "month"]
+    match = [rows[c].eqNullSafe(seen[c]) for c in keys]
+    return rows.join(seen, reduce(and_, match), "left_anti")
+
+
 def start_flight_facts_stream(
-    feed: DataFrame, state: str, checkpoint: str, available_now: bool = True
+    feed: DataFrame,
+    state: str,
+    checkpoint: str,
+    available_now: bool = True,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> StreamingQuery:
-    """Start the upkeep of the fact table in ``state`` from the stream ``feed``."""
+    """Start the upkeep of the fact table in ``state`` from the stream ``feed``.
+
+    A micro-batch of at most ``broadcast_rows`` distinct valid rows is broadcast when
+    it is compared with the landed rows; larger batches are joined by shuffle.
+    """
     spark = feed.sparkSession
-    writer = feed.writeStream.foreachBatch(_upsert_batch(spark, state)).option("checkpointLocation", checkpoint)
+    upsert = _upsert_batch(spark, state, broadcast_rows)
+    writer = feed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -111,3 +111,19 @@ def test_fact_stream_survives_restart_and_counts_copies_once(spark, legs, scratc
     start_flight_facts_stream(read_feed_stream(spark, source, max_files=2), state, checkpoint).awaitTermination()
     expected = facts.build_flight_facts(facts.clean_legs(legs)).collect()
     assert_same_rows(read_stream_facts(spark, state).collect(), expected)
+
+
+def test_fact_stream_batch_replay_changes_nothing(spark, legs, scratch):
+    from flightops.streaming.facts import _upsert_batch
+
+    state = os.path.join(scratch, "state")
+    apply = _upsert_batch(spark, state, broadcast_rows=1_000_000)
+    first, second = legs.randomSplit([0.5, 0.5], seed=3)
+    apply(first, 0)
+    apply(second, 1)
+    expected = facts.build_flight_facts(facts.clean_legs(legs)).collect()
+    assert_same_rows(read_stream_facts(spark, state).collect(), expected)
+    apply(second, 1)
+    assert_same_rows(read_stream_facts(spark, state).collect(), expected)
+    apply(legs.limit(0), 2)
+    assert_same_rows(read_stream_facts(spark, state).collect(), expected)
