@@ -278,7 +278,7 @@ def delay_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_routes_per_carrier_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct airport pairs per carrier."""
-    return legs.distinct_routes_per_carrier_approx(_clean(spark, folder))
+    return legs.distinct_routes_per_carrier_approx(_legs(spark, folder))
 
 
 def distinct_flight_numbers_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -127,10 +127,16 @@ def delay_quantiles_approx(clean: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
-def distinct_routes_per_carrier_approx(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate number of distinct directed airport pairs per carrier (HyperLogLog++)."""
+def distinct_routes_per_carrier_approx(legs: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate number of distinct directed airport pairs per carrier (HyperLogLog++).
+
+    Takes raw or clean legs: repeated records do not change a distinct count, so the
+    valid rows are counted without removing exact repeats first (no shuffle of rows;
+    each task merges into one sketch per carrier).
+    """
     pair = F.struct("origin_id", "dest_id")
-    return clean.groupBy("carrier_id").agg(F.approx_count_distinct(pair, rsd).alias("approx_pairs"))
+    estimate = F.approx_count_distinct(pair, rsd).alias("approx_pairs")
+    return legs.where(is_valid_leg()).groupBy("carrier_id").agg(estimate)
 
 
 def distinct_flight_numbers_approx(legs: DataFrame, rsd: float = 0.01) -> DataFrame:
