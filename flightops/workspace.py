@@ -23,10 +23,16 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting a fresh local one only when none is set."""
+    """The session's checkpoint folder, setting a fresh local one only when none is set.
+
+    A machine-local folder is only taken in local mode; on a cluster an unset
+    ``spark.checkpoint.dir`` is an error, since executors could not share it.
+    """
     sc = spark.sparkContext
     root = _conf(spark, "spark.checkpoint.dir") or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on a shared file system")
         root = tempfile.mkdtemp(prefix="flightops-checkpoints-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
