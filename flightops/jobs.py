@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from flightops.operators.materialize import materialize
 from pyspark.storagelevel import StorageLevel
 
 from flightops.plans import aggregates, book, facts, legs, models, network, quality, reports, series
@@ -24,7 +26,7 @@ from flightops.plans.book import TEXT_DECIMALS
 
 def _text_report(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Compute the report once (checkpointed), write its text lines, return its rows."""
-    rows = df.checkpoint()
+    rows = materialize(df)
     write_labelled_text(rows, new_folder(spark, name), TEXT_DECIMALS)
     return rows
 

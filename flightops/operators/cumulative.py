@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightops.operators.materialize import materialize
+
 DEFAULT_RANGES = 64
 
 
@@ -26,7 +28,7 @@ def descending_running_totals(
     the totals per range and the rows they are added to always agree.
     """
     ranged = df.repartitionByRange(ranges, F.col(value).desc()).withColumn("_range", F.spark_partition_id())
-    ranged = ranged.checkpoint()
+    ranged = materialize(ranged)
     per_range = ranged.groupBy("_range").agg(*[F.sum(m).alias(f"_range_{m}") for m in measures])
     order_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(

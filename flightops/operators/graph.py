@@ -2,9 +2,10 @@
 
 Each round is a join of the current vertex values with the edge list and an
 aggregation per vertex, so every round is distributed like any other shuffle. The
-vertex table is checkpointed to the session's checkpoint folder every few rounds:
-that cuts the growing lineage and lets a lost executor recompute from the last
-checkpoint instead of from the first round. Vertices are a single column of any
+edge list, computed from the whole fact table, is written once to the checkpoint
+folder; the small per-vertex state is checkpointed there every round or every few
+rounds, which cuts the growing lineage and lets a lost executor resume from the
+last checkpoint instead of from the first round. Vertices are a single column of any
 orderable type (a struct of city and country, an id).
 """
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightops.operators.joins import DEFAULT_BROADCAST_ROWS
+from flightops.operators.materialize import materialize
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     ``vertex`` and ``component``. Minimum-label propagation: each round every vertex
     takes the smallest label among itself and its neighbours, until no label changes.
     """
-    links = _undirected(edges).checkpoint()
+    links = materialize(_undirected(edges))
     labels = links.select(F.col("src").alias("vertex")).distinct().withColumn("component", F.col("vertex"))
     labels = labels.checkpoint()
     for _ in range(max_rounds):
@@ -50,7 +52,7 @@ def bfs_hops(edges: DataFrame, source: DataFrame, max_rounds: int = 1000) -> Dat
     Returns ``vertex`` and ``hops`` (an int, 0 for the sources). Each round expands
     the current frontier by one hop and keeps only vertices not reached before.
     """
-    links = edges.select("src", "dst").distinct().checkpoint()
+    links = materialize(edges.select("src", "dst").distinct())
     reached = source.select("vertex").distinct().withColumn("hops", F.lit(0)).checkpoint()
     frontier = reached.select("vertex")
     for hop in range(1, max_rounds + 1):
@@ -93,6 +95,7 @@ def pagerank(
     n = vertices.count()
     if n == 0:
         return vertices.withColumn("rank", F.lit(None).cast("double"))
+    edges = materialize(edges.select("src", "dst", "weight"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     transitions = (
         edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")).checkpoint()

@@ -21,6 +21,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightops.operators.materialize import materialize
+
 from flightops.functions.time import utc_date, utc_hour, utc_month
 from flightops.plans.facts import CANCELLED, FLOWN
 
@@ -102,7 +104,9 @@ def learn_encoding(train: DataFrame, target: str) -> Encoding:
     long = parts[0]
     for part in parts[1:]:
         long = long.unionByName(part)
-    own = long.groupBy("_kid", "_key", "_fold").agg(F.sum("_y").alias("_fs"), F.count(F.lit(1)).alias("_fc")).checkpoint()
+    own = materialize(
+        long.groupBy("_kid", "_key", "_fold").agg(F.sum("_y").alias("_fs"), F.count(F.lit(1)).alias("_fc"))
+    )
     sizes = {r["_kid"]: r["n"] for r in own.groupBy("_kid").agg(F.count(F.lit(1)).alias("n")).collect()}
     tables = []
     for i, keys in enumerate(FEATURE_KEYS):
@@ -146,6 +150,12 @@ def _fold() -> Column:
     return F.pmod(F.xxhash64("leg_id"), F.lit(FOLDS))
 
 
+def _training_set(assembler: VectorAssembler, rows: DataFrame) -> DataFrame:
+    """Feature vectors and labels written once, so the estimator's passes over the data
+    read them instead of recomputing every encoding join."""
+    return materialize(assembler.transform(rows).select("features", "label"))
+
+
 def _log_odds(p: Column) -> Column:
     q = F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))
     return F.log(q / (F.lit(1.0) - q))
@@ -154,7 +164,8 @@ def _log_odds(p: Column) -> Column:
 def cancellation_risk(clean: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Probability of cancellation for every clean leg (with ``RAW_FEATURES``) scheduled at or after ``cutoff``,
     learned from the legs scheduled before it. Returns ``leg_id`` and ``cancel_probability``."""
-    legs = schedule_features(clean).withColumn("label", (F.col("status") == CANCELLED).cast("double")).checkpoint()
+    labelled = schedule_features(clean).withColumn("label", (F.col("status") == CANCELLED).cast("double"))
+    legs = materialize(labelled)
     before = F.col("scheduled_departure") < F.lit(cutoff)
     train = legs.where(before)
     score = legs.where(~before)
@@ -163,7 +174,7 @@ def cancellation_risk(clean: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> Da
     score_x, _ = apply_encoding(encoding, score, _log_odds)
     assembler = VectorAssembler(inputCols=[*names, "log_distance"], outputCol="features")
     classifier = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=0.001, tol=1e-4, labelCol="label")
-    model = classifier.fit(assembler.transform(train_x))
+    model = classifier.fit(_training_set(assembler, train_x))
     scored = model.transform(assembler.transform(score_x))
     probability = vector_to_array(F.col("probability"))[1]
     return scored.select("leg_id", probability.alias("cancel_probability"))
@@ -173,7 +184,7 @@ def delay_prediction(clean: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> Dat
     """Predicted departure delay in minutes for every clean leg (with ``RAW_FEATURES``) scheduled at or after
     ``cutoff``, learned from flown legs with a known delay scheduled before it.
     Returns ``leg_id`` and ``predicted_delay``."""
-    legs = schedule_features(clean).checkpoint()
+    legs = materialize(schedule_features(clean))
     before = F.col("scheduled_departure") < F.lit(cutoff)
     observed = (F.col("status") == FLOWN) & F.col("delay_minutes").isNotNull()
     train = legs.where(before & observed).withColumn("label", F.col("delay_minutes").cast("double"))
@@ -182,6 +193,6 @@ def delay_prediction(clean: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> Dat
     train_x, names = apply_encoding(encoding, train, out_of_fold=True)
     score_x, _ = apply_encoding(encoding, score)
     assembler = VectorAssembler(inputCols=[*names, "log_distance"], outputCol="features")
-    model = LinearRegression(regParam=0.01, solver="normal", labelCol="label").fit(assembler.transform(train_x))
+    model = LinearRegression(regParam=0.01, solver="normal", labelCol="label").fit(_training_set(assembler, train_x))
     scored = model.transform(assembler.transform(score_x))
     return scored.select("leg_id", F.col("prediction").alias("predicted_delay"))
