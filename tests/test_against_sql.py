@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement returns the same rows as DuckDB
+"""Every query with a plain SQL statement returns the same rows as DuckDB
 running that statement over the same tables (typical and odd tables)."""
 
 from __future__ import annotations
@@ -6,11 +6,11 @@ from __future__ import annotations
 import pytest
 
 from flightops import jobs
-from flightops.plans.reference import all_reference_sql
+from flightops.plans.plain_sql import all_plain_sql
 from tests.compare import assert_same_rows
 from tests.conftest import duck, folder
 
-SQL = all_reference_sql()
+SQL = all_plain_sql()
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -1,4 +1,4 @@
-"""Learned models judged on held-out months."""
+"""Learned models evaluated on held-out months."""
 
 from __future__ import annotations
 
