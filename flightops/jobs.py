@@ -32,9 +32,13 @@ def _text_report(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 
 def _csv_report(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Write the report as CSV and return the rows read back from that output."""
+    """Write the report as one CSV file and return the rows read back from it.
+
+    Reports hold at most ``k`` rows or one row per period, so a single file is small;
+    it keeps the report's row order when read back.
+    """
     path = new_folder(spark, name)
-    write_csv(df, path)
+    write_csv(df.coalesce(1), path)
     return read_csv(spark, path, df.schema)
 
 

@@ -109,11 +109,16 @@ REPORTS: tuple[tuple[str, Callable[[Star], DataFrame], str], ...] = (
 
 
 def write_report(spark: SparkSession, df: DataFrame, fmt: str, path: str) -> int:
-    """Write one report in its format and return the number of rows written."""
+    """Write one report in its format and return the number of rows written.
+
+    A report holds at most ``k`` rows or one row per period, so it is written as one
+    file, which keeps its row order for readers.
+    """
+    single = df.coalesce(1)
     if fmt == "text":
-        write_labelled_text(df, path, TEXT_DECIMALS)
+        write_labelled_text(single, path, TEXT_DECIMALS)
         return read_lines(spark, path).count()
-    write_csv(df, path)
+    write_csv(single, path)
     return read_csv(spark, path, df.schema).count()
 
 
@@ -137,12 +142,14 @@ def run_report_book(spark: SparkSession, star: Star, output: str, parallel: int
 
 
 def csv_round_trip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as CSV with a header (replacing ``path``) and read it back with its schema."""
-    write_csv(df, path)
+    """Write a (small, bounded) report as one CSV file with a header, replacing
+    ``path``, and read it back with its schema, in the same row order."""
+    write_csv(df.coalesce(1), path)
     return read_csv(spark, path, df.schema)
 
 
 def text_export(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as labelled text lines to the new folder ``path`` and read the lines back."""
-    write_labelled_text(df, path, TEXT_DECIMALS)
+    """Write a (small, bounded) report as labelled text lines in one file in the new
+    folder ``path`` and read the lines back in order."""
+    write_labelled_text(df.coalesce(1), path, TEXT_DECIMALS)
     return read_lines(spark, path)
