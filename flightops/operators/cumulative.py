@@ -24,8 +24,9 @@ def descending_running_totals(
     """Add ``<m>_before`` for every measure ``m``: the sum of ``m`` over rows whose
     ``value`` is strictly larger. ``value`` must be unique in ``df``.
 
-    The range of each row is fixed by checkpointing the range-partitioned rows, so
-    the totals per range and the rows they are added to always agree.
+    The range of each row is fixed by writing the range-partitioned rows once to the
+    checkpoint folder, so the totals per range and the rows they are added to
+    always agree.
     """
     ranged = df.repartitionByRange(ranges, F.col(value).desc()).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged)
