@@ -92,9 +92,9 @@ def learn_encoding(train: DataFrame, target: str) -> Encoding:
 
     All keys are aggregated in one pass: every training row contributes one row per
     key (the key's number and its values as JSON text), partial sums are combined in
-    each task, and the result is written once to the checkpoint folder. One more small job counts the keys of
-    each table; tables proven small are broadcast, so the rows they annotate are
-    never shuffled for them.
+    each task, and the result is written once to the checkpoint folder. One more
+    small job counts the keys of each table; tables proven small are broadcast, so
+    the rows they annotate are never shuffled for them.
     """
     fold = _fold()
     parts = [
