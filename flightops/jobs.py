@@ -302,6 +302,12 @@ def carrier_route_on_time(spark: SparkSession, folder: str) -> DataFrame:
     return legs.carrier_route_on_time(_clean(spark, folder), _star(spark, folder))
 
 
+def arrival_on_time_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival punctuality per carrier with a fifteen-minute tolerance."""
+    arrivals = facts.clean_legs(_legs(spark, folder), extra_columns=("scheduled_arrival", "actual_arrival"))
+    return legs.arrival_on_time_by_carrier(arrivals)
+
+
 def airport_closure_months(spark: SparkSession, folder: str) -> DataFrame:
     """Origin airports and months in which every scheduled departure was cancelled."""
     return legs.airport_closure_months(_clean(spark, folder))

@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightops.functions.arithmetic import pct_half_up
-from flightops.functions.time import MICROS_PER_DAY, utc_date, utc_hour, utc_month, utc_year, whole_hours_between
+from flightops.functions.time import (
+    MICROS_PER_DAY,
+    utc_date,
+    utc_hour,
+    utc_month,
+    utc_year,
+    whole_hours_between,
+    whole_minutes_between,
+)
 from flightops.plans.aggregates import with_route
 from flightops.plans.facts import CANCELLED, DELAY_TOLERANCE_MINUTES, FLOWN, is_valid_leg
 from flightops.schemas import ROUTE
@@ -21,6 +29,9 @@ from flightops.star import Star
 # Lateness of a feed record beyond which it counts as late, in days.
 LATE_RECORD_DAYS = 7
 
+# An arrival counts as on time up to this many minutes after its scheduled time.
+ARRIVAL_TOLERANCE_MINUTES = 15
+
 # Departure delay bands in minutes: label, lowest and highest delay (inclusive).
 DELAY_BANDS = (
     ("early", None, -1),
@@ -188,3 +199,19 @@ def airport_closure_months(clean: DataFrame) -> DataFrame:
     return per_month.where(F.col("cancelled") == F.col("scheduled")).select(
         F.col("origin_id").alias("airport_id"), "year", "month", "scheduled"
     )
+
+
+def arrival_on_time_by_carrier(clean: DataFrame, tolerance_minutes: int = ARRIVAL_TOLERANCE_MINUTES) -> DataFrame:
+    """Arrival punctuality per carrier: flown legs with a known actual arrival, those
+    arriving at most ``tolerance_minutes`` late, their share and the mean arrival delay
+    in whole minutes (rounded down per leg)."""
+    arrived = clean.where((F.col("status") == FLOWN) & F.col("actual_arrival").isNotNull())
+    delay = whole_minutes_between("scheduled_arrival", "actual_arrival")
+    counts = arrived.groupBy("carrier_id").agg(
+        F.count(F.lit(1)).alias("reported"),
+        F.count(F.when(delay <= tolerance_minutes, F.lit(1))).alias("on_time"),
+        F.avg(delay).alias("mean_arrival_delay"),
+    )
+    return counts.select(
+        "carrier_id", "reported", "on_time", pct_half_up("on_time", "reported", 2).alias("on_time_pct"), "mean_arrival_delay"
+    )
