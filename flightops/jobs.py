@@ -308,6 +308,11 @@ def arrival_on_time_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
     return legs.arrival_on_time_by_carrier(arrivals)
 
 
+def route_cancellation_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest run of fully cancelled days per city route."""
+    return legs.route_cancellation_streaks(_clean(spark, folder), _star(spark, folder))
+
+
 def airport_closure_months(spark: SparkSession, folder: str) -> DataFrame:
     """Origin airports and months in which every scheduled departure was cancelled."""
     return legs.airport_closure_months(_clean(spark, folder))

@@ -8,7 +8,7 @@ share of the feed does not end up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightops.functions.arithmetic import pct_half_up
@@ -215,3 +215,40 @@ def arrival_on_time_by_carrier(clean: DataFrame, tolerance_minutes: int = ARRIVA
     return counts.select(
         "carrier_id", "reported", "on_time", pct_half_up("on_time", "reported", 2).alias("on_time_pct"), "mean_arrival_delay"
     )
+
+
+def route_cancellation_streaks(clean: DataFrame, star: Star) -> DataFrame:
+    """Per directed city route, the longest run of consecutive UTC days with scheduled
+    departures on which every departure was cancelled, the first day of the earliest
+    such run, and the number of fully cancelled days; routes without one have no row.
+
+    Legs are counted per airport pair and day before the airport join; the run search
+    (gaps and islands) is a window per route over its fully cancelled days only.
+    """
+    per_pair = clean.groupBy("origin_id", "dest_id", utc_date("scheduled_departure").alias("flight_date")).agg(
+        F.count(F.lit(1)).alias("scheduled"),
+        F.count(F.when(F.col("status") == CANCELLED, F.lit(1))).alias("cancelled"),
+    )
+    per_route = with_route(per_pair, star).groupBy(*ROUTE, "flight_date").agg(
+        F.sum("scheduled").alias("scheduled"), F.sum("cancelled").alias("cancelled")
+    )
+    closed = per_route.where(F.col("cancelled") == F.col("scheduled")).select(*ROUTE, "flight_date")
+    order = Window.partitionBy(*ROUTE).orderBy("flight_date")
+    island = F.date_sub(F.col("flight_date"), F.row_number().over(order))
+    runs = closed.withColumn("_island", island).groupBy(*ROUTE, "_island").agg(
+        F.count(F.lit(1)).alias("days"), F.min("flight_date").alias("start")
+    )
+    best = Window.partitionBy(*ROUTE).orderBy(F.col("days").desc(), F.col("start").asc())
+    ranked = runs.select(
+        *ROUTE,
+        "days",
+        "start",
+        F.row_number().over(best).alias("_place"),
+        F.sum("days").over(Window.partitionBy(*ROUTE)).alias("cancelled_days"),
+    )
+    return ranked.where(F.col("_place") == 1).select(
+        *ROUTE,
+        F.col("days").alias("longest_streak"),
+        F.col("start").alias("streak_start"),
+        F.col("cancelled_days").cast("long").alias("cancelled_days"),
+    )
