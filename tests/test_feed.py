@@ -127,3 +127,37 @@ def test_fact_stream_batch_replay_changes_nothing(spark, legs, scratch):
     assert_same_rows(read_stream_facts(spark, state).collect(), expected)
     apply(legs.limit(0), 2)
     assert_same_rows(read_stream_facts(spark, state).collect(), expected)
+
+
+def test_cancellation_streaks_on_built_legs(spark):
+    import datetime as dt
+
+    from pyspark.sql import types as T
+
+    from flightops.plans.legs import route_cancellation_streaks
+    from tests.edge_star import edge_star
+
+    # Made-up legs on Aville -> Btown: Jan 30-Feb 1 fully cancelled (a run across a
+    # month end), Feb 2 partly flown, Feb 4-5 cancelled, Feb 6 nothing scheduled,
+    # Feb 7 cancelled; plus one unknown destination that must not count.
+    days = {
+        "2016-01-30": ["CANCELLED"],
+        "2016-01-31": ["CANCELLED", "CANCELLED"],
+        "2016-02-01": ["CANCELLED"],
+        "2016-02-02": ["CANCELLED", "FLOWN"],
+        "2016-02-04": ["CANCELLED"],
+        "2016-02-05": ["CANCELLED"],
+        "2016-02-07": ["CANCELLED"],
+    }
+    rows, leg = [], 0
+    for day, statuses in days.items():
+        for status in statuses:
+            leg += 1
+            rows.append((leg, 1, "0001", 1, 2, None, None, None, None, status, None, 100.0, None, None, day))
+    rows.append((999, 1, "0001", 1, 99, None, None, None, None, "CANCELLED", None, 100.0, None, None, "2016-03-01"))
+    schema = T.StructType([*FLIGHT_LEGS.fields, T.StructField("day", T.StringType())])
+    noon = F.to_timestamp(F.concat("day", F.lit(" 12:00:00")))
+    df = spark.createDataFrame(rows, schema).withColumn("scheduled_departure", noon)
+    df = df.withColumn("recorded_at", F.col("scheduled_departure")).drop("day")
+    got = [tuple(r) for r in route_cancellation_streaks(facts.clean_legs(df), edge_star(spark)).collect()]
+    assert got == [("Aville", "X", "Btown", "X", 3, dt.date(2016, 1, 30), 6)]
