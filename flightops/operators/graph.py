@@ -15,35 +15,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightops.operators.joins import DEFAULT_BROADCAST_ROWS
-from flightops.operators.materialize import materialize
+from flightops.operators.materialize import Scratch, materialize
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.distinct()
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every vertex on an edge with the smallest vertex of its component.
 
     ``edges`` has columns ``src`` and ``dst``; direction is ignored. Returns
-    ``vertex`` and ``component``. Minimum-label propagation: each round every vertex
-    takes the smallest label among itself and its neighbours, until no label changes.
+    ``vertex`` and ``component``.
+
+    Every edge is kept as (child, parent) with the smaller vertex as parent. A round
+    first moves each child to its parent's own smallest neighbour, then moves all
+    parents of a vertex, and the vertex itself, below the smallest of them. Both
+    steps keep the components and shorten paths as pointer jumping does, so a chain
+    of n vertices takes about log n rounds. The loop ends when a round changes
+    nothing: every component is then a star around its smallest vertex.
     """
-    links = materialize(_undirected(edges))
-    labels = links.select(F.col("src").alias("vertex")).distinct().withColumn("component", F.col("vertex"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        offered = links.join(labels.withColumnRenamed("vertex", "src"), "src").select(
-            F.col("dst").alias("vertex"), "component"
+    spark = edges.sparkSession
+    child, parent = F.greatest("src", "dst"), F.least("src", "dst")
+    with Scratch(spark) as scratch:
+        links = scratch.keep(edges.select(child.alias("child"), parent.alias("parent")).distinct())
+        pairs, state = links.where("child != parent"), None
+        while True:
+            lowest = pairs.groupBy(F.col("child").alias("parent")).agg(F.min("parent").alias("low"))
+            raised = pairs.join(lowest, "parent", "left").select(
+                "child", F.coalesce("low", "parent").alias("parent")
+            )
+            smallest = raised.groupBy("child").agg(F.min("parent").alias("low"))
+            below = raised.join(smallest, "child")
+            moved = below.select("child", F.col("low").alias("parent")).unionByName(
+                below.where("parent != low").select(F.col("parent").alias("child"), F.col("low").alias("parent"))
+            )
+            pairs = scratch.keep(moved.distinct())
+            seen = pairs.agg(F.count("*"), F.expr("bit_xor(xxhash64(child, parent))")).first()
+            if seen == state:
+                break
+            state = seen
+        roots = links.select(F.col("parent").alias("vertex")).join(
+            pairs.select(F.col("child").alias("vertex")), "vertex", "left_anti"
         )
-        candidates = offered.unionByName(labels)
-        updated = candidates.groupBy("vertex").agg(F.min("component").alias("component")).checkpoint()
-        changed = updated.join(labels, ["vertex", "component"], "left_anti").limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels
+        labels = pairs.select(F.col("child").alias("vertex"), F.col("parent").alias("component")).unionByName(
+            roots.distinct().select("vertex", F.col("vertex").alias("component"))
+        )
+        return materialize(labels)
 
 
 def bfs_hops(edges: DataFrame, source: DataFrame, max_rounds: int = 1000) -> DataFrame:

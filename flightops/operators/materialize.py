@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from flightops.workspace import checkpoint_root
 
@@ -23,3 +23,38 @@ def materialize(df: DataFrame) -> DataFrame:
     path = os.path.join(checkpoint_root(spark), "materialized", uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Intermediate tables of one computation, removed together when it is over.
+
+    ``with Scratch(spark) as scratch:`` gives a folder of its own under the checkpoint
+    folder. ``scratch.keep(df)`` writes ``df`` there and reads it back;
+    ``scratch.drop(df)`` removes one such table before the end. Whatever must outlive
+    the block has to be materialised outside it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = os.path.join(checkpoint_root(spark), "scratch", uuid.uuid4().hex)
+        self._paths: dict[int, tuple[DataFrame, str]] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._delete(self.folder)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        path = os.path.join(self.folder, uuid.uuid4().hex)
+        df.write.parquet(path)
+        kept = self.spark.read.schema(df.schema).parquet(path)
+        self._paths[id(kept)] = (kept, path)
+        return kept
+
+    def drop(self, df: DataFrame) -> None:
+        self._delete(self._paths.pop(id(df))[1])
+
+    def _delete(self, path: str) -> None:
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
