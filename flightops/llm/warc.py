@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import math
 import re
 import uuid
 from collections.abc import Iterator
@@ -30,6 +31,8 @@ from flightops.operators.materialize import Scratch, materialize
 ARCHIVE_BYTES = 1 << 30
 #: Records at most this far apart are fetched in one read, up to READ_BYTES in all.
 READ_GAP, READ_BYTES = 1 << 16, 1 << 23
+#: Bytes of records that a task reads, if there are enough for all cores.
+TASK_BYTES = 1 << 27
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 INDEX = (
@@ -167,5 +170,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                     data = archive.read_at(end - begin, begin)
                 yield _batch([_parse(data[a - begin : b - begin]) for a, b in inside], RECORDS)
 
-    places = index.select("archive", "offset", "length").repartitionByRange("archive", "offset")
+    places = index.select("archive", "offset", "length")
+    size = places.agg(F.sum("length")).first()[0] or 0
+    tasks = max(math.ceil(size / TASK_BYTES), index.sparkSession.sparkContext.defaultParallelism)
+    places = places.repartitionByRange(tasks, "archive", "offset")
     return places.sortWithinPartitions("archive", "offset").mapInArrow(fetch, RECORDS)
