@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
+from flightops.llm.batches import in_parts
+
 #: How byte-level vocabularies of this kind split a text before encoding.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Matches remembered by a task, which bounds its memory.
@@ -87,7 +89,7 @@ def encode_documents(docs: DataFrame, pieces: list[bytes], pattern: str = SPLIT_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ByteEncoder(pieces, pattern)
-        for batch in batches:
+        for batch in in_parts(batches):
             ids = [encoder.encode(text.as_py() or "") for text in batch.column("text")]
             counts = pa.array([len(packed) // 4 for packed in ids], pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -101,7 +103,7 @@ def decode_documents(encoded: DataFrame, pieces: list[bytes]) -> DataFrame:
     """Add ``decoded``, the UTF-8 bytes that the packed ``ids`` of each row stand for."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             decoded = [
                 b"".join(map(pieces.__getitem__, np.frombuffer(packed.as_py() or b"", "<u4").tolist()))
                 for packed in batch.column("ids")

@@ -17,6 +17,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightops.llm.batches import in_parts
 from flightops.llm.shingles import utf8_texts
 
 WINDOW = 256
@@ -175,7 +176,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
         return [model.languages[i] for i in best], np.minimum(means[np.arange(len(best)), best], 1).tolist()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             names, scores = [UNDETERMINED] * batch.num_rows, [0.0] * batch.num_rows
             column = batch.column("text")
             known = [i for i, text in enumerate(column) if model and _has_letter(text.as_py() or "")]

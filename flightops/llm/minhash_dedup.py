@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightops.llm.batches import in_parts
 from flightops.llm.groups import map_groups, pair_blocks, spanning_links
 from flightops.llm.shingles import mix, shingle_set, utf8_texts
 from flightops.llm.similar import candidate_components, links_batch
@@ -87,7 +88,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sizes, keys, bands, sketches = [], [], [], []
             for text in utf8_texts(batch.column("text")):
                 shingles = shingle_set(text)

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
+from flightops.llm.batches import in_parts
+
 SPACE = "▁"
 #: Words and pairs of pieces remembered by a task, which bounds its memory.
 REMEMBERED = 1_000_000
@@ -127,7 +129,7 @@ def count_tokens(docs: DataFrame, model: bytes, limit: int = 4096) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(model)
-        for batch in batches:
+        for batch in in_parts(batches):
             counts = [counter.count(text.as_py() or "") for text in batch.column("text")]
             sizes = pa.compute.binary_length(batch.column("text")).fill_null(0).cast(pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -146,7 +148,7 @@ def store_prefix_counts(docs: DataFrame, model: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(model)
-        for batch in batches:
+        for batch in in_parts(batches):
             counts = [counter.prefix_counts(text.as_py() or "") for text in batch.column("text")]
             yield batch.append_column("prefix_tokens", pa.array(counts, pa.list_(pa.int32())))
 
