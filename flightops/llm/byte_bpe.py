@@ -25,7 +25,7 @@ from flightops.llm.batches import in_parts
 #: How byte-level vocabularies of this kind split a text before encoding.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Matches remembered by a task, which bounds its memory.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 #: The letter that stands for byte 0; the other bytes follow in order.
 FIRST_LETTER = 0x4E00
 
@@ -79,6 +79,22 @@ class ByteEncoder(dict):
         return b"".join(map(self.__getitem__, self._split(text)))
 
 
+def _encode(batches: Iterator[pa.RecordBatch], pieces: list[bytes], pattern: str) -> Iterator[pa.RecordBatch]:
+    encoder = ByteEncoder(pieces, pattern)
+    for batch in in_parts(batches):
+        ids = [encoder.encode(text.as_py() or "") for text in batch.column("text")]
+        counts = pa.array([len(packed) // 4 for packed in ids], pa.int64())
+        columns = [batch.column("doc_id"), counts, pa.array(ids, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids"])
+
+
+def _decode(batches: Iterator[pa.RecordBatch], pieces: list[bytes]) -> Iterator[pa.RecordBatch]:
+    for batch in in_parts(batches):
+        ids = (np.frombuffer(packed.as_py() or b"", "<u4").tolist() for packed in batch.column("ids"))
+        decoded = [b"".join(map(pieces.__getitem__, known)) for known in ids]
+        yield batch.append_column("decoded", pa.array(decoded, pa.binary()))
+
+
 def encode_documents(docs: DataFrame, pieces: list[bytes], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """(doc_id, n_tokens, ids) of every document's whole text.
 
@@ -86,29 +102,19 @@ def encode_documents(docs: DataFrame, pieces: list[bytes], pattern: str = SPLIT_
     packs the ids as little-endian unsigned 32-bit integers. ``pieces`` comes from
     ``parse_ranks``. Repeated rows are each answered.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ByteEncoder(pieces, pattern)
-        for batch in in_parts(batches):
-            ids = [encoder.encode(text.as_py() or "") for text in batch.column("text")]
-            counts = pa.array([len(packed) // 4 for packed in ids], pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), counts, pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"]
-            )
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary")
+    schema = "doc_id long, n_tokens long, ids binary"
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _encode(batches, pieces, pattern), schema)
 
 
 def decode_documents(encoded: DataFrame, pieces: list[bytes]) -> DataFrame:
     """Add ``decoded``, the UTF-8 bytes that the packed ``ids`` of each row stand for."""
+    kept = encoded.drop("decoded")
+    schema = T.StructType([*kept.schema, T.StructField("decoded", T.BinaryType())])
+    return kept.mapInArrow(lambda batches: _decode(batches, pieces), schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_parts(batches):
-            decoded = [
-                b"".join(map(pieces.__getitem__, np.frombuffer(packed.as_py() or b"", "<u4").tolist()))
-                for packed in batch.column("ids")
-            ]
-            yield batch.append_column("decoded", pa.array(decoded, pa.binary()))
 
-    kept = encoded.drop("decoded")
-    return kept.mapInArrow(run, T.StructType([*kept.schema, T.StructField("decoded", T.BinaryType())]))
+def round_trip(docs: DataFrame, pieces: list[bytes], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``decode_documents`` of ``encode_documents``, with one Python worker per task instead of two."""
+    schema = "doc_id long, n_tokens long, ids binary, decoded binary"
+    rows = docs.select("doc_id", "text")
+    return rows.mapInArrow(lambda batches: _decode(_encode(batches, pieces, pattern), pieces), schema)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightops.llm import tables
-from flightops.llm.byte_bpe import decode_documents, encode_documents, parse_ranks
+from flightops.llm.byte_bpe import parse_ranks, round_trip
 from flightops.llm.language_id import identify_languages, learn_languages
 from flightops.llm.minhash_dedup import near_duplicates
 from flightops.llm.mixing import mix_sources
@@ -65,8 +65,7 @@ def document_token_counts(spark: SparkSession, folder: str, model_path: str | No
 
 def encoded_digests(docs: DataFrame, pieces: list[bytes]) -> DataFrame:
     """Encode and decode all texts; return the number of ids and digests of ids and bytes."""
-    decoded = decode_documents(encode_documents(docs, pieces), pieces)
-    return decoded.select(
+    return round_trip(docs, pieces).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
