@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightops.operators.materialize import materialize
-from pyspark.storagelevel import StorageLevel
-
-from flightops.plans import aggregates, book, facts, legs, models, network, quality, reports, series
+from flightops.operators.materialize import Scratch, materialize
+from flightops.plans import aggregates, book, facts, legs, loads, models, network, quality, reports, series
+from flightops.plans.merge import read_facts, write_months
 from flightops.sinks.csv import read_csv, write_csv
 from flightops.sinks.text import write_labelled_text
-from flightops.sources.files import read_table
-from flightops.star import Star, load_star
+from flightops.sources.files import read_table, stream_source
+from flightops.star import Star, load_star, star_from_frames
 from flightops.workspace import checkpoint_root, new_folder
 
 from flightops.plans.book import TEXT_DECIMALS
@@ -198,16 +197,14 @@ def worst_airports_top3_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_split_feed(raw: DataFrame, out: str, partition_clean: bool) -> None:
-    """Remove exact repeats once, then write the quarantine and the clean legs from
-    that one result (kept for both writes, released afterwards)."""
-    distinct = raw.distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean, quarantine = facts.split_feed(distinct)
+    """Remove exact repeats once, then write the quarantine and the clean legs from that result."""
+    with Scratch(raw.sparkSession) as scratch:
+        clean, quarantine = facts.split_feed(scratch.keep(raw.distinct()))
         quarantine.write.parquet(f"{out}/quarantine")
-        writer = clean.write.partitionBy("year", "month") if partition_clean else clean.write
-        writer.parquet(f"{out}/clean_legs")
-    finally:
-        distinct.unpersist()
+        if partition_clean:
+            write_months(clean, f"{out}/clean_legs")
+        else:
+            clean.write.parquet(f"{out}/clean_legs")
 
 
 def leg_feed_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,7 +230,7 @@ def flight_facts_build(spark: SparkSession, folder: str) -> DataFrame:
     out = new_folder(spark, "flight_facts_build")
     _write_split_feed(_legs(spark, folder), out, partition_clean=True)
     clean = spark.read.parquet(f"{out}/clean_legs")
-    facts.build_flight_facts(clean).write.partitionBy("year", "month").parquet(f"{out}/flight_facts")
+    write_months(facts.build_flight_facts(clean), f"{out}/flight_facts")
     facts.cancellation_records(clean).write.parquet(f"{out}/cancellations")
     return spark.read.schema(FLIGHT_FACTS).parquet(f"{out}/flight_facts").select(*FACT_COLUMNS)
 
@@ -433,7 +430,7 @@ DEFAULT_MERGE_CUTOFF = "2017-03-01T00:00:00Z"
 def flight_facts_month_merge(spark: SparkSession, folder: str, cutoff: str = DEFAULT_MERGE_CUTOFF) -> DataFrame:
     """First load the legs recorded before ``cutoff``, then merge the rest as a new batch,
     replacing only the months it touches; return the target table afterwards."""
-    from flightops.plans.merge import load_facts, merge_batch, read_facts
+    from flightops.plans.merge import load_facts, merge_batch
 
     raw = _legs(spark, folder)
     target = new_folder(spark, "flight_facts_merge")
@@ -448,7 +445,7 @@ def flight_facts_stream(spark: SparkSession, folder: str) -> DataFrame:
     from flightops.streaming.facts import read_feed_stream, read_stream_facts, start_flight_facts_stream
 
     state = new_folder(spark, "flight_facts_stream")
-    feed = read_feed_stream(spark, folder, "flight_legs.parquet")
+    feed = read_feed_stream(spark, *stream_source(spark, folder, "flight_legs"))
     start_flight_facts_stream(feed, state, f"{state}/_checkpoint").awaitTermination()
     return read_stream_facts(spark, state)
 
@@ -458,22 +455,68 @@ def cancel_reason_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     from flightops.streaming.counts import read_cancellations_stream, reason_counts_stream, start_reason_counts
 
     state = new_folder(spark, "cancel_reason_counts")
-    stream = read_cancellations_stream(spark, folder, "cancellations.parquet")
+    stream = read_cancellations_stream(spark, *stream_source(spark, folder, "cancellations"))
     counts = reason_counts_stream(stream, read_table(spark, folder, "reasons"))
     start_reason_counts(counts, f"{state}/counts", f"{state}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{state}/counts")
 
 
 def hourly_departures_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the hourly departure windows over the feed; return the windows closed so far."""
-    from flightops.streaming.counts import hourly_departures_stream as hourly
-    from flightops.streaming.counts import start_hourly_departures
+    """Run the hourly departure windows over the feed; return all windows with late records apart."""
+    from flightops.streaming.counts import read_hourly_departures, start_hourly_departures
     from flightops.streaming.facts import read_feed_stream
 
     state = new_folder(spark, "hourly_departures")
-    feed = read_feed_stream(spark, folder, "flight_legs.parquet")
-    start_hourly_departures(hourly(feed), f"{state}/windows", f"{state}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{state}/windows")
+    feed = read_feed_stream(spark, *stream_source(spark, folder, "flight_legs"))
+    start_hourly_departures(feed, state, f"{state}/_checkpoint").awaitTermination()
+    return read_hourly_departures(spark, state)
+
+
+# How records arrive, and whole rebuilds.
+
+
+def feed_copy_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after the first copy the other copies of feed records arrived, per month."""
+    return loads.feed_copy_delay(read_table(spark, folder, "feed_deliveries"))
+
+
+def double_reported_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights reported under several record ids, which the fact build counts more than once."""
+    return loads.double_reported_flights(facts.clean_legs(_legs(spark, folder), extra_columns=("flight_number",)))
+
+
+def month_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How each flown month's counts grew as late records came in."""
+    return loads.month_revisions(_clean(spark, folder))
+
+
+def flight_facts_compare(spark: SparkSession, folder: str) -> DataFrame:
+    """Differences between the facts rebuilt from the feed and the stored ones."""
+    return loads.compare_facts(facts.build_flight_facts(_clean(spark, folder)), _star(spark, folder).flight_facts)
+
+
+def carrier_delay_adjusted(spark: SparkSession, folder: str) -> DataFrame:
+    """Delays of each carrier against those usual at its airports and in its months."""
+    return quality.carrier_delay_adjusted(_star(spark, folder))
+
+
+def airport_traffic_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheduled departures of every airport expected from January to August 2017."""
+    return series.airport_traffic_forecast(_star(spark, folder))
+
+
+def reports_from_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the fact tables from the feed, run all seventeen reports on them and return their values."""
+    out = new_folder(spark, "reports_from_feed")
+    _write_split_feed(_legs(spark, folder), out, partition_clean=False)
+    clean = spark.read.parquet(f"{out}/clean_legs")
+    write_months(facts.build_flight_facts(clean), f"{out}/flight_facts")
+    facts.cancellation_records(clean).write.parquet(f"{out}/cancellations")
+    stored = _star(spark, folder)
+    built = read_facts(spark, f"{out}/flight_facts")
+    cancellations = spark.read.parquet(f"{out}/cancellations")
+    star = star_from_frames(stored.airports, stored.carriers, stored.reasons, built, cancellations)
+    return book.ranked_values(spark, star, f"{out}/reports")
 
 
 # Learned models.

@@ -11,8 +11,11 @@ orderable type (a struct of city and country, an id).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightops.operators.joins import DEFAULT_BROADCAST_ROWS
 from flightops.operators.materialize import Scratch, materialize
@@ -60,23 +63,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(labels)
 
 
-def bfs_hops(edges: DataFrame, source: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def bfs_hops(edges: DataFrame, source: DataFrame) -> DataFrame:
     """Fewest directed hops from ``source`` (one column ``vertex``) to every reachable vertex.
 
-    Returns ``vertex`` and ``hops`` (an int, 0 for the sources). Each round expands
-    the current frontier by one hop and keeps only vertices not reached before.
+    Returns ``vertex`` and ``hops`` (an int, 0 for the sources). Each round expands the
+    frontier by one hop, keeps the vertices not reached before and adds them to the
+    table of reached vertices as a part of its own; it ends when there are none.
     """
-    links = materialize(edges.select("src", "dst").distinct())
-    reached = source.select("vertex").distinct().withColumn("hops", F.lit(0)).checkpoint()
-    frontier = reached.select("vertex")
-    for hop in range(1, max_rounds + 1):
-        step = frontier.join(links.withColumnRenamed("src", "vertex"), "vertex").select(F.col("dst").alias("vertex"))
-        fresh = step.distinct().join(reached.select("vertex"), "vertex", "left_anti").checkpoint()
-        if fresh.limit(1).count() == 0:
-            break
-        reached = reached.unionByName(fresh.withColumn("hops", F.lit(hop))).checkpoint()
-        frontier = fresh
-    return reached
+    spark = edges.sparkSession
+    with Scratch(spark) as scratch:
+        links = scratch.keep(edges.select(F.col("src").alias("vertex"), "dst").distinct())
+        table = os.path.join(scratch.folder, "reached")
+        schema = T.StructType([*source.select("vertex").schema, T.StructField("hops", T.IntegerType())])
+        reached = spark.read.schema(schema)
+        source.select("vertex").distinct().write.parquet(os.path.join(table, "hops=0"))
+        hop = 0
+        while True:
+            known = reached.parquet(table)
+            step = known.where(F.col("hops") == hop).join(links, "vertex").select(F.col("dst").alias("vertex"))
+            fresh = step.distinct().join(known.select("vertex"), "vertex", "left_anti")
+            hop += 1
+            fresh.write.parquet(os.path.join(table, f"hops={hop}"))
+            if reached.parquet(table).where(F.col("hops") == hop).isEmpty():
+                return materialize(known)
 
 
 def pagerank(
@@ -139,5 +148,7 @@ def pagerank(
             previous = values
             if change is not None and change < tolerance * size:
                 break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tolerance} after {max_rounds} rounds")
     total = values.agg(F.sum("y").alias("_total"))
     return values.crossJoin(F.broadcast(total)).select("vertex", (F.col("y") / F.col("_total")).alias("rank"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from flightops.functions.arithmetic import pct_half_up, safe_divide
 from flightops.operators.endpoints import explode_airport_ends
 from flightops.schemas import ROUTE
+from flightops.operators.materialize import materialize
 from flightops.star import Star
 
 ROUTE_MEASURES = ("delay_minutes", "cancelled", "delayed", "flights")
@@ -82,10 +83,10 @@ def routes_with_total(star: Star, measures: Sequence[str] = ROUTE_MEASURES, pair
     """Route sums with the fact table's total flights on every row.
 
     Routes and total come from one pair-level aggregate (``pairs``, by default the
-    facts summed per airport pair), so the facts are read and shuffled once; the
+    facts summed per airport pair and written once), so the facts are read once; the
     total keeps the pairs whose airports are unknown.
     """
-    pairs = airport_pair_sums(star, measures) if pairs is None else pairs
+    pairs = materialize(airport_pair_sums(star, measures)) if pairs is None else pairs
     routes = routes_from_pairs(pairs, star, measures)
     return routes.crossJoin(F.broadcast(total_flights(pairs)))
 

@@ -6,7 +6,8 @@ import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightops.plans import reports
@@ -76,9 +77,9 @@ AGGREGATE_VIEWS = {
 
 
 def register_aggregate_views(spark: SparkSession, star: Star) -> DataFrame:
-    """Register the star's tables and the four shared aggregates as named views,
+    """Register the four shared aggregates and the two tables they read as named views,
     replacing old ones; return each view's row count."""
-    register_tables(star.tables())
+    register_tables({name: star.table(name) for name in ("flight_facts", "airports")})
     for name, sql in AGGREGATE_VIEWS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
     return _union_counts(spark, tuple(AGGREGATE_VIEWS), "view_name")
@@ -114,12 +115,13 @@ def write_report(spark: SparkSession, df: DataFrame, fmt: str, path: str) -> int
     A report holds at most ``k`` rows or one row per period, so it is written as one
     file, which keeps its row order for readers.
     """
-    single = df.coalesce(1)
+    written = Observation()
+    single = df.coalesce(1).observe(written, F.count(F.lit(1)).alias("rows"))
     if fmt == "text":
         write_labelled_text(single, path, TEXT_DECIMALS)
-        return read_lines(spark, path).count()
-    write_csv(single, path)
-    return read_csv(spark, path, df.schema).count()
+    else:
+        write_csv(single, path)
+    return written.get.get("rows", 0)
 
 
 def run_report_book(spark: SparkSession, star: Star, output: str, parallel: int = 4) -> DataFrame:
@@ -141,6 +143,50 @@ def run_report_book(spark: SparkSession, star: Star, output: str, parallel: int
     return spark.createDataFrame(written, schema)
 
 
+# The column each report ranks by; the list of carriers has none. The reports on the best
+# and worst airport of a period rank by a cancellation rate that they do not show.
+RANKED_BY = {
+    "busiest_routes": "flights",
+    "highest_delay_airports": "delay_pct",
+    "lowest_delay_airports": "delay_pct",
+    "most_cancelled_routes": "cancelled",
+    "most_delayed_routes": "delayed",
+    "route_added_minutes": "delayed",
+    "most_cancelled_airport_routes": "cancelled",
+    "most_delayed_airport_routes": "delayed",
+    "highest_cancel_airports": "cancel_pct",
+    "lowest_cancel_airports": "cancel_pct",
+    "top_cancel_reasons": "cancellations",
+    "cancel_reasons_at_worst_airports": "cancellations",
+}
+
+
+WINNER_PERIODS = {
+    "worst_airport_by_month": (["month"], True),
+    "worst_airport_by_year_month": (["year", "month"], True),
+    "best_airport_by_month": (["month"], False),
+    "best_airport_by_year_month": (["year", "month"], False),
+}
+
+
+def ranked_values(spark: SparkSession, star: Star, output: str) -> DataFrame:
+    """Write all seventeen reports like ``run_report_book``; return place and value of each row.
+
+    Reports are short by definition, so their rows pass through the driver.
+    """
+    found = []
+    for name, build, fmt in REPORTS:
+        report = build(star)
+        rows = report.collect()
+        write_report(spark, spark.createDataFrame(rows, report.schema), fmt, os.path.join(output, name))
+        if name in WINNER_PERIODS:
+            values = [row.cancel_rate for row in reports.winning_rates(star, *WINNER_PERIODS[name]).collect()]
+        else:
+            values = [row[RANKED_BY[name]] if name in RANKED_BY else None for row in rows]
+        found += [(name, place, None if v is None else float(v)) for place, v in enumerate(values, 1)]
+    return spark.createDataFrame(found, "report string, place int, value double")
+
+
 def csv_round_trip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write a (small, bounded) report as one CSV file with a header, replacing
     ``path``, and read it back with its schema, in the same row order."""

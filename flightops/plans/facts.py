@@ -10,6 +10,11 @@ hashes whole rows, so no airport or carrier lands in one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import datetime, timezone
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -151,19 +156,31 @@ def months_touched(batch: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def legs_in_months(legs: DataFrame, months: DataFrame) -> DataFrame:
-    """Raw legs scheduled in one of ``months``.
+def legs_in_months(legs: DataFrame, months: Iterable[tuple[int, int]]) -> DataFrame:
+    """Raw legs scheduled in one of the (year, month) pairs ``months``, in UTC.
 
-    ``months`` holds calendar months, a few hundred rows over decades of data, so it
-    is broadcast without a further check.
+    The months become literal ranges of ``scheduled_departure``, which the Parquet reader
+    uses to skip row groups; months that follow each other share a range.
     """
-    keyed = legs.withColumn("_year", utc_year("scheduled_departure")).withColumn(
-        "_month", utc_month("scheduled_departure")
-    )
-    wanted = F.broadcast(months.select(F.col("year").alias("_year"), F.col("month").alias("_month")))
-    return keyed.join(wanted, ["_year", "_month"], "left_semi").drop("_year", "_month")
+    spans: list[list[int]] = []
+    for number in sorted({12 * year + month - 1 for year, month in months}):
+        if spans and spans[-1][1] == number:
+            spans[-1][1] = number + 1
+        else:
+            spans.append([number, number + 1])
+
+    def starts(number: int) -> Column:
+        first = datetime(number // 12, number % 12 + 1, 1, tzinfo=timezone.utc)
+        return F.timestamp_seconds(F.lit(int(first.timestamp())))
+
+    at = F.col("scheduled_departure")
+    return legs.where(reduce(or_, [(at >= starts(a)) & (at < starts(b)) for a, b in spans], F.lit(False)))
 
 
 def rebuild_months(all_legs: DataFrame, batch: DataFrame) -> DataFrame:
-    """Facts of every month that a valid leg of ``batch`` falls in, rebuilt from ``all_legs``."""
-    return build_flight_facts(clean_legs(legs_in_months(all_legs, months_touched(batch))))
+    """Facts of every month that a valid leg of ``batch`` falls in, rebuilt from ``all_legs``.
+
+    The months are collected first; there are never more than the calendar has.
+    """
+    months = [(row.year, row.month) for row in months_touched(batch).collect()]
+    return build_flight_facts(clean_legs(legs_in_months(all_legs, months)))

@@ -15,9 +15,15 @@ from flightops.plans.facts import build_flight_facts, clean_legs, rebuild_months
 from flightops.schemas import FACT_COLUMNS, FLIGHT_FACTS
 
 
-def _write_months(facts: DataFrame, target: str) -> None:
+def write_months(facts: DataFrame, target: str) -> None:
+    """Replace in ``target`` the months that ``facts`` has rows of.
+
+    Rows are first dealt out by month in parts of an even size, so the number of files
+    follows the data and not the number of tasks.
+    """
     (
-        facts.write.mode("overwrite")
+        facts.hint("rebalance", "year", "month")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month")
         .parquet(target)
@@ -26,7 +32,7 @@ def _write_months(facts: DataFrame, target: str) -> None:
 
 def load_facts(legs: DataFrame, target: str) -> None:
     """First load: build the facts of ``legs`` and write them as the target table."""
-    _write_months(build_flight_facts(clean_legs(legs)), target)
+    write_months(build_flight_facts(clean_legs(legs)), target)
 
 
 def merge_batch(all_legs: DataFrame, batch: DataFrame, target: str) -> None:
@@ -34,7 +40,7 @@ def merge_batch(all_legs: DataFrame, batch: DataFrame, target: str) -> None:
 
     ``all_legs`` holds every leg loaded so far, the batch included.
     """
-    _write_months(rebuild_months(all_legs, batch), target)
+    write_months(rebuild_months(all_legs, batch), target)
 
 
 def read_facts(spark: SparkSession, target: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flightops.functions.arithmetic import pct_half_up, ratio_half_up
 from flightops.operators.ranking import best_per_group
 from flightops.plans.aggregates import route_totals, sum_by
+from flightops.operators.materialize import materialize
 from flightops.schemas import FACT_COLUMNS, ROUTE
 from flightops.star import Star
 
@@ -135,9 +136,9 @@ def airport_scorecard(star: Star) -> DataFrame:
     """One row per airport: departures, arrivals, departure delay and cancellation
     rates and recorded cancellations; airports without traffic included.
 
-    Departures and arrivals are both summed from one aggregate per airport pair, so
-    the facts are read once."""
-    pairs = sum_by(star.flight_facts, ["origin_id", "dest_id"], ["flights", "delayed", "cancelled"])
+    Departures and arrivals are both summed from one written aggregate per airport
+    pair, so the facts are read once."""
+    pairs = materialize(sum_by(star.flight_facts, ["origin_id", "dest_id"], ["flights", "delayed", "cancelled"]))
     dep = pairs.groupBy(F.col("origin_id").alias("airport_id")).agg(
         F.sum("flights").alias("_dep"), F.sum("delayed").alias("_delayed"), F.sum("cancelled").alias("_cancelled")
     )
@@ -221,3 +222,23 @@ def route_pair_totals(star: Star) -> DataFrame:
     )
     measures = ["flights", "delayed", "cancelled", "delay_minutes"]
     return sum_by(paired, ["city_a", "country_a", "city_b", "country_b"], measures)
+
+
+def carrier_delay_adjusted(star: Star) -> DataFrame:
+    """Delayed flights per carrier against those usual where and when it flies.
+
+    What is usual is the delay rate of an origin in a calendar month over all carriers. An
+    index above 1 means more delays than that.
+    """
+    facts = star.flight_facts.where("flights is not null and delayed is not null")
+    parts = sum_by(facts, ["origin_id", "month", "carrier_id"], ["flights", "delayed"])
+    everyone = Window.partitionBy("origin_id", "month")
+    rated = parts.select(
+        "*", F.sum("flights").over(everyone).alias("_flights"), F.sum("delayed").over(everyone).alias("_delayed")
+    ).where("_flights <> 0")
+    expected = F.sum(F.col("flights") * (F.col("_delayed") / F.col("_flights")))
+    sums = rated.groupBy("carrier_id").agg(
+        F.sum("flights").alias("flights"), F.sum("delayed").alias("delayed"), expected.alias("expected_delayed")
+    )
+    index = F.when(F.col("expected_delayed") != 0, F.col("delayed") / F.col("expected_delayed"))
+    return sums.withColumn("delay_index", index)

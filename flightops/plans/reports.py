@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flightops.functions.arithmetic import pct_half_up, ratio_half_up
 from flightops.operators.joins import bounded
+from flightops.operators.materialize import materialize
 from flightops.operators.ranking import asc_nulls_last, best_per_group, top_k
 from flightops.plans import aggregates as agg
 from flightops.schemas import ROUTE
@@ -63,11 +64,11 @@ def carriers_on_busiest_routes(star: Star, k: int = 10, either_direction: bool =
 
     Routes match by plain equality, so a NULL city or country never matches. With
     ``either_direction`` a fact row on the reversed route also matches. Flights are
-    summed once per (airport pair, carrier); the ranking and the carrier match both
-    read that aggregate, so the facts are read once. The top routes are turned into
+    summed once per (airport pair, carrier) and written; the ranking and the carrier
+    match both read that table, so the facts are read once. The top routes are turned into
     their airport-id pairs, a bounded set that filters the aggregate by broadcast.
     """
-    triples = agg.sum_by(star.flight_facts, ["origin_id", "dest_id", "carrier_id"], ["flights"])
+    triples = materialize(agg.sum_by(star.flight_facts, ["origin_id", "dest_id", "carrier_id"], ["flights"]))
     pairs = agg.sum_by(triples, ["origin_id", "dest_id"], ["flights"])
     top = busiest_routes(star, k, pairs).select(*ROUTE)
     if either_direction:
@@ -180,6 +181,11 @@ def _period_winner(star: Star, period: list[str], worst: bool) -> DataFrame:
     return best_per_group(stats, period, [*order, F.col("airport_name").asc_nulls_last()])
 
 
+def winning_rates(star: Star, period: list[str], worst: bool) -> DataFrame:
+    """The cancellation rate of the airport that the reports below name for each period, in their order."""
+    return _period_winner(star, period, worst).orderBy(*period).select("cancel_rate")
+
+
 def worst_airport_by_month(star: Star) -> DataFrame:
     """Per calendar month, years pooled, the airport with the highest cancellation rate."""
     winners = _period_winner(star, ["month"], worst=True)

@@ -9,6 +9,7 @@ from flightops.functions.arithmetic import pct_half_up
 from flightops.operators.cumulative import descending_running_totals
 from flightops.operators.ranking import asc_nulls_last, best_per_group
 from flightops.plans.aggregates import route_totals, routes_with_total, sum_by
+from flightops.operators.materialize import materialize
 from flightops.schemas import ROUTE
 from flightops.star import Star
 
@@ -48,9 +49,17 @@ def route_year_over_year(star: Star) -> DataFrame:
     return with_prev.withColumn("change_pct", change)
 
 
+# Rates are fractions of 1; their means and deviations are exact to far more than this.
+ROUNDING = 1e-12
+
+
 def route_delay_anomalies(star: Star, min_months: int = 6, sigmas: float = 3.0) -> DataFrame:
     """Route months whose delay rate lies more than ``sigmas`` standard deviations
-    above the route's own mean over at least ``min_months`` months."""
+    above the route's own mean over at least ``min_months`` months.
+
+    A rate that exceeds that line by no more than ``ROUNDING`` lies on it: the mean of
+    equal rates differs from them in the last digit.
+    """
     monthly = route_totals(star, extra_keys=["year", "month"], measures=["flights", "delayed"])
     rated = monthly.where((F.col("flights") > 0) & F.col("delayed").isNotNull()).select(
         *ROUTE, "year", "month", (F.col("delayed") / F.col("flights")).alias("delay_rate")
@@ -63,7 +72,7 @@ def route_delay_anomalies(star: Star, min_months: int = 6, sigmas: float = 3.0)
         F.stddev_pop("delay_rate").over(w).alias("sd_rate"),
     )
     flagged = stats.where(
-        (F.col("_months") >= min_months) & (F.col("delay_rate") > F.col("mean_rate") + sigmas * F.col("sd_rate"))
+        (F.col("_months") >= min_months) & (F.col("delay_rate") - F.col("mean_rate") > sigmas * F.col("sd_rate") + ROUNDING)
     )
     return flagged.select(*ROUTE, "year", "month", "delay_rate", "mean_rate", "sd_rate")
 
@@ -75,7 +84,7 @@ def route_share_cumulative(star: Star) -> DataFrame:
     over the distinct flight values with a distributed prefix sum, so no single task
     has to see every route.
     """
-    with_total = routes_with_total(star, ["flights"])
+    with_total = materialize(routes_with_total(star, ["flights"]))
     routes = with_total.drop("total_flights").where(F.col("flights").isNotNull())
     per_value = routes.groupBy("flights").agg(F.count(F.lit(1)).alias("_routes"), F.sum("flights").alias("_flights"))
     running = descending_running_totals(per_value, "flights", ["_routes", "_flights"])
@@ -103,3 +112,24 @@ def busiest_routes_per_carrier(star: Star, k: int = 3) -> DataFrame:
     order = [F.col("flights").desc(), *asc_nulls_last(ROUTE)]
     ranked = best_per_group(per_carrier, ["carrier_id"], order, k, place_column="route_rank")
     return ranked.select("carrier_id", "route_rank", *ROUTE, "flights")
+
+
+def airport_traffic_forecast(star: Star, learn_years: tuple[int, int] = (2015, 2016), months: int = 8) -> DataFrame:
+    """Scheduled departures of every airport in the first ``months`` months after ``learn_years``.
+
+    The forecast is the airport's mean month, moved half as far as the whole network's
+    traffic in that calendar month lies from its mean. Single airports' own seasons are
+    mostly chance and predict worse.
+    """
+    first, last = learn_years
+    known = star.flight_facts.where(F.col("year").between(first, last) & F.col("origin_id").isNotNull())
+    monthly = materialize(sum_by(known, ["origin_id", "month"], ["flights"]))
+    traffic = monthly.groupBy("origin_id").agg(F.sum("flights").alias("total")).where("total > 0")
+    network = {row.month: row.flights or 0 for row in sum_by(monthly, ["month"], ["flights"]).collect()}
+    mean = sum(network.values()) / 12
+    season = {m: (1 + network.get(m, 0) / mean) / 2 if mean else 1.0 for m in range(1, months + 1)}
+    ahead = F.explode(F.create_map(*[F.lit(v) for pair in season.items() for v in pair])).alias("month", "season")
+    forecast = F.col("total") / (12 * (last - first + 1)) * F.col("season")
+    return traffic.select("origin_id", "total", ahead).select(
+        "origin_id", F.lit(last + 1).alias("year"), "month", forecast.alias("predicted_flights")
+    )

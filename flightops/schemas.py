@@ -82,6 +82,14 @@ FLIGHT_LEGS = T.StructType(
     ]
 )
 
+FEED_DELIVERIES = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("leg_id", T.LongType()),
+        T.StructField("delivered_at", T.TimestampType()),
+    ]
+)
+
 TABLES: dict[str, T.StructType] = {
     "airports": AIRPORTS,
     "carriers": CARRIERS,
@@ -89,6 +97,7 @@ TABLES: dict[str, T.StructType] = {
     "flight_facts": FLIGHT_FACTS,
     "cancellations": CANCELLATIONS,
     "flight_legs": FLIGHT_LEGS,
+    "feed_deliveries": FEED_DELIVERIES,
 }
 
 # The five tables of the star schema that the reports read.

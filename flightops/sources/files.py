@@ -24,6 +24,22 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
     return spark.read.schema(schema or TABLES[name]).parquet(table_path(folder, name))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder, on any file system that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(target) and files.getFileStatus(target).isDirectory()
+
+
+def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """Where a stream finds the files of table ``name``: a folder and a pattern of file names.
+
+    A table is either one file in ``folder`` or a folder of part files that keeps growing.
+    """
+    path = table_path(folder, name)
+    return (path, "*.parquet") if is_folder(spark, path) else (folder, f"{name}.parquet")
+
+
 def register_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Expose each DataFrame to SQL under its name, replacing an earlier view of that name."""
     for name, df in tables.items():

@@ -1,7 +1,7 @@
 """Structured Streaming jobs: fact upkeep from the feed, running reason counts, hourly departures."""
 
 from flightops.streaming.counts import (
-    hourly_departures_stream,
+    read_hourly_departures,
     read_cancellations_stream,
     reason_counts_stream,
     start_hourly_departures,
@@ -10,7 +10,7 @@ from flightops.streaming.counts import (
 from flightops.streaming.facts import read_feed_stream, read_stream_facts, start_flight_facts_stream
 
 __all__ = [
-    "hourly_departures_stream",
+    "read_hourly_departures",
     "read_cancellations_stream",
     "read_feed_stream",
     "read_stream_facts",

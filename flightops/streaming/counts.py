@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flightops.plans.facts import is_valid_leg
+from flightops.functions.time import MICROS_PER_HOUR
+from flightops.operators.joins import broadcast_if_small
 from flightops.schemas import CANCELLATIONS
+from flightops.sources.files import is_folder
+from flightops.streaming.facts import land_new_rows
+
+WINDOWS = "hourly_counts"
+WINDOW_COUNTS = "origin_id long, start long, late boolean, departures long, latest long, batch long"
 
 
 def read_cancellations_stream(
@@ -26,7 +34,7 @@ def reason_counts_stream(cancellations: DataFrame, reasons: DataFrame) -> DataFr
     A stream-static join to the (small, fixed) reasons table drops records with a
     NULL or unknown reason; the count per text is kept in the stream's state store.
     """
-    named = cancellations.join(F.broadcast(reasons.select("reason_id", "reason")), "reason_id")
+    named = cancellations.join(broadcast_if_small(reasons.select("reason_id", "reason")), "reason_id")
     return named.groupBy("reason").agg(F.count(F.lit(1)).alias("cancellations"))
 
 
@@ -45,29 +53,58 @@ def start_reason_counts(counts: DataFrame, output: str, checkpoint: str, availab
     return writer.start()
 
 
-def hourly_departures_stream(feed: DataFrame, allowance: str = "3 days") -> DataFrame:
-    """Valid departures per origin airport and hour of scheduled time.
+def start_hourly_departures(
+    feed: DataFrame, state: str, checkpoint: str, allowance_hours: int = 72, available_now: bool = True
+) -> StreamingQuery:
+    """Count valid departures per origin airport and hour of scheduled time, losing none.
+
+    A window closes once earlier micro-batches have seen a departure scheduled
+    ``allowance_hours`` after its end. Records that come later are counted apart as late.
+    Copies of a record count once however far apart they arrive. Each micro-batch adds
+    its own counts under ``batch=<n>`` and writes them anew if it runs again.
+    """
+    spark = feed.sparkSession
+    landed, windows = os.path.join(state, "landed_legs"), os.path.join(state, WINDOWS)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        new, _ = land_new_rows(batch, landed, batch_id)
+        horizon = None
+        if is_folder(spark, windows):
+            earlier = spark.read.schema(WINDOW_COUNTS).parquet(windows).where(F.col("batch") < batch_id)
+            horizon = earlier.agg(F.max("latest")).first()[0]
+        micros = F.unix_micros("scheduled_departure")
+        hours = new.select("origin_id", (micros - F.pmod(micros, F.lit(MICROS_PER_HOUR))).alias("start"), micros.alias("at"))
+        closes = F.col("start") + (1 + allowance_hours) * MICROS_PER_HOUR
+        late = F.lit(False) if horizon is None else closes <= horizon
+        counts = hours.groupBy("origin_id", "start", late.alias("late")).agg(
+            F.count(F.lit(1)).alias("departures"), F.max("at").alias("latest")
+        )
+        counts.write.mode("overwrite").parquet(os.path.join(windows, f"batch={batch_id}"))
+
+    writer = feed.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_hourly_departures(spark: SparkSession, state: str, allowance_hours: int = 72) -> DataFrame:
+    """The windows counted so far, open ones included.
 
-    A window closes once the stream has seen departures ``allowance`` past its end;
-    records for a closed window are left out, which bounds the state. Repeated
-    copies of a record inside the allowance count once.
+    ``departures`` arrived while the window was open and ``late_departures`` after that;
+    together they are all clean departures of the hour. ``closed`` tells whether further
+    records would be late.
     """
-    valid = feed.where(is_valid_leg()).withWatermark("scheduled_departure", allowance)
-    unique = valid.dropDuplicatesWithinWatermark()
-    counts = unique.groupBy("origin_id", F.window("scheduled_departure", "1 hour").alias("hour")).agg(
-        F.count(F.lit(1)).alias("departures")
+    counts = spark.read.schema(WINDOW_COUNTS).parquet(os.path.join(state, WINDOWS))
+    horizon = counts.agg(F.max("latest").alias("horizon"))
+    known = counts.groupBy("origin_id", "start").agg(
+        F.coalesce(F.sum(F.when(~F.col("late"), F.col("departures"))), F.lit(0)).alias("departures"),
+        F.coalesce(F.sum(F.when(F.col("late"), F.col("departures"))), F.lit(0)).alias("late_departures"),
     )
-    return counts.select(
+    end = F.col("start") + MICROS_PER_HOUR
+    return known.crossJoin(F.broadcast(horizon)).select(
         "origin_id",
-        F.col("hour.start").alias("window_start"),
-        F.col("hour.end").alias("window_end"),
+        F.timestamp_micros("start").alias("window_start"),
+        F.timestamp_micros(end).alias("window_end"),
         "departures",
+        "late_departures",
+        (end + allowance_hours * MICROS_PER_HOUR <= F.col("horizon")).alias("closed"),
     )
-
-
-def start_hourly_departures(counts: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append closed hourly windows to a Parquet folder (exactly once through the file sink's log)."""
-    writer = counts.writeStream.outputMode("append").format("parquet").option("path", output)
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()

@@ -23,18 +23,20 @@ from __future__ import annotations
 
 import os
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.storagelevel import StorageLevel
 
 from flightops.functions.time import utc_month, utc_year
 from flightops.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from flightops.plans.facts import build_flight_facts, is_valid_leg, split_feed
+from flightops.plans.merge import write_months
 from flightops.schemas import FACT_COLUMNS, FACT_KEY, FLIGHT_FACTS, FLIGHT_LEGS
+from flightops.sources.files import is_folder
 
 LANDED = "landed_legs"
 DELTAS = "fact_deltas"
@@ -52,61 +54,66 @@ def read_feed_stream(
     return reader.parquet(folder)
 
 
+def in_months(months: list[tuple[int, int]]) -> Column:
+    """Rows of the given (year, month) pairs, as a filter that selects partitions."""
+    return reduce(or_, [(F.col("year") == year) & (F.col("month") == month) for year, month in months])
+
+
+def land_new_rows(
+    batch: DataFrame, landed: str, batch_id: int, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> tuple[DataFrame, list[tuple[int, int]]]:
+    """Land the valid rows of a micro-batch that no earlier batch landed.
+
+    They are written to ``landed`` under ``batch=<batch_id>`` by year and month, anew if
+    the batch runs again. Returns them and the (year, month) pairs of the batch's valid
+    rows, a list bounded by the calendar. Only landed rows of these months are read.
+    """
+    spark = batch.sparkSession
+    columns = FLIGHT_LEGS.fieldNames()
+    year, month = utc_year("scheduled_departure").alias("year"), utc_month("scheduled_departure").alias("month")
+    rows = batch.where(is_valid_leg()).select(*columns).distinct().select(*columns, year, month)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        months = sorted((r.year, r.month) for r in rows.select("year", "month").distinct().collect())
+        new = rows
+        if months and is_folder(spark, landed):
+            schema = T.StructType([*rows.schema, T.StructField("batch", T.LongType())])
+            earlier = spark.read.schema(schema).parquet(landed)
+            earlier = earlier.where((F.col("batch") < batch_id) & in_months(months)).drop("batch")
+            new = _unseen(rows, earlier, broadcast_rows)
+        own = os.path.join(landed, f"batch={batch_id}")
+        new.hint("rebalance", "year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(own)
+        return spark.read.schema(rows.schema).parquet(own), months
+    finally:
+        rows.unpersist()
+
+
+def _unseen(rows: DataFrame, earlier: DataFrame, broadcast_rows: int) -> DataFrame:
+    """Rows of a batch that are not among ``earlier`` (exact, NULL-safe comparison)."""
+    probe = broadcast_if_small(rows, broadcast_rows)
+    keys = rows.columns
+    seen = earlier.join(probe, reduce(and_, [earlier[c].eqNullSafe(probe[c]) for c in keys]), "left_semi")
+    return rows.join(seen, reduce(and_, [rows[c].eqNullSafe(seen[c]) for c in keys]), "left_anti")
+
+
 def _upsert_batch(spark: SparkSession, state: str, broadcast_rows: int):
     landed = os.path.join(state, LANDED)
     deltas = os.path.join(state, DELTAS)
     facts = os.path.join(state, FACTS)
-    columns = FLIGHT_LEGS.fieldNames()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(is_valid_leg()).select(*columns).distinct().select(
-            *columns,
-            utc_year("scheduled_departure").alias("year"),
-            utc_month("scheduled_departure").alias("month"),
-        )
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            months = rows.select("year", "month").distinct()
-            if months.limit(1).count() == 0:
-                return
-            new = _unseen(spark, rows, landed, batch_id, broadcast_rows)
-            new.write.mode("overwrite").partitionBy("year", "month").parquet(os.path.join(landed, f"batch={batch_id}"))
-            delta = build_flight_facts(split_feed(new.select(*columns))[0])
-            delta.write.mode("overwrite").partitionBy("year", "month").parquet(os.path.join(deltas, f"batch={batch_id}"))
-            all_deltas = spark.read.option("basePath", deltas).parquet(deltas)
-            in_months = all_deltas.join(F.broadcast(months), ["year", "month"], "left_semi")
-            sums = [F.sum(m).alias(m) for m in FACT_MEASURES]
-            merged = in_months.groupBy(*FACT_KEY).agg(*sums).select(*FACT_COLUMNS)
-            (
-                merged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("year", "month")
-                .parquet(facts)
-            )
-        finally:
-            rows.unpersist()
+        new, months = land_new_rows(batch, landed, batch_id, broadcast_rows)
+        if not months:
+            return
+        delta = build_flight_facts(split_feed(new.select(*FLIGHT_LEGS.fieldNames()))[0])
+        write_months(delta, os.path.join(deltas, f"batch={batch_id}"))
+        known = spark.read.schema(FLIGHT_FACTS).parquet(deltas).where(in_months(months))
+        sums = [F.sum(m).alias(m) for m in FACT_MEASURES]
+        write_months(known.groupBy(*FACT_KEY).agg(*sums).select(*FACT_COLUMNS), facts)
 
     return apply
 
 
-def _unseen(spark: SparkSession, rows: DataFrame, landed: str, batch_id: int, broadcast_rows: int) -> DataFrame:
-    """Rows of this batch that no earlier batch landed (exact, NULL-safe comparison).
-
-    Before the first batch lands anything the store does not exist and every row is new.
-    """
-    try:
-        earlier = spark.read.option("basePath", landed).parquet(landed)
-    except AnalysisException:
-        return rows
-    earlier = earlier.where(F.col("batch") < batch_id).drop("batch")
-    probe = broadcast_if_small(rows, broadcast_rows)
-    same = [earlier[c].eqNullSafe(probe[c]) for c in [*FLIGHT_LEGS.fieldNames(), "year", "month"]]
-    seen = earlier.join(probe, reduce(and_, same), "left_semi")
-    keys = [*FLIGHT_LEGS.fieldNames(), "year", "month"]
-    match = [rows[c].eqNullSafe(seen[c]) for c in keys]
-    return rows.join(seen, reduce(and_, match), "left_anti")
-
-
 def start_flight_facts_stream(
     feed: DataFrame,
     state: str,

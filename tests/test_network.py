@@ -111,3 +111,17 @@ def test_graph_operators_on_small_graphs(spark):
     ranks = {r.vertex: r.rank for r in pagerank(verts, weighted).collect()}
     assert sum(ranks.values()) == pytest.approx(1.0)
     assert ranks[2] > ranks[1] == pytest.approx(ranks[3])
+
+
+def test_long_chains_are_followed_to_their_end(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(40)], "src long, dst long")
+    assert {r.component for r in connected_components(edges).collect()} == {0}
+    hops = bfs_hops(edges.where("src < 12"), spark.createDataFrame([(0,)], "vertex long")).collect()
+    assert {r.vertex: r.hops for r in hops} == {i: i for i in range(13)}
+
+
+def test_ranks_that_do_not_settle_are_an_error(spark):
+    vertices = spark.createDataFrame([(1,), (2,), (3,)], "vertex long")
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (3, 1, 1.0), (1, 3, 5.0)], "src long, dst long, weight double")
+    with pytest.raises(RuntimeError):
+        pagerank(vertices, edges, max_rounds=2, tolerance=1e-12)
