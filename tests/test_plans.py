@@ -81,8 +81,7 @@ def test_shared_sums_are_written_once_and_facts_not_read_again(star, plan_of):
 def test_month_rebuild_pushes_time_ranges_to_the_scan(spark):
     legs = read_table(spark, folder("sf0.001"), "flight_legs")
     ranged = facts.legs_in_months(legs, [(2015, 12), (2016, 1), (2017, 3)])
-    pushed = plan(ranged).split("PushedFilters")[1]
-    assert pushed.count("GreaterThanOrEqual(scheduled_departure") == 2
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(scheduled_departure,2015-12-01" in plan(ranged)
     months = {(r[0], r[1]) for r in facts.clean_legs(ranged).select("year", "month").distinct().collect()}
     assert months == {(2015, 12), (2016, 1), (2017, 3)}
     assert facts.legs_in_months(legs, []).count() == 0
