@@ -136,11 +136,16 @@ def learn_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
     a hashed place of each text. Rows without text, letters or label are left out;
     without any other row there is no model.
     """
+    named = labelled.where(F.col("lang").isNotNull())
+    # Drawing about four times as many as needed leaves a short list to choose from.
+    shares = named.groupBy("lang").agg((F.lit(4.0 * per_language) / F.count(F.lit(1))).alias("share"))
+    drawn = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(2)), 33) / F.lit(2.0**31)
+    named = named.join(F.broadcast(shares), "lang").where(drawn < F.col("share"))
     places = F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1
     place = (F.pmod(F.xxhash64("doc_id", F.lit(1)), places) + 1).cast("int")
     order = Window.partitionBy("lang").orderBy("draw", "piece")
     sample = (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        named.where(F.col("text").rlike(r"\p{L}"))
         .select(
             "lang",
             F.xxhash64("doc_id").alias("draw"),
