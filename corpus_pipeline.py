@@ -17,6 +17,7 @@ from flightops.llm.jobs import BYTE_RANKS, encoded_digests, held_out, tokenizer_
 from flightops.llm.language_id import UNDETERMINED, identify_languages, learn_languages
 from flightops.llm.minhash_dedup import near_duplicates
 from flightops.llm.mixing import mix_sources, repeat_documents
+from flightops.operators.materialize import materialize
 from flightops.workspace import new_folder
 
 #: Texts whose language is less certain than this are rejected.
@@ -46,7 +47,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    gone = rejected.select(F.col("doc_id").alias("_gone"))
+    """``docs`` without the rejected ones, whose ids are written first: if they are few, no text is shuffled."""
+    gone = materialize(rejected.select(F.col("doc_id").alias("_gone")))
     return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_gone"]), "left_anti")
 
 
