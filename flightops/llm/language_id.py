@@ -30,6 +30,8 @@ SAMPLE_PER_LANGUAGE = 600
 CHUNK = 256
 UNDETERMINED = "und"
 
+_FOLDED = np.arange(256, dtype=np.uint8)
+_FOLDED[65:91] += 32
 _has_letter = regex.compile(r"\p{L}").search
 
 
@@ -68,9 +70,9 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def to_windows(text: np.ndarray) -> np.ndarray:
-    """All bytes of a text in rows of 256, the last filled up with zeros."""
+    """All bytes of a text in rows of 256, the last filled up with zeros; A-Z become a-z."""
     windows = np.zeros((max(1, -(-len(text) // WINDOW)), WINDOW), np.uint8)
-    windows.reshape(-1)[: len(text)] = text
+    windows.reshape(-1)[: len(text)] = _FOLDED[text]
     return windows
 
 
