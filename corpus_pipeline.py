@@ -20,15 +20,13 @@ from flightops.llm.mixing import mix_sources, repeat_documents
 from flightops.operators.materialize import materialize
 from flightops.workspace import new_folder
 
-#: Texts whose language is less certain than this are rejected.
-LEAST_CERTAINTY = 0.3
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text or letters and those that look like no known language."""
+    """Drop documents of undetermined language, which have no text or no letter in it.
+
+    An uncertain answer is no reason to drop a document: short clean texts get those too.
+    """
     found = identify_languages(docs, learn_languages(docs.where(~held_out())))
-    rejected = found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_CERTAINTY))
-    return _without(docs, rejected)
+    return _without(docs, found.where(F.col("lang_pred") == UNDETERMINED))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
