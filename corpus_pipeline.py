@@ -20,6 +20,7 @@ from flightops.llm.mixing import mix_sources, repeat_documents
 from flightops.operators.materialize import materialize
 from flightops.workspace import new_folder
 
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of undetermined language, which have no text or no letter in it.
 
