@@ -6,10 +6,10 @@ import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from flightops.operators.materialize import materialize
 from flightops.plans import reports
 from flightops.schemas import STAR_TABLES
 from flightops.sinks.csv import read_csv, write_csv
@@ -115,13 +115,12 @@ def write_report(spark: SparkSession, df: DataFrame, fmt: str, path: str) -> int
     A report holds at most ``k`` rows or one row per period, so it is written as one
     file, which keeps its row order for readers.
     """
-    written = Observation()
-    single = df.coalesce(1).observe(written, F.count(F.lit(1)).alias("rows"))
+    single = materialize(df.coalesce(1))
     if fmt == "text":
         write_labelled_text(single, path, TEXT_DECIMALS)
     else:
         write_csv(single, path)
-    return written.get.get("rows", 0)
+    return single.count()
 
 
 def run_report_book(spark: SparkSession, star: Star, output: str, parallel: int = 4) -> DataFrame:
