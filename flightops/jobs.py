@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightops.operators.materialize import Scratch, materialize
-from flightops.plans import aggregates, book, facts, legs, loads, models, network, quality, reports, series
+from flightops.plans import aggregates, book, facts, legs, loads, models, network, quality, reports, series, timetable
 from flightops.plans.merge import read_facts, write_months
 from flightops.sinks.csv import read_csv, write_csv
 from flightops.sinks.text import write_labelled_text
@@ -315,6 +315,17 @@ def airport_closure_months(spark: SparkSession, folder: str) -> DataFrame:
     return legs.airport_closure_months(_clean(spark, folder))
 
 
+def timetable_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Every recurring service with its period, weekdays and cancellations."""
+    return timetable.timetable(facts.clean_legs(_legs(spark, folder), extra_columns=("flight_number",)))
+
+
+def missed_connections(spark: SparkSession, folder: str) -> DataFrame:
+    """Connections that each airport's schedule offers, and how many were cancelled or missed."""
+    arrivals = ("scheduled_arrival", "actual_arrival")
+    return timetable.missed_connections(facts.clean_legs(_legs(spark, folder), extra_columns=arrivals))
+
+
 # Series, quality checks and scorecards over the star.
 
 

@@ -163,16 +163,31 @@ def distinct_flight_numbers_approx(legs: DataFrame, rsd: float = 0.01) -> DataFr
 def delay_stats_by_route(clean: DataFrame, star: Star) -> DataFrame:
     """Mean, population standard deviation and largest departure delay per city route.
 
-    The airport dimension is joined by broadcast inside each task, then the moments
-    are aggregated partially per route before the shuffle.
+    Legs are summed per airport pair before any airport is joined. Delays are whole
+    minutes, so their sums and sums of squares are exact and give the deviation without
+    a second look at the legs.
     """
-    legs = reported_departures(clean).select("origin_id", "dest_id", "delay_minutes")
-    routed = with_route(legs, star)
-    return routed.groupBy(*ROUTE).agg(
+    delay = F.col("delay_minutes")
+    pairs = reported_departures(clean).groupBy("origin_id", "dest_id").agg(
         F.count(F.lit(1)).alias("reported"),
-        F.avg("delay_minutes").alias("mean_delay"),
-        F.stddev_pop("delay_minutes").alias("sd_delay"),
-        F.max("delay_minutes").cast("long").alias("max_delay"),
+        F.sum(delay).alias("total"),
+        F.sum((delay * delay).cast("decimal(20,0)")).alias("squares"),
+        F.max(delay).alias("longest"),
+    )
+    routes = with_route(pairs, star).groupBy(*ROUTE).agg(
+        F.sum("reported").alias("reported"),
+        F.sum("total").alias("total"),
+        F.sum("squares").cast("decimal(24,0)").alias("squares"),
+        F.max("longest").alias("max_delay"),
+    )
+    flights, total = F.col("reported").cast("decimal(14,0)"), F.col("total").cast("decimal(18,0)")
+    spread = (F.col("squares") * flights - total * total).cast("double")
+    return routes.select(
+        *ROUTE,
+        "reported",
+        (F.col("total") / F.col("reported")).alias("mean_delay"),
+        (F.sqrt(spread) / F.col("reported")).alias("sd_delay"),
+        "max_delay",
     )
 
 
