@@ -9,7 +9,7 @@ and, where names or cities merge several airports, summed again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,6 +65,31 @@ def routes_from_pairs(pairs: DataFrame, star: Star, measures: Sequence[str], ext
     return sum_by(with_route(pairs, star), [*ROUTE, *extra_keys], measures)
 
 
+def with_unflown_distance(facts: DataFrame) -> DataFrame:
+    """Add the scheduled distance that was not flown, unless the facts are sums that have it already."""
+    if "unflown_distance" in facts.columns:
+        return facts
+    return facts.withColumn("unflown_distance", F.col("scheduled_distance") - F.col("flown_distance"))
+
+
+def summed_star(star: Star, keep: Callable[[DataFrame], DataFrame] = materialize) -> tuple[Star, DataFrame]:
+    """A star of sums for running many reports, and flights per (origin_id, dest_id, carrier_id).
+
+    One pass over the facts sums them per month and airport pair and, without the month,
+    per carrier; one pass over the cancellations counts them per airport and reason. Both
+    are written by ``keep``, and the reports on the returned star read only these.
+    """
+    month, carrier = ["year", "month", "origin_id", "dest_id"], ["origin_id", "dest_id", "carrier_id"]
+    measures = [*ROUTE_MEASURES, "flown_distance", "unflown_distance"]
+    keys = ["year", "month", "origin_id", "dest_id", "carrier_id"]
+    sums = with_unflown_distance(star.flight_facts).groupingSets([month, carrier], *keys)
+    both = keep(sums.agg(F.grouping("carrier_id").alias("monthly"), *[F.sum(m).alias(m) for m in measures]))
+    reasons = star.cancellations.groupBy("airport_id", "reason_id").agg(F.count(F.lit(1)).alias("cancellations"))
+    facts = both.where("monthly = 1").select(*month, *measures)
+    flown = both.where("monthly = 0").select(*carrier, "flights")
+    return star.replaced(flight_facts=facts, cancellations=keep(reasons)), flown
+
+
 def route_totals(star: Star, extra_keys: Sequence[str] = (), measures: Sequence[str] = ROUTE_MEASURES) -> DataFrame:
     """Per directed city route: summed delay minutes, cancelled, delayed and flights.
 
@@ -149,17 +174,8 @@ def airport_period_stats(star: Star, period: Sequence[str]) -> DataFrame:
     rows where both are known), cancel_rate (unrounded percentage, NULL without
     flights) and unflown_pct (+Infinity when nothing was flown).
     """
-    facts = star.flight_facts.select(
-        *period,
-        "origin_id",
-        "dest_id",
-        "flights",
-        "cancelled",
-        "flown_distance",
-        (F.col("scheduled_distance") - F.col("flown_distance")).alias("unflown_distance"),
-    )
     measures = ["flights", "cancelled", "flown_distance", "unflown_distance"]
-    pairs = sum_by(facts, [*period, "origin_id", "dest_id"], measures)
+    pairs = sum_by(with_unflown_distance(star.flight_facts), [*period, "origin_id", "dest_id"], measures)
     airports = star.dim("airports", "airport_id", "airport_name")
     ends = explode_airport_ends(pairs, airports, ["airport_name"])
     sums = sum_by(ends, [*period, "airport_name"], measures)

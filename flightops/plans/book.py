@@ -9,8 +9,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from flightops.operators.materialize import materialize
+from flightops.operators.materialize import Scratch, materialize
 from flightops.plans import reports
+from flightops.plans.aggregates import summed_star
 from flightops.schemas import STAR_TABLES
 from flightops.sinks.csv import read_csv, write_csv
 from flightops.sinks.text import read_lines, write_labelled_text
@@ -123,23 +124,34 @@ def write_report(spark: SparkSession, df: DataFrame, fmt: str, path: str) -> int
     return single.count()
 
 
-def run_report_book(spark: SparkSession, star: Star, output: str, parallel: int = 4) -> DataFrame:
-    """Run all seventeen reports on one star, each into ``output/<report>``.
+def _run_reports(star: Star, run: Callable[[Star, str, DataFrame, str], object], parallel: int) -> list:
+    """``run(star, name, report, format)`` for all seventeen reports, in order of ``REPORTS``.
 
+    The facts and cancellations are summed once and all reports derived from these sums.
     Reports are submitted as concurrent Spark jobs from ``parallel`` threads so small
-    reports share the cluster instead of queueing. Any failing report fails the run
-    with its error. Returns the rows written per report.
+    reports share the cluster instead of queueing. Any failing report fails the run with
+    its error.
     """
-    star.is_small("airports")
+    with Scratch(star.flight_facts.sparkSession) as scratch:
+        sums, flown = summed_star(star, scratch.keep)
+        given = {"carriers_on_busiest_routes": {"triples": flown}}
+
+        def one(item: tuple[str, Callable[..., DataFrame], str]) -> object:
+            name, build, fmt = item
+            return run(sums, name, build(sums, **given.get(name, {})), fmt)
+
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            return list(pool.map(one, REPORTS))
+
 
-    def run(item: tuple[str, Callable[[Star], DataFrame], str]) -> tuple[str, int]:
-        name, build, fmt = item
-        return name, write_report(spark, build(star), fmt, os.path.join(output, name))
+def run_report_book(spark: SparkSession, star: Star, output: str, parallel: int = 4) -> DataFrame:
+    """Run all seventeen reports on one star, each into ``output/<report>``; return the rows written per report."""
+
+    def write(_: Star, name: str, report: DataFrame, fmt: str) -> tuple[str, int]:
+        return name, write_report(spark, report, fmt, os.path.join(output, name))
 
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        written = list(pool.map(run, REPORTS))
     schema = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows_written", T.LongType())])
-    return spark.createDataFrame(written, schema)
+    return spark.createDataFrame(_run_reports(star, write, parallel), schema)
 
 
 # The column each report ranks by; the list of carriers has none. The reports on the best
@@ -168,21 +180,22 @@ WINNER_PERIODS = {
 }
 
 
-def ranked_values(spark: SparkSession, star: Star, output: str) -> DataFrame:
+def ranked_values(spark: SparkSession, star: Star, output: str, parallel: int = 4) -> DataFrame:
     """Write all seventeen reports like ``run_report_book``; return place and value of each row.
 
     Reports are short by definition, so their rows pass through the driver.
     """
-    found = []
-    for name, build, fmt in REPORTS:
-        report = build(star)
+
+    def values(sums: Star, name: str, report: DataFrame, fmt: str) -> list[tuple[str, int, float | None]]:
         rows = report.collect()
         write_report(spark, spark.createDataFrame(rows, report.schema), fmt, os.path.join(output, name))
         if name in WINNER_PERIODS:
-            values = [row.cancel_rate for row in reports.winning_rates(star, *WINNER_PERIODS[name]).collect()]
+            ranked = [row.cancel_rate for row in reports.winning_rates(sums, *WINNER_PERIODS[name]).collect()]
         else:
-            values = [row[RANKED_BY[name]] if name in RANKED_BY else None for row in rows]
-        found += [(name, place, None if v is None else float(v)) for place, v in enumerate(values, 1)]
+            ranked = [row[RANKED_BY[name]] if name in RANKED_BY else None for row in rows]
+        return [(name, place, None if v is None else float(v)) for place, v in enumerate(ranked, 1)]
+
+    found = [row for report in _run_reports(star, values, parallel) for row in report]
     return spark.createDataFrame(found, "report string, place int, value double")
 
 

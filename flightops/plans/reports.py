@@ -59,7 +59,9 @@ def _airport_pairs(star: Star, routes: DataFrame) -> DataFrame:
     return pairs.select("origin_id", "dest_id")
 
 
-def carriers_on_busiest_routes(star: Star, k: int = 10, either_direction: bool = False) -> DataFrame:
+def carriers_on_busiest_routes(
+    star: Star, k: int = 10, either_direction: bool = False, triples: DataFrame | None = None
+) -> DataFrame:
     """Distinct names of carriers with a fact row on one of the ``k`` busiest routes.
 
     Routes match by plain equality, so a NULL city or country never matches. With
@@ -67,8 +69,10 @@ def carriers_on_busiest_routes(star: Star, k: int = 10, either_direction: bool =
     summed once per (airport pair, carrier) and written; the ranking and the carrier
     match both read that table, so the facts are read once. The top routes are turned into
     their airport-id pairs, a bounded set that filters the aggregate by broadcast.
+    ``triples`` may supply that table.
     """
-    triples = materialize(agg.sum_by(star.flight_facts, ["origin_id", "dest_id", "carrier_id"], ["flights"]))
+    if triples is None:
+        triples = materialize(agg.sum_by(star.flight_facts, ["origin_id", "dest_id", "carrier_id"], ["flights"]))
     pairs = agg.sum_by(triples, ["origin_id", "dest_id"], ["flights"])
     top = busiest_routes(star, k, pairs).select(*ROUTE)
     if either_direction:
@@ -150,9 +154,13 @@ def lowest_cancel_airports(star: Star, k: int = 10) -> DataFrame:
 
 
 def reason_counts(star: Star, cancellations: DataFrame | None = None) -> DataFrame:
-    """Cancellations per justification text; ids sharing a text merge."""
+    """Cancellations per justification text; ids sharing a text merge.
+
+    Rows count once each, or as often as their column ``cancellations`` says.
+    """
     rows = star.cancellations if cancellations is None else cancellations
-    by_id = rows.where(F.col("reason_id").isNotNull()).groupBy("reason_id").agg(F.count("*").alias("cancellations"))
+    number = F.col("cancellations") if "cancellations" in rows.columns else F.lit(1)
+    by_id = rows.where(F.col("reason_id").isNotNull()).groupBy("reason_id").agg(F.sum(number).alias("cancellations"))
     reasons = star.dim("reasons", "reason_id", "reason")
     return by_id.join(reasons, "reason_id").groupBy("reason").agg(F.sum("cancellations").alias("cancellations"))
 

@@ -74,6 +74,13 @@ class Star:
             df = df.select(*cols)
         return F.broadcast(df) if self.is_small(name) else df
 
+    def replaced(self, **tables: DataFrame) -> Star:
+        """This star with other tables in place of those named; what is known of the dimensions stays."""
+        self.is_small(DIMENSIONS[0])
+        other = Star({**self._sources, **self._frames, **tables}, self.broadcast_rows)
+        other._small.update({name: small for name, small in self._small.items() if name not in tables})
+        return other
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in STAR_TABLES}
 

@@ -14,6 +14,7 @@ from flightops.sinks.text import read_lines
 from flightops.star import load_star, star_from_frames
 from tests.compare import assert_same_rows
 from tests.conftest import folder
+from tests.edge_star import edge_star
 
 
 def test_star_tables_load_registers_and_counts(spark):
@@ -57,6 +58,17 @@ def test_report_book_writes_every_report_in_its_format(spark, scratch):
         book.run_report_book(spark, star, out)
 
 
+@pytest.mark.parametrize("scale", ["odd", "edge"])
+def test_reports_are_the_same_on_summed_tables(spark, scale):
+    star = edge_star(spark) if scale == "edge" else load_star(spark, folder(scale))
+    sums, flown = aggregates.summed_star(star)
+    for name, build, _ in book.REPORTS:
+        given = {"triples": flown} if build is reports.carriers_on_busiest_routes else {}
+        report = build(sums, **given)
+        assert "flight_facts.parquet" not in report._jdf.queryExecution().executedPlan().toString(), name
+        assert_same_rows(report.collect(), build(star).collect())
+
+
 def test_text_export_lines_follow_the_row_format(spark, scratch):
     star = load_star(spark, folder("sf0.01"))
     lines = [r.line for r in book.text_export(spark, reports.busiest_routes(star), os.path.join(scratch, "t")).collect()]
