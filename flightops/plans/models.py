@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,9 +22,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightops.operators.materialize import materialize
-
 from flightops.functions.time import utc_date, utc_hour, utc_month
+from flightops.operators.materialize import Scratch, materialize
 from flightops.plans.facts import CANCELLED, FLOWN
 
 # First scheduled departure scored rather than learned from (UTC).
@@ -53,8 +53,9 @@ FOLDS = 5
 # Optimiser iterations of the logistic model; a dozen features converge well within this.
 # The delay model solves its least-squares problem directly in one pass over the data.
 MAX_ITERATIONS = 40
-# Statistics tables up to this many keys are broadcast to the rows they annotate.
-STATS_BROADCAST_ROWS = 2_000_000
+# Statistics tables up to this many keys are broadcast to the rows they annotate. A key
+# takes about 200 bytes, so all tables together stay below 200 MB.
+STATS_BROADCAST_ROWS = 100_000
 
 
 def schedule_features(legs: DataFrame) -> DataFrame:
@@ -75,48 +76,42 @@ def _feature_name(keys: Sequence[str]) -> str:
 
 @dataclass(frozen=True)
 class Encoding:
-    """Per-key statistics of a target over the training rows, learned once and applied
-    to training rows (out of fold) and to scored rows (all training rows)."""
-
-    target: str
-    prior: DataFrame
-    tables: tuple[tuple[tuple[str, ...], DataFrame, DataFrame], ...]
-
+    """Per-key sums and counts of a target over the training rows, and its overall mean."""
 
-def _key_text(keys: Sequence[str]) -> Column:
-    return F.to_json(F.struct(*[F.col(k) for k in keys]))
+    prior: float
+    tables: tuple[tuple[tuple[str, ...], DataFrame], ...]
 
 
-def learn_encoding(train: DataFrame, target: str) -> Encoding:
-    """Sum and count of ``target`` per key of ``FEATURE_KEYS``, per fold and overall.
+def learn_encoding(train: DataFrame, target: str, scratch: Scratch) -> Encoding:
+    """Sum and count of ``target`` per key of ``FEATURE_KEYS``, overall and per fold.
 
-    All keys are aggregated in one pass: every training row contributes one row per
-    key (the key's number and its values as JSON text), partial sums are combined in
-    each task, and the result is written once to the checkpoint folder. One more
-    small job counts the keys of each table; tables proven small are broadcast, so
-    the rows they annotate are never shuffled for them.
+    One pass over the rows aggregates all keys as grouping sets, and the result is
+    written once. One more small job counts the keys of each table; small tables are
+    broadcast, so the rows they annotate are not shuffled for them.
     """
-    fold = _fold()
-    parts = [
-        train.select(F.lit(i).alias("_kid"), _key_text(keys).alias("_key"), fold.alias("_fold"), F.col(target).alias("_y"))
-        for i, keys in enumerate(FEATURE_KEYS)
-    ]
-    long = parts[0]
-    for part in parts[1:]:
-        long = long.unionByName(part)
-    own = materialize(
-        long.groupBy("_kid", "_key", "_fold").agg(F.sum("_y").alias("_fs"), F.count(F.lit(1)).alias("_fc"))
+    columns = sorted({c for keys in FEATURE_KEYS for c in keys})
+    y, own = F.col(target), [F.col("_fold") == fold for fold in range(FOLDS)]
+    statistics = scratch.keep(
+        train.withColumn("_fold", _fold())
+        .groupingSets([list(keys) for keys in FEATURE_KEYS], *columns)
+        .agg(
+            F.grouping_id().alias("_set"),
+            F.sum(y).alias("_sum"),
+            F.count(y).alias("_count"),
+            F.array(*[F.sum(F.when(mine, y).otherwise(0.0)) for mine in own]).alias("_fold_sums"),
+            F.array(*[F.count(F.when(mine, y)) for mine in own]).alias("_fold_counts"),
+        )
     )
-    sizes = {r["_kid"]: r["n"] for r in own.groupBy("_kid").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sizes = statistics.groupBy("_set").agg(F.count(F.lit(1)).alias("keys"), F.sum("_sum") / F.sum("_count"))
+    known = {number: (size, mean) for number, size, mean in sizes.collect()}
     tables = []
-    for i, keys in enumerate(FEATURE_KEYS):
-        per_fold = own.where(F.col("_kid") == i).drop("_kid")
-        overall = per_fold.groupBy("_key").agg(F.sum("_fs").alias("_s"), F.sum("_fc").alias("_c"))
-        small = sizes.get(i, 0) <= STATS_BROADCAST_ROWS
-        spread = F.broadcast if small else (lambda df: df)
-        tables.append((tuple(keys), spread(overall), spread(per_fold)))
-    prior = train.agg(F.avg(target).alias("_prior"))
-    return Encoding(target, F.broadcast(prior), tuple(tables))
+    for keys in FEATURE_KEYS:
+        # Spark numbers a grouping set by the columns that it leaves out, the last one being 1.
+        number = sum(1 << place for place, column in enumerate(reversed(columns)) if column not in keys)
+        table = statistics.where(F.col("_set") == number).select(*keys, "_sum", "_count", "_fold_sums", "_fold_counts")
+        small = known.get(number, (0, None))[0] <= STATS_BROADCAST_ROWS
+        tables.append((keys, F.broadcast(table) if small else table))
+    return Encoding(next((mean for _, mean in known.values()), 0.0), tuple(tables))
 
 
 def apply_encoding(
@@ -129,31 +124,23 @@ def apply_encoding(
     out the rows of its own fold, so a model cannot learn from a row's own label.
     ``transform`` maps the smoothed mean to the feature (e.g. log-odds).
     """
-    out = rows.crossJoin(encoding.prior)
-    if out_of_fold:
-        out = out.withColumn("_fold", _fold())
-    names = []
-    for keys, stats, own in encoding.tables:
+    out, names = rows, []
+    for keys, statistics in encoding.tables:
         name = _feature_name(keys)
-        out = out.withColumn("_key", _key_text(keys)).join(stats, "_key", "left")
-        s, c = F.coalesce("_s", F.lit(0.0)), F.coalesce("_c", F.lit(0))
+        out = out.join(statistics, list(keys), "left")
+        total, count = F.col("_sum"), F.col("_count")
         if out_of_fold:
-            out = out.join(own, ["_key", "_fold"], "left")
-            s, c = s - F.coalesce("_fs", F.lit(0.0)), c - F.coalesce("_fc", F.lit(0))
-        smoothed = (s + F.lit(SMOOTHING) * F.col("_prior")) / (c + F.lit(SMOOTHING))
-        out = out.withColumn(name, transform(smoothed) if transform else smoothed).drop("_key", "_s", "_c", "_fs", "_fc")
+            total, count = total - F.get("_fold_sums", _fold()), count - F.get("_fold_counts", _fold())
+        total, count = F.coalesce(total, F.lit(0.0)), F.coalesce(count, F.lit(0))
+        smoothed = (total + SMOOTHING * encoding.prior) / (count + SMOOTHING)
+        out = out.withColumn(name, transform(smoothed) if transform else smoothed)
+        out = out.drop("_sum", "_count", "_fold_sums", "_fold_counts")
         names.append(name)
-    return out.drop("_prior", "_fold"), names
+    return out, names
 
 
 def _fold() -> Column:
-    return F.pmod(F.xxhash64("leg_id"), F.lit(FOLDS))
-
-
-def _training_set(assembler: VectorAssembler, rows: DataFrame) -> DataFrame:
-    """Feature vectors and labels written once, so the estimator's passes over the data
-    read them instead of recomputing every encoding join."""
-    return materialize(assembler.transform(rows).select("features", "label"))
+    return F.pmod(F.xxhash64("leg_id"), F.lit(FOLDS)).cast("int")
 
 
 def _log_odds(p: Column) -> Column:
@@ -161,38 +148,38 @@ def _log_odds(p: Column) -> Column:
     return F.log(q / (F.lit(1.0) - q))
 
 
+def _predict(
+    clean: DataFrame, cutoff: datetime, label: Column, estimator: Estimator, prediction: Column, transform=None
+) -> DataFrame:
+    """``leg_id`` and ``prediction`` for the legs from ``cutoff`` on, learned from earlier ones with a ``label``.
+
+    The feature vectors of the training legs are written once, so that the estimator's
+    passes over them do not repeat the joins. Only the result stays.
+    """
+    with Scratch(clean.sparkSession) as scratch:
+        legs = scratch.keep(schedule_features(clean).withColumn("label", label.cast("double")))
+        before = F.col("scheduled_departure") < F.lit(cutoff)
+        train = legs.where(before & F.col("label").isNotNull())
+        encoding = learn_encoding(train, "label", scratch)
+        known, names = apply_encoding(encoding, train, transform, out_of_fold=True)
+        asked, _ = apply_encoding(encoding, legs.where(~before), transform)
+        assembler = VectorAssembler(inputCols=[*names, "log_distance"], outputCol="features")
+        model = estimator.fit(scratch.keep(assembler.transform(known).select("features", "label")))
+        return materialize(model.transform(assembler.transform(asked)).select("leg_id", prediction))
+
+
 def cancellation_risk(clean: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Probability of cancellation for every clean leg (with ``RAW_FEATURES``) scheduled at or after ``cutoff``,
     learned from the legs scheduled before it. Returns ``leg_id`` and ``cancel_probability``."""
-    labelled = schedule_features(clean).withColumn("label", (F.col("status") == CANCELLED).cast("double"))
-    legs = materialize(labelled)
-    before = F.col("scheduled_departure") < F.lit(cutoff)
-    train = legs.where(before)
-    score = legs.where(~before)
-    encoding = learn_encoding(train, "label")
-    train_x, names = apply_encoding(encoding, train, _log_odds, out_of_fold=True)
-    score_x, _ = apply_encoding(encoding, score, _log_odds)
-    assembler = VectorAssembler(inputCols=[*names, "log_distance"], outputCol="features")
     classifier = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=0.001, tol=1e-4, labelCol="label")
-    model = classifier.fit(_training_set(assembler, train_x))
-    scored = model.transform(assembler.transform(score_x))
-    probability = vector_to_array(F.col("probability"))[1]
-    return scored.select("leg_id", probability.alias("cancel_probability"))
+    probability = vector_to_array(F.col("probability"))[1].alias("cancel_probability")
+    return _predict(clean, cutoff, F.col("status") == CANCELLED, classifier, probability, _log_odds)
 
 
 def delay_prediction(clean: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Predicted departure delay in minutes for every clean leg (with ``RAW_FEATURES``) scheduled at or after
     ``cutoff``, learned from flown legs with a known delay scheduled before it.
     Returns ``leg_id`` and ``predicted_delay``."""
-    legs = materialize(schedule_features(clean))
-    before = F.col("scheduled_departure") < F.lit(cutoff)
-    observed = (F.col("status") == FLOWN) & F.col("delay_minutes").isNotNull()
-    train = legs.where(before & observed).withColumn("label", F.col("delay_minutes").cast("double"))
-    score = legs.where(~before)
-    encoding = learn_encoding(train, "label")
-    train_x, names = apply_encoding(encoding, train, out_of_fold=True)
-    score_x, _ = apply_encoding(encoding, score)
-    assembler = VectorAssembler(inputCols=[*names, "log_distance"], outputCol="features")
-    model = LinearRegression(regParam=0.01, solver="normal", labelCol="label").fit(_training_set(assembler, train_x))
-    scored = model.transform(assembler.transform(score_x))
-    return scored.select("leg_id", F.col("prediction").alias("predicted_delay"))
+    regression = LinearRegression(regParam=0.01, solver="normal", labelCol="label")
+    delay = F.when(F.col("status") == FLOWN, F.col("delay_minutes"))
+    return _predict(clean, cutoff, delay, regression, F.col("prediction").alias("predicted_delay"))
