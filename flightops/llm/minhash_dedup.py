@@ -36,7 +36,7 @@ THRESHOLD_PERCENT = 75
 #: Shingles of the documents that are confirmed at once.
 CONFIRM_SHINGLES = 2_000_000
 
-#: The sketch for estimates has the low byte of each register, and this one for none.
+#: The sketch for estimates has the low byte of each register, and this one for an empty one.
 NO_BYTE = 255
 #: How often two unrelated registers agree in that byte.
 CHANCE = 1 / 255
@@ -66,19 +66,29 @@ def band_keys(packed: np.ndarray) -> list[int]:
     return keys[(bands != EMPTY).any(axis=1)].tolist()
 
 
-def estimate_sketch(packed: np.ndarray) -> bytes:
+def estimate_sketch(packed: np.ndarray, size: int) -> bytes:
+    """The size of a shingle set in four bytes, then the low byte of each register."""
     low = np.minimum(packed & 255, NO_BYTE - 1)
-    return np.where(packed == EMPTY, NO_BYTE, low).astype(np.uint8).tobytes()
+    return np.array(size, "<u4").tobytes() + np.where(packed == EMPTY, NO_BYTE, low).astype(np.uint8).tobytes()
 
 
 def looks_similar(one: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Whether the similarity may reach the threshold, by registers that agree beyond chance."""
-    filled = (others != NO_BYTE) | (one != NO_BYTE)
-    used = filled.sum(axis=1)
-    agree = ((others == one) & filled).sum(axis=1)
-    similarity = (agree / np.maximum(used, 1) - CHANCE) / (1 - CHANCE)
+    """Whether the similarity may reach the threshold, by what two sketches show.
+
+    Registers that agree beyond chance estimate the similarity. Each one that differs
+    also proves a shingle which only one side has. Short documents leave too few
+    registers for an estimate, but there these proofs count nearly all differences, so
+    short texts that share a phrase are not taken for possible copies.
+    """
+    sizes, size = others[:, :4].copy().view("<u4")[:, 0].astype(np.int64), int(one[:4].copy().view("<u4")[0])
+    one, others = one[4:], others[:, 4:]
+    used = ((others != NO_BYTE) | (one != NO_BYTE)).sum(axis=1)
+    differ = (others != one).sum(axis=1)
+    similarity = (1 - differ / np.maximum(used, 1) - CHANCE) / (1 - CHANCE)
     least = THRESHOLD_PERCENT / 100
-    return similarity >= least - DEVIATIONS * np.sqrt(least * (1 - least) / np.maximum(used, 1))
+    likely = similarity >= least - DEVIATIONS * np.sqrt(least * (1 - least) / np.maximum(used, 1))
+    apart = np.maximum(differ, np.abs(sizes - size))
+    return likely & (100 * (sizes + size - apart) >= THRESHOLD_PERCENT * (sizes + size + apart))
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
@@ -99,7 +109,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                 packed = registers(shingles)
                 key = (shingles.sum(dtype=np.uint64), mix(~shingles).sum(dtype=np.uint64))
                 keys.append(np.array(key).tobytes()), bands.append(band_keys(packed))
-                sketches.append(estimate_sketch(packed))
+                sketches.append(estimate_sketch(packed, len(shingles)))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),

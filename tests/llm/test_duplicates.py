@@ -104,6 +104,24 @@ def test_registers_are_a_function_of_the_smallest_hash():
     assert ((more >> 10) >= (packed >> 10)).all()
 
 
+def test_sketches_let_links_pass_and_tell_short_texts_apart():
+    draw = np.random.default_rng(4)
+
+    def sketches(sizes, shared):
+        common = draw.integers(0, 2**64, shared, dtype=np.uint64)
+        sets = [np.append(common, draw.integers(0, 2**64, n - shared, dtype=np.uint64)) for n in sizes]
+        made = [minhash_dedup.estimate_sketch(minhash_dedup.registers(s), len(s)) for s in sets]
+        return np.frombuffer(b"".join(made), np.uint8).reshape(len(sets), -1)
+
+    for sizes, shared in [((3, 4), 3), ((7, 7), 6), ((70, 70), 60), ((3000, 4000), 3000), ((1, 1), 1)]:
+        for _ in range(50):
+            one, other = sketches(sizes, shared)
+            assert minhash_dedup.looks_similar(one, other[None]).all()
+    # Many short texts with one phrase in common would otherwise all be compared in full.
+    phrase = sketches([3] * 500, 1)
+    assert np.mean(minhash_dedup.looks_similar(phrase[0], phrase[1:])) < 0.02
+
+
 def test_spanning_links_connect_what_all_links_connect():
     random_links = np.random.default_rng(1).random((60, 60)) < 0.02
     random_links |= random_links.T
