@@ -11,13 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightops.llm import tables
+from flightops.llm import fill_in_middle, tables
 from flightops.llm.byte_bpe import parse_ranks, round_trip
+from flightops.llm.deobfuscation import count_letters
 from flightops.llm.language_id import identify_languages, learn_languages
 from flightops.llm.minhash_dedup import near_duplicates
 from flightops.llm.mixing import mix_sources
 from flightops.llm.sharding import shard_documents
+from flightops.llm.source_divergence import source_divergence
 from flightops.llm.token_counts import count_tokens
+from flightops.llm.toxicity import learn_toxicity, score_toxicity
 from flightops.llm.url_filter import judge_urls
 from flightops.llm.vector_dedup import near_duplicate_vectors
 from flightops.llm.vector_topk import top_matches
@@ -102,3 +105,31 @@ def embedding_matches(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Deal all documents to 16 shards."""
     return shard_documents(tables.documents(spark, folder), shards=16)
+
+
+def document_fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange all documents for filling in their middle, and restore them from that."""
+    examples = fill_in_middle.round_trip(tables.documents(spark, folder))
+    return examples.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.encode("output", "utf-8"), 256).alias("output_sha256"),
+        F.sha2(F.encode("restored", "utf-8"), 256).alias("restored_sha256"),
+    )
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the vocabularies of all sources of each language."""
+    return source_divergence(tables.documents(spark, folder))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for toxicity with a model trained on three quarters of the labels."""
+    docs = tables.documents(spark, folder)
+    unseen = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    letters = count_letters(docs)
+    model = learn_toxicity(docs, tables.labels(spark, folder).where(~unseen), letters)
+    return score_toxicity(docs, letters, model).select("doc_id", unseen.alias("held_out"), "score", "predicted")

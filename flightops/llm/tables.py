@@ -31,6 +31,14 @@ EMBEDDINGS = T.StructType(
     ]
 )
 
+LABELS = T.StructType(
+    [
+        T.StructField("doc_id", T.LongType()),
+        T.StructField("quality", T.IntegerType()),
+        T.StructField("toxic", T.IntegerType()),
+    ]
+)
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents", DOCUMENTS)
@@ -42,3 +50,7 @@ def pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "embeddings", EMBEDDINGS)
+
+
+def labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "labels", LABELS)
