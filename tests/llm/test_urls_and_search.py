@@ -61,11 +61,8 @@ def test_leaving_urls_out_of_training():
 VECTORS = "vec_id long, embedding array<float>, label int"
 
 
-@pytest.mark.parametrize("size", [1.0, 1e-3, 1e5])
-def test_matches_are_exact(spark, monkeypatch, size):
-    monkeypatch.setattr(vector_topk, "CANDIDATE_BLOCK", 150)
-    monkeypatch.setattr(vector_topk, "QUERY_BLOCK", 5)
-    monkeypatch.setattr(vector_topk, "LEAF", 8)
+@pytest.mark.parametrize("size", [1.0, 1e-3, 1e5, 2e5])
+def test_matches_are_exact(spark, size):
     draw = np.random.default_rng(3)
     vectors = np.vstack([draw.normal(size=(400, 12)), np.repeat(draw.normal(size=(5, 12)), 30, axis=0)]) * size
     vectors = vectors.astype(np.float32)
@@ -78,7 +75,7 @@ def test_matches_are_exact(spark, monkeypatch, size):
         others = [(i, other) for i, other in enumerate(whole) if i != query]
         scores = sorted((-sum(a * b for a, b in zip(whole[query], other, strict=True)), i) for i, other in others)
         expected |= {(query, rank, i, -score) for rank, (score, i) in enumerate(scores[:10], 1)}
-    assert {tuple(r) for r in top_matches(table, F.col("vec_id") % 10 == 0).collect()} == expected
+    assert {tuple(r) for r in top_matches(table, F.col("vec_id") % 10 == 0, block=90).collect()} == expected
 
 
 def test_few_and_no_candidates(spark):
@@ -88,12 +85,50 @@ def test_few_and_no_candidates(spark):
     assert top_matches(few.where("false"), F.lit(True)).count() == 0
 
 
-def test_tree_covers_its_points():
-    points = np.random.default_rng(4).normal(size=(1000, 5))
+def test_large_scores(spark):
+    rows = [(0, [4e6, 0.0], 0), (1, [1.0, 3e30], 0), (2, [-4e6, 1.0], 0), (3, [2.0, -1e38], 0)]
+    found = top_matches(spark.createDataFrame(rows[:3], VECTORS), F.col("vec_id") == 0, k=1).first()
+    assert (found.vec_id, found.score) == (1, 4_000_000 * 1024 * 1024)
+    found = top_matches(spark.createDataFrame(rows[:2] + rows[3:], VECTORS), F.col("vec_id") == 0).collect()
+    assert [(r.vec_id, r.score) for r in found] == [(3, 2 * 4_000_000 * 1024 * 1024), (1, 4_000_000 * 1024 * 1024)]
+    for odd in ([4e6, 0.0], [-4e6, 0.0]):
+        with pytest.raises(Exception, match="does not fit a long"):
+            top_matches(spark.createDataFrame([rows[0], (5, odd, 0)], VECTORS), F.col("vec_id") == 0).collect()
+
+
+def test_groups_out_of_reach_do_not_meet(spark, monkeypatch):
+    """On clustered vectors most pairs of groups are never brought together."""
+    met, decide = [], vector_topk.promising_pairs
+
+    def watched(centers, *rest):
+        pairs = decide(centers, *rest)
+        met.append((len(pairs), len(centers)))
+        return pairs
+
+    monkeypatch.setattr(vector_topk, "promising_pairs", watched)
+    draw = np.random.default_rng(9)
+    centers = draw.normal(size=(20, 16))
+    centers /= np.linalg.norm(centers, axis=1, keepdims=True)
+    vectors = np.repeat(centers, 50, axis=0) + draw.normal(size=(1000, 16)) * 0.01
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], VECTORS)
+    found = top_matches(table, F.col("vec_id") % 10 == 0, block=50).collect()
+    assert len(found) == 1000 and all(r.vec_id // 50 == r.query_id // 50 for r in found)
+    (pairs, groups), = met
+    assert groups == 20 and pairs < groups * (groups - 1) / 10
+
+
+def test_tree_covers_and_separates():
+    draw = np.random.default_rng(4)
+    points = np.repeat(draw.normal(size=(40, 5)), 50, axis=0) + draw.normal(size=(2000, 5)) * 0.01
     todo, leaves = [cover_tree(points)], []
+    assert todo[0].children
     while todo:
         node = todo.pop()
         assert (np.linalg.norm(points[node.rows] - node.center, axis=1) <= node.radius + 1e-9).all()
+        for i, child in enumerate(node.children):
+            assert child.radius <= node.radius / 2
+            assert all(np.linalg.norm(child.center - c.center) > node.radius / 2 for c in node.children[:i])
+        assert not node.children or (node.children[0].center == node.center).all()
         todo += node.children
         leaves += [] if node.children else node.rows.tolist()
-    assert sorted(leaves) == list(range(1000))
+    assert sorted(leaves) == list(range(2000))
