@@ -1,12 +1,15 @@
 """Mix sources to target weights and deal the mix to output shards.
 
-Every source gets a share of the mix in words. Its documents are put in a random but
-fixed order; the mix takes them from the front, and again from the start when it wants
-more than there is. The words taken are cut into blocks. A splitting tree deals the
-blocks to shards: at each node a multivariate hypergeometric draw halves the blocks of
-all sources, as a perfect shuffle would, so each shard gets its exact number of blocks in
-a random composition. A shard's blocks are consecutive in the sources' order and no
-block goes to two shards. Within a shard, documents are ordered by a hash.
+Every source gets a share of the mix in words. The hash of its doc_id puts a document into
+one of many blocks of its source, so each block is a random draw of documents. The mix takes
+all blocks of a source as often as its target allows, and then as many more as it still
+wants. A splitting tree deals these blocks to shards: at each node a multivariate
+hypergeometric draw halves the blocks of all sources, as a perfect shuffle would, so each
+shard gets its exact number of blocks in a random composition, and no block goes to two
+shards. Within a shard, documents are ordered by a hash.
+
+What the mix takes of a document follows from its block alone. Only the last block of each
+source, which is taken in part, has to be looked up.
 """
 
 from __future__ import annotations
@@ -21,12 +24,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightops.llm.shingles import count_words, utf8_texts
+from flightops.operators.joins import broadcast_if_small
 from flightops.operators.materialize import materialize
 
-#: Documents ordered together; a source of any size is ordered in cells of about this many.
-CELL_DOCUMENTS = 2000
-#: Words per block, and how many blocks there may be before blocks grow.
+#: Words per block on average, and how many blocks there may be before blocks grow.
 BLOCK_WORDS, MOST_BLOCKS = 4096, 100_000_000
+#: Running totals over the blocks of a source are taken in this many stretches first.
+STRETCHES = 1024
 
 
 @dataclass(frozen=True)
@@ -81,92 +85,142 @@ def _sizes(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "source", "text").mapInArrow(run, "doc_id long, source string, size long")
 
 
-def mix_sources(docs: DataFrame, policy: MixPolicy | None = None) -> DataFrame:
-    """Decide what the mix takes of every document.
+@dataclass(frozen=True)
+class Mix:
+    """What the mix takes: a row per source, and the documents of each source's last block."""
 
-    Reads ``doc_id``, ``source`` and ``text``. Returns a row per document with ``size``
-    in words, ``source``, ``source_size``, the source's ``target``, ``taken``, the words
-    that the mix takes with repeats, and ``uses``: for each pass that takes the document
-    its ``words``, ``shard`` and ``position``, by which the shard is sorted. The last
-    document that a source gives may be taken in part, so sources meet their targets to
-    the word. Null and blank texts have no words and are not taken. Equal input gives an
-    equal mix.
+    policy: MixPolicy
+    sized: DataFrame
+    sources: DataFrame
+    last: DataFrame
+
+
+def _block(rows: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """``rows`` with the columns of their source and their ``block``; blocks follow the ``draw``."""
+    columns = [F.col(c) for c in sources.columns if c != "source"]
+    known = sources.select(F.col("source").alias("_source"), *columns)
+    joined = rows.join(F.broadcast(known), rows["source"].eqNullSafe(F.col("_source"))).drop("_source")
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 33)
+    return joined.withColumn("draw", draw).withColumn("block", F.shiftright(F.col("draw") * F.col("blocks"), 31))
 
-    The driver sees one row per source, since each source needs a weight there.
+
+def _passed(sums: DataFrame, order: str) -> DataFrame:
+    """Of each source the row in which the running total of ``words`` reaches ``wanted``, which then
+    holds what is wanted of that row."""
+    ahead = Window.partitionBy("source").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    left = F.col("wanted") - F.coalesce(F.sum("words").over(ahead), F.lit(0))
+    return sums.withColumn("wanted", left).where("wanted > 0 and wanted <= words")
+
+
+def plan_mix(docs: DataFrame, policy: MixPolicy | None = None) -> Mix:
+    """Decide which blocks the mix takes and which shard gets them.
+
+    Reads ``doc_id``, ``source`` and ``text``. The driver sees a few numbers per source,
+    since each source needs a weight there.
     """
     policy = policy or MixPolicy()
     spark = docs.sparkSession
-    sized = materialize(_sizes(docs).withColumn("draw", F.xxhash64("doc_id", F.lit(policy.seed))))
-    sources = (
-        sized.groupBy("source")
-        .agg(F.sum("size").alias("size"), F.count("*").alias("documents"))
-        .orderBy(F.asc_nulls_last("source"))
-        .collect()
-    )
-    targets = source_targets([row["size"] for row in sources], policy)
-    whole = [math.floor(target + 0.5) for target in targets]
-    block = max(BLOCK_WORDS, math.ceil(sum(whole) / MOST_BLOCKS))
-    blocks = np.array([math.ceil(words / block) for words in whole], np.int64)
-    dealt = split_blocks(blocks, policy.shards, np.random.default_rng(policy.seed))
-    ends = np.cumsum(dealt, axis=0).T.tolist() if sources else []
-    cells = [math.ceil(row["documents"] / CELL_DOCUMENTS) for row in sources]
-    plan = spark.createDataFrame(
-        [
-            (row["source"], row["size"], target, words, cell, end)
-            for row, target, words, cell, end in zip(sources, targets, whole, cells, ends, strict=True)
-        ],
-        "source string, source_size long, target double, quota long, cells long, ends array<long>",
-    )
-    known = sized.withColumnRenamed("source", "_source").join(
-        F.broadcast(plan), F.col("_source").eqNullSafe(F.col("source"))
+    sized = materialize(_sizes(docs))
+    known = sized.groupBy("source").agg(F.sum("size").alias("words")).orderBy(F.asc_nulls_last("source")).collect()
+    sizes = [row.words for row in known]
+    targets = source_targets(sizes, policy)
+    per_block = max(BLOCK_WORDS, math.ceil(policy.most_passes * sum(sizes) / MOST_BLOCKS))
+    # Whole passes over a source, and the words wanted beyond them.
+    passes = [divmod(math.floor(target + 0.5), size or 1) for target, size in zip(targets, sizes, strict=True)]
+    blocks = [max(1, math.ceil(size / per_block)) for size in sizes]
+    rows = [(row.source, n, wanted) for row, n, (_, wanted) in zip(known, blocks, passes, strict=True)]
+    cut = _block(sized, spark.createDataFrame(rows, "source string, blocks long, wanted long"), policy.seed)
+
+    sums = cut.groupBy("source", "blocks", "wanted", "block").agg(F.sum("size").alias("words"))
+    sums = sums.withColumn("stretch", F.expr(f"block * {STRETCHES} div blocks"))
+    stretch = _passed(sums.groupBy("source", "wanted", "stretch").agg(F.sum("words").alias("words")), "stretch")
+    inside = F.broadcast(stretch.select(F.col("source").alias("_s"), F.col("stretch").alias("_t"), "wanted"))
+    there = sums.drop("wanted").join(inside, F.col("source").eqNullSafe(F.col("_s")) & (F.col("stretch") == F.col("_t")))
+    last = {row.source: (row.block, row.wanted) for row in _passed(there, "block").collect()}
+
+    taken = [
+        full * n + (last[row.source][0] + 1 if wanted else 0)
+        for row, n, (full, wanted) in zip(known, blocks, passes, strict=True)
+    ]
+    dealt = split_blocks(np.array(taken, np.int64), policy.shards, np.random.default_rng(policy.seed))
+    ends = np.cumsum(dealt, axis=0).T.tolist() if known else []
+    plan = [
+        (row.source, row.words, target, n, end, taken[i] - 1 if passes[i][1] else None, *last.get(row.source, (None, 0)))
+        for i, (row, target, n, end) in enumerate(zip(known, targets, blocks, ends, strict=True))
+    ]
+    sources = spark.createDataFrame(
+        plan,
+        "source string, source_size long, target double, blocks long, ends array<long>, last_slot long, "
+        "last_block long, wanted long",
     )
-    # The top 31 bits of the draw give the cell, so cells follow each other in its order.
-    high = F.shiftrightunsigned("draw", 33)
-    known = known.withColumn("cell", F.shiftright(high * F.col("cells"), 31)).withColumn("high", high)
-    before_cell = Window.partitionBy("source").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    cells_before = (
-        known.groupBy("source", "cell")
-        .agg(F.sum("size").alias("words"))
-        .select(
-            F.col("source").alias("_source"),
-            F.col("cell").alias("_cell"),
-            F.coalesce(F.sum("words").over(before_cell), F.lit(0)).alias("cell_start"),
+    return Mix(policy, sized, sources, _last_documents(_block(sized, sources, policy.seed)))
+
+
+def _last_documents(placed: DataFrame) -> DataFrame:
+    """(last_id, last_source, last_size, last_words): what is taken of the documents of the last blocks."""
+    ahead = Window.partitionBy("source").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    rows = placed.where("block = last_block").groupBy("source", "draw", "doc_id", "wanted")
+    rows = rows.agg(F.sum("size").alias("words"), F.count("*").alias("copies"))
+    left = F.col("wanted") - F.coalesce(F.sum("words").over(ahead), F.lit(0))
+    words = F.expr("greatest(0L, least(left, words)) div copies")
+    return materialize(
+        rows.withColumn("left", left).select(
+            F.col("doc_id").alias("last_id"),
+            F.col("source").alias("last_source"),
+            F.expr("words div copies").alias("last_size"),
+            words.alias("last_words"),
         )
     )
-    within = Window.partitionBy("source", "cell").orderBy("high", "doc_id", "size")
-    within = within.rowsBetween(Window.unboundedPreceding, -1)
-    placed = (
-        known.drop("_source")
-        .withColumn("start", F.coalesce(F.sum("size").over(within), F.lit(0)))
-        .join(cells_before, F.col("source").eqNullSafe(F.col("_source")) & (F.col("cell") == F.col("_cell")))
-        .withColumn("start", F.col("start") + F.col("cell_start"))
-    )
+
+
+def _with_uses(rows: DataFrame, mix: Mix) -> DataFrame:
+    """Add ``uses``: the shard, the position in it and the ``part`` taken, for each dealt block that a row is in.
+
+    ``part`` is null if all of the document is taken.
+    """
+    placed = _block(rows, mix.sources, mix.policy.seed)
+    last = F.col("doc_id").eqNullSafe(F.col("last_id")) & F.col("source").eqNullSafe(F.col("last_source"))
+    placed = placed.join(broadcast_if_small(mix.last), last & (F.col("block") == F.col("last_block")), "left")
+    uses = f"""filter(
+        transform(sequence(0L, ceil({mix.policy.most_passes}) - 1L), pass -> named_struct(
+          'shard', size(filter(ends, last -> last <= pass * blocks + block)),
+          'position', xxhash64(doc_id, pass, {mix.policy.seed}),
+          'part', if(pass * blocks + block = last_slot, last_words, null))),
+        used -> used.shard < {mix.policy.shards} and coalesce(used.part, 1) > 0)"""
+    return placed.withColumn("uses", F.expr(uses))
+
+
+def mix_sources(docs: DataFrame, policy: MixPolicy | None = None) -> DataFrame:
+    """What the mix takes of every document.
+
+    Reads ``doc_id``, ``source`` and ``text``. Returns a row per document with ``size``
+    in words, ``source``, ``source_size``, the source's ``target``, ``taken``, the words
+    that the mix takes with repeats, and ``uses``: for each time that a shard takes the
+    document its ``words``, the ``shard`` and the ``position`` by which the shard is
+    sorted. The last document that a source gives may be taken in part, so sources meet
+    their targets to the word. Null and blank texts have no words and are not taken. Rows
+    that repeat a doc_id are taken alike. Equal input gives an equal mix.
+    """
+    mix = plan_mix(docs, policy)
     uses = F.expr(
-        f"""filter(
-          transform(sequence(0L, ceil({policy.most_passes}) - 1L), pass -> named_struct(
-            'words', greatest(0L, least(size, quota - pass * source_size - start)),
-            'shard', size(filter(ends, last -> last <= (pass * source_size + start) div {block})),
-            'position', xxhash64(doc_id, pass, {policy.seed}))),
-          used -> used.words > 0)"""
+        """filter(transform(uses, used -> named_struct(
+          'words', coalesce(used.part, size), 'shard', used.shard, 'position', used.position)), used -> used.words > 0)"""
     )
-    return placed.withColumn("uses", uses).select(
-        "doc_id",
-        "source",
-        "size",
-        "source_size",
-        "target",
-        F.aggregate("uses", F.lit(0).cast("long"), lambda total, used: total + used["words"]).alias("taken"),
-        "uses",
+    taken = F.aggregate("uses", F.lit(0).cast("long"), lambda total, used: total + used["words"])
+    return (
+        _with_uses(mix.sized, mix)
+        .withColumn("uses", uses)
+        .select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), "uses")
     )
 
 
-def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
+def repeat_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, documents being left whole.
 
-    A use of at least half of a document counts, a smaller one does not. Columns stay as
-    they are.
+    ``mix`` is the plan for these documents. A part of at least half of a document counts
+    as all of it, a smaller one as nothing. Columns stay as they are. No text is shuffled.
     """
-    uses = mix.select(F.col("doc_id").alias("_doc"), F.expr("filter(uses, u -> 2 * u.words >= size)").alias("_uses"))
-    taken = uses.where("size(_uses) > 0").dropDuplicates(["_doc"])
-    repeated = docs.join(taken, docs["doc_id"].eqNullSafe(F.col("_doc"))).withColumn("_use", F.explode("_uses"))
-    return repeated.select(*[docs[c] for c in docs.columns])
+    rows = docs.select("doc_id", "source", F.struct(*docs.columns).alias("_row"))
+    times = F.explode(F.expr("filter(uses, used -> used.part is null or 2 * used.part >= last_size)"))
+    repeated = _with_uses(rows.where(F.col("_row.text").rlike(r"[^ \t-\r]")), mix).select("_row", times)
+    return repeated.select("_row.*")

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+import struct
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 
-from flightops.llm.mixing import MixPolicy, mix_sources, repeat_documents, source_targets, split_blocks
+from flightops.llm import mixing
+from flightops.llm.mixing import MixPolicy, mix_sources, plan_mix, repeat_documents, source_targets, split_blocks
 from flightops.llm.sharding import shard_documents
 from tests.llm.rows import documents, prose
 
@@ -47,6 +50,47 @@ def test_the_mix_meets_its_targets(docs):
     assert sum(taken.values()) == pytest.approx(1.5 * sum(sizes.values()), abs=5)
 
 
+def test_equals_a_plain_version(docs):
+    """Documents in the order of their hash, taken from the front until the target is met."""
+    texts, names, table = docs
+    found = {r.doc_id: r for r in mix_sources(table).collect()}
+    hashes = {i: xxhash.xxh64_intdigest(struct.pack("<q", i), 42) for i in texts}
+    draw = {i: xxhash.xxh64_intdigest(struct.pack("<i", 11), h) >> 33 for i, h in hashes.items()}
+    for source in set(names.values()):
+        own = sorted((i for i in texts if names[i] == source), key=lambda i: (draw[i], i))
+        size, left = found[own[0]].source_size, round(found[own[0]].target)
+        full, left = divmod(left, size)
+        for i in own:
+            part = min(left, found[i]["size"])
+            left -= part
+            assert found[i].taken == full * found[i]["size"] + part
+
+
+def test_only_what_a_shard_gets_is_taken(docs, monkeypatch):
+    """The mix follows the tree: blocks that it deals to nobody are missing, others move with it."""
+    whole = {r.doc_id: r for r in mix_sources(docs[2]).collect()}
+    split = mixing.split_blocks
+
+    def half_of_them(blocks, shards, random):  # the tree calls itself with fewer shards
+        return split(blocks // 2, shards, random)[::-1] if shards == 16 else split(blocks, shards, random)
+
+    monkeypatch.setattr(mixing, "split_blocks", half_of_them)
+    half = {r.doc_id: r for r in mix_sources(docs[2]).collect()}
+    taken = [sum(r.taken for r in rows.values()) for rows in (whole, half)]
+    assert 0.35 < taken[1] / taken[0] < 0.6
+    assert sum(whole[i].uses != half[i].uses for i in whole) > len(whole) / 2
+
+
+def test_repeated_rows_and_missing_ids(spark):
+    rows = [(1, "a b c", "x"), (1, "a b c", "x"), (None, "d e", "x"), (None, "f", None), (None, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "1 as block", "'' as uses")
+    found = mix_sources(table).collect()
+    assert len(found) == 5 and all(0 <= r.taken <= 2 * r["size"] for r in found)
+    assert len({tuple(r.uses) for r in found if r.doc_id == 1}) == 1
+    again = repeat_documents(table, plan_mix(table))
+    assert again.columns == table.columns and 4 <= again.count() <= 8
+
+
 def test_reruns_and_other_partitions_give_the_same_mix(docs):
     table = docs[2]
     first, second = ({r.doc_id: r for r in mix_sources(t).collect()} for t in (table, table.repartition(7)))
@@ -71,11 +115,10 @@ def test_the_tree_splits_all_blocks():
 
 def test_documents_are_repeated_whole(docs):
     texts, _, table = docs
-    mix = mix_sources(table)
-    repeated = repeat_documents(table, mix)
+    repeated = repeat_documents(table, plan_mix(table))
     assert repeated.columns == table.columns
     counts = Counter(r.doc_id for r in repeated.select("doc_id", "text").collect())
-    for r in mix.collect():
+    for r in mix_sources(table).collect():
         assert abs(counts[r.doc_id] * r["size"] - r.taken) <= r["size"] / 2
 
 
