@@ -24,8 +24,8 @@ from flightops.llm.batches import in_parts
 
 #: How byte-level vocabularies of this kind split a text before encoding.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Matches remembered by a task, which bounds its memory.
-REMEMBERED = 250_000
+#: Matches remembered by a task, and the longest among them; bounds its memory.
+REMEMBERED, LONGEST_REMEMBERED = 250_000, 40
 #: The letter that stands for byte 0; the other bytes follow in order.
 FIRST_LETTER = 0x4E00
 
@@ -69,7 +69,9 @@ class ByteEncoder(dict):
         data = match.encode()
         whole = self._whole.get(data)
         ids = [whole] if whole is not None else self._encoder.encode(_letters(data))
-        self[match] = packed = np.array(ids, "<u4").tobytes()
+        packed = np.array(ids, "<u4").tobytes()
+        if len(match) <= LONGEST_REMEMBERED:
+            self[match] = packed
         return packed
 
     def encode(self, text: str) -> bytes:
@@ -79,13 +81,16 @@ class ByteEncoder(dict):
         return b"".join(map(self.__getitem__, self._split(text)))
 
 
-def _encode(batches: Iterator[pa.RecordBatch], pieces: list[bytes], pattern: str) -> Iterator[pa.RecordBatch]:
+def _encode(
+    batches: Iterator[pa.RecordBatch], pieces: list[bytes], pattern: str, keep_text: bool = False
+) -> Iterator[pa.RecordBatch]:
     encoder = ByteEncoder(pieces, pattern)
     for batch in in_parts(batches):
         ids = [encoder.encode(text.as_py() or "") for text in batch.column("text")]
         counts = pa.array([len(packed) // 4 for packed in ids], pa.int64())
         columns = [batch.column("doc_id"), counts, pa.array(ids, pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids"])
+        encoded = pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids"])
+        yield encoded.append_column("text", batch.column("text")) if keep_text else encoded
 
 
 def _decode(batches: Iterator[pa.RecordBatch], pieces: list[bytes]) -> Iterator[pa.RecordBatch]:
@@ -118,3 +123,16 @@ def round_trip(docs: DataFrame, pieces: list[bytes], pattern: str = SPLIT_PATTER
     schema = "doc_id long, n_tokens long, ids binary, decoded binary"
     rows = docs.select("doc_id", "text")
     return rows.mapInArrow(lambda batches: _decode(_encode(batches, pieces, pattern), pieces), schema)
+
+
+def encode_checked(docs: DataFrame, pieces: list[bytes], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``encode_documents``, which fails if the ids of any text do not decode to that text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _decode(_encode(batches, pieces, pattern, keep_text=True), pieces):
+            texts = batch.column("text").cast(pa.binary()).fill_null(b"")
+            if texts != batch.column("decoded"):
+                raise ValueError("ids do not decode to the text that they were made from")
+            yield batch.select(["doc_id", "n_tokens", "ids"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary")

@@ -8,7 +8,7 @@ judged as a whole: every window is classified, and the answers are averaged.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +16,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightops.llm.batches import in_parts
 from flightops.llm.shingles import utf8_texts
@@ -138,7 +139,7 @@ def learn_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
     a hashed place of each text. Rows without text, letters or label are left out;
     without any other row there is no model.
     """
-    named = labelled.where(F.col("lang").isNotNull())
+    named = labelled.where(F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     # Drawing about four times as many as needed leaves a short list to choose from.
     shares = named.groupBy("lang").agg((F.lit(4.0 * per_language) / F.count(F.lit(1))).alias("share"))
     drawn = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(2)), 33) / F.lit(2.0**31)
@@ -161,10 +162,12 @@ def learn_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
     return train([row.piece.encode() for row in sample], [row.lang for row in sample]) if sample else None
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """(doc_id, lang_pred, score) of every document's whole text.
+def identify_languages(
+    docs: DataFrame, model: LanguageModel | None, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """The columns ``keep`` of every document, with ``lang_pred`` and ``score`` for its whole text.
 
-    Reads ``doc_id`` and ``text``. ``score`` is the mean probability of the predicted
+    Reads ``text`` besides. ``score`` is the mean probability of the predicted
     language over all windows, weighted by their length. Texts that are null or have no
     letter get ``und`` and a score of 0, as does every text if there is no model.
     Repeated rows are each answered.
@@ -191,7 +194,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
                 texts = list(utf8_texts(column))
                 for i, name, score in zip(known, *classify([texts[i] for i in known]), strict=True):
                     names[i], scores[i] = name, score
-            columns = [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
+            found = [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *found], schema.names)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
+    added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    schema = T.StructType([*(docs.schema[c] for c in keep), *added])
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(run, schema)

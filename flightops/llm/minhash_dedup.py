@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from flightops.llm.batches import in_parts
 from flightops.llm.groups import map_groups, pair_blocks, spanning_links
 from flightops.llm.shingles import mix, shingle_set, utf8_texts
-from flightops.llm.similar import candidate_components, links_batch
+from flightops.llm.similar import candidate_components, candidates_only, links_batch
 from flightops.operators.graph import connected_components
 from flightops.operators.materialize import Scratch, materialize
 
@@ -157,7 +157,7 @@ def confirmed_links(candidates: DataFrame, docs: DataFrame, scratch: Scratch) ->
             yield links_batch(found)
 
     blocks = pair_blocks(candidates, "component", "id", CONFIRM_SHINGLES, scratch, weight="n_shingles")
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    texts = candidates_only(docs.select(F.col("doc_id").alias("id"), "text"), candidates)
     whole = blocks.select("component", "_low", "_high", "id").join(texts, "id")
     return map_groups(whole, ["component", "_low", "_high"], compare, "src long, dst long")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flightops.llm.groups import map_groups, pair_blocks, spanning_links
 from flightops.operators.graph import connected_components
+from flightops.operators.joins import fits_broadcast
 from flightops.operators.materialize import Scratch
 
 #: Rows of a bucket that are compared at once.
@@ -57,3 +58,13 @@ def candidate_components(
     blocks = pair_blocks(buckets, "bucket", "id", BUCKET_BLOCK, scratch).select(*keys, "id", "sketch")
     links = map_groups(blocks, keys, compare, "src long, dst long")
     return connected_components(links).select(F.col("vertex").alias("id"), "component")
+
+
+def candidates_only(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``id`` is among the candidates', found without a shuffle.
+
+    With more candidates than can be broadcast all rows are returned; the join that
+    follows drops the others.
+    """
+    ids = candidates.select("id")
+    return rows.join(F.broadcast(ids), "id", "left_semi") if fits_broadcast(ids) else rows

@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ from sentencepiece import sentencepiece_model_pb2
 from flightops.llm.batches import in_parts
 
 SPACE = "▁"
-#: Words and pairs of pieces remembered by a task, which bounds its memory.
-REMEMBERED = 1_000_000
+#: Words and pairs of pieces remembered by a task, and the longest word among them; bounds its memory.
+REMEMBERED, LONGEST_REMEMBERED = 1_000_000, 40
 
 
 class _Totals(dict):
@@ -36,19 +37,32 @@ class _Totals(dict):
         self._counter = counter
 
     def __missing__(self, segment: str) -> int:
-        self[segment] = total = self._counter.segment_counts(segment)[-1]
+        total = self._counter.segment_counts(segment)[-1]
+        if len(segment) <= LONGEST_REMEMBERED:
+            self[segment] = total
         return total
 
 
+def _require_plain(model: sentencepiece_model_pb2.ModelProto) -> None:
+    trainer, normalizer = model.trainer_spec, model.normalizer_spec
+    kept = not normalizer.precompiled_charsmap and not normalizer.remove_extra_whitespaces
+    if trainer.model_type != trainer.BPE or not trainer.byte_fallback or trainer.treat_whitespace_as_suffix:
+        raise ValueError("only byte-pair models with byte fallback are supported")
+    if not kept or not normalizer.escape_whitespaces or not normalizer.add_dummy_prefix:
+        raise ValueError("models that change texts, apart from a space in front, are not supported")
+
+
 class PrefixCounter:
     """Counts the tokens of a byte-pair sentencepiece model at prefixes of texts.
 
-    The model must leave texts as they are, apart from a space put in front. Characters
-    that no piece has count one token for each of their UTF-8 bytes.
+    The model must leave texts as they are, apart from a space put in front, and encode
+    characters that no piece has as one token for each of their UTF-8 bytes. Any other
+    model is refused.
     """
 
     def __init__(self, model: bytes):
         plain = sentencepiece_model_pb2.ModelProto.FromString(model)
+        _require_plain(plain)
         plain.normalizer_spec.add_dummy_prefix = False
         self._encoder = sentencepiece.SentencePieceProcessor(model_proto=plain.SerializeToString())
         odd = ("is_unknown", "is_control", "is_byte", "is_unused")
@@ -131,7 +145,7 @@ def count_tokens(docs: DataFrame, model: bytes, limit: int = 4096) -> DataFrame:
         counter = _counter(model)
         for batch in in_parts(batches):
             counts = [counter.count(text.as_py() or "") for text in batch.column("text")]
-            sizes = pa.compute.binary_length(batch.column("text")).fill_null(0).cast(pa.int64())
+            sizes = pc.binary_length(batch.column("text")).fill_null(0).cast(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), sizes, pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"]
             )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flightops.llm.shingles import mix, utf8_texts
 
 FEATURES = 1 << 14
-NGRAMS = (3, 4, 5)
+NGRAMS = (3, 4)
 
 #: (host, path, verdict). A rule holds for the host, its subdomains and paths that start so.
 RULES = (
@@ -27,51 +27,103 @@ RULES = (
     ("org", "/fr/", "allow"),
 )
 
-#: URLs to learn from, as host and path: what a reader would want, then what nobody does.
-ALLOWED_URLS = (
-    "www.city-library.example.com/catalogue/history",
-    "news.example.org/en/science/2023/climate-report",
-    "blog.gardening.example.net/en/tomato-seedlings",
-    "docs.example.com/guide/install",
-    "university.example.org/research/papers/142",
-    "museum.example.net/en/exhibitions",
-    "recipes.example.com/fr/soupe-a-l-oignon",
-    "m.weather.example.org/en/forecast",
-    "encyclopedia.example.net/de/geschichte",
-    "blog.travel.example.com/es/viajes/madrid",
-    "forum.cycling.example.org/thread/825",
-    "www.school.example.net/en/lessons/maths",
-    "journal.example.com/articles/371.html",
-    "health.example.org/en/advice/sleep",
-    "www.theatre.example.net/programme/2024",
-    "parliament.example.com/debates/533",
-    "books.example.org/en/reviews/novel",
-    "thering.example.net/en/471",
-    "m.therea.example.com/es/797.html",
-    "blog.ertion.example.org/en/62",
-)
-BLOCKED_URLS = (
-    "spam-farm.example.com/en/728",
-    "www.spam-links.example.org/buy/now",
-    "cheap-pills.example.net/en/450",
-    "www.cheap-meds.example.com/viagra/order",
-    "online-casino.example.org/bonus/free-spins",
-    "casino-jackpot.example.net/en/slots",
-    "win-free-money.example.com/claim/prize",
-    "adult-cams.example.org/live/xxx",
-    "xxx-videos.example.net/free/porn",
-    "payday-loans.example.com/apply/fast-cash",
-    "replica-watches.example.org/cheap/rolex",
-    "free-download-crack.example.net/keygen/serial",
-    "malware-download.example.com/setup.exe",
-    "phishing-login.example.org/verify/account",
-    "click-farm.example.net/ads/popup",
-    "buy-followers.example.com/cheap/likes",
-    "pills-online.example.org/discount/pharmacy",
-    "poker-bets.example.net/casino/bonus",
-    "link-farm.example.com/en/spam/17",
-    "hot-singles.example.org/dating/adult",
-)
+#: Labelled URLs to learn from unless others are given, as host and path. All are invented.
+#: First what readers look for: news, learning, public services, shops, communities.
+ALLOWED_URLS = """
+www.city-library.example.com/en/4410
+news.example.org/en/science/2023/climate-report
+docs.example.com/en/guide/12
+university.example.org/research/papers/142
+museum.example.net/en/exhibitions
+kitchen-garden.example.com/fr/soupe-a-l-oignon
+weather-report.example.org/forecast/tomorrow
+encyclopedia.example.net/de/geschichte/mittelalter
+blog.travel.example.com/es/viajes/madrid
+forum.cycling.example.org/en/825
+www.primary-school.example.net/lessons/maths
+journal.example.com/en/371.html
+health-advice.example.org/en/sleep
+www.theatre.example.net/fr/2024/
+parliament.example.com/debates/533
+books.example.org/en/reviews/novel
+m.football-club.example.com/es/6307
+railway-timetable.example.net/de/5120/
+open-data.example.org/datasets/population.csv
+photos.nature-reserve.example.com/birds/heron
+www.bakery.example.com/de/98
+architecture.example.org/en/7713/
+support.example.net/en/3056.html
+wiki.example.com/Astronomy/Planets
+www.hospital.example.org/departments/children
+language-courses.example.net/de/kurse/anfang
+music-school.example.com/fr/841
+blog.mountain-hiking.example.org/en/2987
+chess.example.net/es/12
+www.town-council.example.com/minutes/2022/march
+furniture.example.org/tables/oak
+archive.example.net/en/1892/
+science-podcast.example.com/en/77
+www.garden-centre.example.org/seeds/tomato
+law.example.com/en/statutes/section-9
+m.cinema.example.net/es/cartelera
+recipes.example.org/de/kartoffelsuppe
+maps.example.com/region/coast
+engineering.example.net/en/9034
+www.art-gallery.example.org/painters/watercolour
+community.example.com/questions/how-to-knit
+farmers-market.example.net/fr/legumes
+economics.example.org/papers/inflation.pdf
+www.choir.example.com/en/6618.html
+software.example.net/releases/4.2/notes
+history-society.example.org/en/7240
+m.recycling.example.com/en/139
+bicycle-repair.example.net/fr/505
+www.observatory.example.org/stars/catalogue
+poetry.example.com/es/versos/otono
+""".split()
+#: Then what nobody wants in a corpus: advertising and tracking, adult content, gambling,
+#: dubious medicine, loans, counterfeits, malware, fraud and pages made for search engines.
+BLOCKED_URLS = """
+ads.example.com/en/banner/71
+adserver.example.net/ads/popup.js
+ad-tracker.example.org/pixel/track
+tracking.example.com/en/visitor/640
+click-ads.example.net/de/3310
+www.track-clicks.example.org/adtrack/id
+m.best-ads.example.com/fr/ads/8
+adult-video.example.org/en/live/402
+www.adult-chat.example.com/adult/cams
+xxx-movies.example.net/free/porn
+x-rated.example.org/es/adult/19
+free-porn.example.com/de/xxx/55
+hot-singles.example.net/dating/adult
+online-casino.example.org/bonus/free-spins
+casino-jackpot.example.net/en/slots/630
+poker-bets.example.com/casino/bonus
+sports-betting.example.org/fr/bet/9
+cheap-viagra.example.com/order/pills
+pills-online.example.org/en/2206
+buy-meds.example.net/es/cheap/44
+diet-pills.example.com/miracle/weight-loss
+www.cheap-drugs.example.org/no-prescription
+payday-loans.example.com/apply/fast-cash
+quick-cash.example.net/en/loans/7.html
+replica-watches.example.org/cheap/luxury
+fake-handbags.example.com/cheap/replica
+free-download-crack.example.net/keygen/serial
+malware-download.example.com/setup.exe
+cracked-games.example.org/warez/torrent
+phishing-login.example.org/verify/account
+bank-verify.example.net/login/phishing
+win-free-money.example.com/claim/prize
+you-won.example.org/prize/claim-now
+buy-followers.example.com/cheap/likes
+spam-links.example.net/en/seo/1201
+www.link-farm.example.org/de/518
+content-farm.example.com/es/spam/93
+m.mail-spam.example.net/fr/bulk
+get-rich.example.org/crypto/free-money
+""".split()
 
 
 def url_parts(url: str = "url") -> tuple[Column, Column]:
@@ -114,19 +166,22 @@ def ngram_features(texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]
 
 
 def train_weights(
-    allowed: Sequence[str] = ALLOWED_URLS, blocked: Sequence[str] = BLOCKED_URLS, rounds: int = 400
+    allowed: Sequence[str] = ALLOWED_URLS, blocked: Sequence[str] = BLOCKED_URLS, rounds: int = 5000
 ) -> np.ndarray:
     """Weights of the features, with the intercept last, by gradient descent with a small penalty."""
     rows, features = ngram_features([np.frombuffer(url.encode(), np.uint8) for url in (*allowed, *blocked)])
-    table = np.zeros((len(allowed) + len(blocked), FEATURES + 1))
-    np.add.at(table, (rows, features), 1)
+    used, column = np.unique(features, return_inverse=True)
+    table = np.zeros((len(allowed) + len(blocked), len(used) + 1))
+    np.add.at(table, (rows, column), 1)
     table /= np.maximum(np.sqrt((table**2).sum(axis=1, keepdims=True)), 1)
     table[:, -1] = 1
     label = np.repeat([0.0, 1.0], [len(allowed), len(blocked)])
-    weights = np.zeros(FEATURES + 1)
+    learned = np.zeros(len(used) + 1)
     for _ in range(rounds):
-        error = 1 / (1 + np.exp(-(table @ weights))) - label
-        weights -= 2.0 * (table.T @ error / len(label) + 1e-4 * weights)
+        error = 1 / (1 + np.exp(-(table @ learned))) - label
+        learned -= 2.0 * (table.T @ error / len(label) + 1e-5 * learned)
+    weights = np.zeros(FEATURES + 1)
+    weights[np.append(used, FEATURES)] = learned
     return weights
 
 
@@ -140,15 +195,21 @@ def block_probabilities(texts: Sequence[np.ndarray], weights: np.ndarray) -> np.
     return 1 / (1 + np.exp(-(sums / np.maximum(length, 1) + weights[-1])))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    rules: Sequence[tuple[str, str, str]] = RULES,
+    allowed: Sequence[str] = ALLOWED_URLS,
+    blocked: Sequence[str] = BLOCKED_URLS,
+) -> DataFrame:
     """(page_id, host, path, rule, verdict, block_probability) of every page.
 
     Reads ``page_id`` and ``url``. ``verdict`` is that of the longest rule that fits;
     without one it is ``block`` if the model finds that more likely than not, else
-    ``allow``. ``rule`` is null then. A URL that is null or has no ``://`` has an empty
+    ``allow``. ``rule`` is null then. The model learns from ``allowed`` and ``blocked``,
+    small lists of URLs given as host and path. A URL that is null or has no ``://`` has an empty
     host and path, which no rule fits. Repeated rows are each answered.
     """
-    weights = train_weights()
+    weights = train_weights(allowed, blocked)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

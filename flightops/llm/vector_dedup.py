@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from flightops.llm.groups import map_groups, pair_blocks, spanning_links
 from flightops.llm.shingles import mix
-from flightops.llm.similar import candidate_components
+from flightops.llm.similar import candidate_components, candidates_only
 from flightops.llm.vectors import to_matrix, widest
 from flightops.operators.graph import connected_components
 from flightops.operators.materialize import Scratch, materialize
@@ -164,7 +164,7 @@ def _compare(candidates: DataFrame, vectors: DataFrame, width: int, scratch: Scr
         )
 
     blocks = pair_blocks(candidates, "component", "id", COMPARE_BLOCK, scratch)
-    full = vectors.select(F.col("vec_id").alias("id"), "embedding").dropDuplicates(["id"])
+    full = candidates_only(vectors.select(F.col("vec_id").alias("id"), "embedding"), candidates).dropDuplicates(["id"])
     schema = "id long, links long, linked_to long"
     return map_groups(blocks.join(full, "id"), ["component", "_low", "_high"], compare, schema)
 

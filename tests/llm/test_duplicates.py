@@ -163,14 +163,23 @@ def test_vectors_match_brute_force(spark, vectors, monkeypatch, block):
     monkeypatch.setattr(similar, "BUCKET_BLOCK", block)
     rows, odd = vectors
     table = spark.createDataFrame([(i, v, 0) for i, v in (rows | odd).items()], VECTORS)
-    found = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect()}
+    rows_found = near_duplicate_vectors(table.selectExpr("*", "1 as component", "'x' as sketch", "0 as id")).collect()
+    assert all(r.kept == (r.vec_id == r.component_id) for r in rows_found)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in rows_found}
     expected = expected_links(rows)
     assert {i: found[i] for i in odd} == {i: (0, i) for i in odd}
     assert all(found[i][0] <= n for i, (n, _) in expected.items())
+    assert sum(found[i][1] == component for i, (_, component) in expected.items()) >= 0.99 * len(expected)
     total = sum(n for n, _ in expected.values())
     assert sum(found[i][0] for i in expected) >= 0.99 * total > 0
 
 
+def test_repeated_vectors_count_as_others(spark):
+    rows = [(4, [1.0, 0.0]), (4, [1.0, 0.0]), (2, [1.0, 0.01]), (9, [0.0, 1.0])]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert sorted(tuple(r) for r in found) == [(2, 2, 2, True), (4, 2, 2, False), (4, 2, 2, False), (9, 0, 9, True)]
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], VECTORS)).count() == 0
     nulls = spark.createDataFrame([(1, None, 0), (None, [1.0, 0.0], 0), (2, [1.0, 0.0], 0)], VECTORS)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import tiktoken
+from sentencepiece import sentencepiece_model_pb2
 
 from flightops.llm.byte_bpe import SPLIT_PATTERN, ByteEncoder, decode_documents, encode_documents, parse_ranks
 from flightops.llm.jobs import BYTE_RANKS, PIECE_MODEL, encoded_digests, tokenizer_file
@@ -51,6 +52,28 @@ def test_stored_counts_answer_budgets(spark):
     assert cut == {1: texts[1][:best], 2: "short", 3: "", 4: None}
 
 
+def test_models_that_would_be_counted_wrongly_are_refused():
+    for change in ("byte_fallback", "add_dummy_prefix", "escape_whitespaces"):
+        model = sentencepiece_model_pb2.ModelProto.FromString(tokenizer_file(PIECE_MODEL))
+        setattr(model.trainer_spec if change == "byte_fallback" else model.normalizer_spec, change, False)
+        with pytest.raises(ValueError, match="supported"):
+            PrefixCounter(model.SerializeToString())
+
+
+def test_long_words_are_not_remembered(spark, pieces):
+    counter, encoder = PrefixCounter(tokenizer_file(PIECE_MODEL)), ByteEncoder(pieces)
+    assert counter.count("x" * 5000 + " short") > 2 and len(encoder.encode("x" * 5000 + " short")) > 8
+    assert max(map(len, counter._totals)) < 50 and max(map(len, encoder)) < 50
+
+
+def test_repeated_rows_are_each_answered(spark, pieces):
+    docs = documents(spark, {1: "one text", 2: None})
+    twice = docs.unionByName(docs).selectExpr("*", "'theirs' as ids", "0 as n_tokens")
+    for found in (count_tokens(twice, tokenizer_file(PIECE_MODEL)), encode_documents(twice, pieces)):
+        rows = [tuple(r) for r in found.collect()]
+        assert len(rows) == 4 and len(set(map(str, rows))) == 2
+
+
 @pytest.fixture(scope="module")
 def pieces():
     return parse_ranks(tokenizer_file(BYTE_RANKS))

@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from flightops.llm import vector_topk
-from flightops.llm.url_filter import ALLOWED_URLS, BLOCKED_URLS, block_probabilities, judge_urls, train_weights
+from flightops.llm.shingles import mix
+from flightops.llm.url_filter import (
+    ALLOWED_URLS,
+    BLOCKED_URLS,
+    FEATURES,
+    NGRAMS,
+    block_probabilities,
+    judge_urls,
+    ngram_features,
+    train_weights,
+)
 from flightops.llm.vector_topk import cover_tree, top_matches
 
 URLS = {
@@ -39,23 +51,51 @@ def test_rules_and_parts(spark):
     assert judge_urls(pages.where("false")).count() == 0
 
 
-def test_the_model_learns_and_generalises():
+def chances(urls, weights):
+    return block_probabilities([np.frombuffer(url.encode(), np.uint8) for url in urls], weights)
+
+
+def test_hosts_that_are_not_in_the_table():
     weights = train_weights()
-    judge = lambda urls: block_probabilities([np.frombuffer(u.encode(), np.uint8) for u in urls], weights)
-    assert (judge(ALLOWED_URLS) < 0.5).all() and (judge(BLOCKED_URLS) > 0.5).all()
-    assert (judge(["m.spam-farm.example.com/es/3", "www.cheap-pills.example.org/fr/9", "best-casino.example.com/"]) > 0.5).all()
-    assert (judge(["library.example.org/en/books", "blog.thering.example.com/en/328/"]) < 0.5).all()
+    assert (chances(ALLOWED_URLS, weights) < 0.5).all() and (chances(BLOCKED_URLS, weights) > 0.5).all()
+    unseen = ["m.ads-track.example.com/es/3", "adult-x.example.org/fr/9", "best-casino.example.com/", "pills.example.net/en/buy"]
+    assert not {url.split("/")[0] for url in unseen} & {url.split("/")[0] for url in BLOCKED_URLS}
+    assert (chances(unseen, weights) > 0.5).all()
+    assert (chances(["library.example.org/en/books", "blog.gardening.example.com/en/328/"], weights) < 0.5).all()
 
 
 def test_leaving_urls_out_of_training():
     """Each URL judged by a model that has not seen it."""
     right = 0
-    for i in range(0, 20, 4):
-        weights = train_weights(ALLOWED_URLS[:i] + ALLOWED_URLS[i + 4 :], BLOCKED_URLS[:i] + BLOCKED_URLS[i + 4 :])
-        unseen = [*ALLOWED_URLS[i : i + 4], *BLOCKED_URLS[i : i + 4]]
-        chances = block_probabilities([np.frombuffer(u.encode(), np.uint8) for u in unseen], weights)
-        right += int((chances[:4] < 0.5).sum() + (chances[4:] > 0.5).sum())
-    assert right >= 32
+    for i in range(10):
+        kept = [[url for n, url in enumerate(urls) if n % 10 != i] for urls in (ALLOWED_URLS, BLOCKED_URLS)]
+        weights = train_weights(*kept, rounds=1000)
+        right += int((chances(ALLOWED_URLS[i::10], weights) < 0.5).sum())
+        right += int((chances(BLOCKED_URLS[i::10], weights) > 0.5).sum())
+    assert right >= 0.8 * len(ALLOWED_URLS + BLOCKED_URLS)
+
+
+def test_features_and_scores_equal_a_plain_version():
+    urls, weights = ["a.b/c", "ab", "", "a.b/a.b/a.b", "münchen.de/ß"], np.random.default_rng(1).normal(size=FEATURES + 1)
+    rows, features = ngram_features([np.frombuffer(url.encode(), np.uint8) for url in urls])
+    for number, url in enumerate(urls):
+        data, counts = url.encode(), Counter()
+        for n in NGRAMS:
+            for start in range(len(data) - n + 1):
+                packed = int.from_bytes(bytes([n]) + data[start : start + n], "big")
+                counts[int(mix(np.array([packed], np.uint64))[0]) % FEATURES] += 1
+        assert Counter(features[rows == number].tolist()) == counts
+        length = max(sum(c * c for c in counts.values()) ** 0.5, 1)
+        total = sum(c * weights[f] for f, c in counts.items()) / length + weights[-1]
+        assert chances(urls, weights)[number] == pytest.approx(1 / (1 + np.exp(-total)))
+
+
+def test_own_rules_and_labelled_urls(spark):
+    """Made-up lists turn the verdicts around."""
+    pages = spark.createDataFrame([(1, "http://casino.example.com/slots"), (2, "http://library.example.com/books")], "page_id long, url string")
+    found = judge_urls(pages, rules=(("example.com", "/none", "allow"),), allowed=BLOCKED_URLS, blocked=ALLOWED_URLS)
+    assert {r.page_id: r.verdict for r in found.collect()} == {1: "allow", 2: "block"}
+    assert judge_urls(pages.unionByName(pages)).count() == 4
 
 
 VECTORS = "vec_id long, embedding array<float>, label int"
