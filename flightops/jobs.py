@@ -12,7 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightops.operators.materialize import Scratch, materialize
-from flightops.plans import aggregates, book, facts, legs, loads, models, network, quality, reports, series, timetable
+from flightops.plans import (
+    aggregates,
+    book,
+    changes,
+    facts,
+    legs,
+    loads,
+    models,
+    names,
+    network,
+    quality,
+    reports,
+    series,
+    timetable,
+)
 from flightops.plans.merge import read_facts, write_months
 from flightops.sinks.csv import read_csv, write_csv
 from flightops.sinks.text import write_labelled_text
@@ -530,6 +544,41 @@ def reports_from_feed(spark: SparkSession, folder: str) -> DataFrame:
     return book.ranked_values(spark, star, f"{out}/reports")
 
 
+def _write_clean_names(spark: SparkSession, star: Star, out: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Write the cleaned dimension tables below ``out``; return the changed spellings and the written tables."""
+    spellings = materialize(names.name_spellings(star))
+    for table, df in names.with_clean_names(star, spellings).items():
+        df.write.parquet(f"{out}/{table}.parquet")
+    return spellings, {table: read_table(spark, out, table) for table in names.NAME_COLUMNS}
+
+
+def star_names_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each name of the dimension tables one spelling, write the cleaned tables, return the changes."""
+    return _write_clean_names(spark, _star(spark, folder), new_folder(spark, "clean_names"))[0]
+
+
+def reports_on_clean_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Run all reports on stored and on cleaned names; return the ranked values of both side by side."""
+    star, out = _star(spark, folder), new_folder(spark, "reports_on_clean_names")
+    _, tables = _write_clean_names(spark, star, out)
+    return book.compare_reports(spark, star, star.replaced(**tables), f"{out}/reports")
+
+
+def delay_change_explained(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each year's change in delays came from worse airports, and how much from moved traffic."""
+    return changes.delay_change_explained(_star(spark, folder))
+
+
+def route_delay_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which each route's delay rate kept one level."""
+    return changes.route_delay_levels(_star(spark, folder))
+
+
+def critical_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """Airports whose closure would have cut others off, per month."""
+    return network.critical_airports(_star(spark, folder))
+
+
 # Learned models.
 
 

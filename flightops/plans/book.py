@@ -35,7 +35,8 @@ def load_and_register_star(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # The shared aggregates as SQL over the registered table names, so a view always
-# reads whatever is registered under those names when it is queried. Rates are
+# reads whatever is registered under those names when it is queried. Facts are summed
+# by airport id before airports are joined, so joins see one row per airport pair. Rates are
 # rounded half up exactly from integer sums (see flightops.functions.arithmetic).
 AGGREGATE_VIEWS = {
     "route_totals": """
@@ -43,7 +44,9 @@ AGGREGATE_VIEWS = {
                d.city AS dest_city, d.country AS dest_country,
                SUM(f.delay_minutes) AS delay_minutes, SUM(f.cancelled) AS cancelled,
                SUM(f.delayed) AS delayed, SUM(f.flights) AS flights
-        FROM flight_facts f
+        FROM (SELECT origin_id, dest_id, SUM(delay_minutes) AS delay_minutes, SUM(cancelled) AS cancelled,
+                     SUM(delayed) AS delayed, SUM(flights) AS flights
+              FROM flight_facts GROUP BY origin_id, dest_id) f
         JOIN airports o ON f.origin_id = o.airport_id
         JOIN airports d ON f.dest_id = d.airport_id
         GROUP BY o.city, o.country, d.city, d.country
@@ -62,7 +65,9 @@ AGGREGATE_VIEWS = {
                  CAST((2 * CAST(delayed AS DECIMAL(38,0)) * 10000 + flights) div (2 * flights) AS DOUBLE) / 100
                END AS delay_pct
         FROM (SELECT a.airport_name, SUM(f.delayed) AS delayed, SUM(f.flights) AS flights
-              FROM flight_facts f JOIN airports a ON f.origin_id = a.airport_id
+              FROM (SELECT origin_id, SUM(delayed) AS delayed, SUM(flights) AS flights
+                    FROM flight_facts GROUP BY origin_id) f
+              JOIN airports a ON f.origin_id = a.airport_id
               GROUP BY a.airport_name)
     """,
     "airport_cancel_rate": """
@@ -71,7 +76,9 @@ AGGREGATE_VIEWS = {
                  CAST((2 * CAST(cancelled AS DECIMAL(38,0)) * 10000 + flights) div (2 * flights) AS DOUBLE) / 100
                END AS cancel_pct
         FROM (SELECT a.airport_id, a.airport_name, SUM(f.cancelled) AS cancelled, SUM(f.flights) AS flights
-              FROM flight_facts f JOIN airports a ON f.origin_id = a.airport_id
+              FROM (SELECT origin_id, SUM(cancelled) AS cancelled, SUM(flights) AS flights
+                    FROM flight_facts GROUP BY origin_id) f
+              JOIN airports a ON f.origin_id = a.airport_id
               GROUP BY a.airport_id, a.airport_name)
     """,
 }
@@ -199,6 +206,16 @@ def ranked_values(spark: SparkSession, star: Star, output: str, parallel: int =
     return spark.createDataFrame(found, "report string, place int, value double")
 
 
+def compare_reports(spark: SparkSession, stored: Star, clean: Star, output: str) -> DataFrame:
+    """Run all seventeen reports on two stars; return what each place is ranked by in either run.
+
+    Reports go to ``output/stored`` and ``output/clean``. A place that one run does not fill is NULL there.
+    """
+    runs = {name: ranked_values(spark, star, os.path.join(output, name)) for name, star in (("stored", stored), ("clean", clean))}
+    values = [df.withColumnRenamed("value", f"{name}_value") for name, df in runs.items()]
+    return values[0].join(values[1], ["report", "place"], "full")
+
+
 def csv_round_trip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write a (small, bounded) report as one CSV file with a header, replacing
     ``path``, and read it back with its schema, in the same row order."""

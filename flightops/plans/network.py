@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightops.operators.cut_vertices import cut_vertices
 from flightops.operators.graph import bfs_hops, connected_components, pagerank
 from flightops.operators.joins import bounded
 from flightops.operators.ranking import top_k
@@ -104,3 +106,35 @@ def airport_pagerank(star: Star, damping: float = 0.85) -> DataFrame:
     vertices = star.airports.select(F.col("airport_id").alias("vertex"))
     ranks = pagerank(vertices, edges, damping=damping)
     return ranks.select(F.col("vertex").alias("airport_id"), "rank")
+
+
+def critical_airports(star: Star) -> DataFrame:
+    """Airports whose closure would have cut others off from the network, month by month.
+
+    Two airports are linked in a month if any flight between them took place. ``cut_off``
+    counts the airports that lose their connection to the largest remaining part.
+
+    The flights are summed per pair of airports first, so a month's network has at most a
+    row per pair, however many facts there are; each month is one task.
+    """
+    known = star.flight_facts.where("origin_id != dest_id and flights is not null and cancelled is not null")
+    ends = known.select(
+        "year",
+        "month",
+        F.least("origin_id", "dest_id").alias("one"),
+        F.greatest("origin_id", "dest_id").alias("two"),
+        (F.col("flights") - F.col("cancelled")).alias("flown"),
+    )
+    links = sum_by(ends, ["year", "month", "one", "two"], ["flown"]).where("flown > 0")
+    for end in ("one", "two"):
+        links = links.join(star.dim("airports", F.col("airport_id").alias(end)), end, "left_semi")
+
+    def critical(key: tuple, month: pd.DataFrame) -> pd.DataFrame:
+        found = cut_vertices(month["one"].to_numpy(), month["two"].to_numpy())
+        rows = [(*key, airport, lost) for airport, lost in found.items()]
+        return pd.DataFrame(rows, columns=["year", "month", "airport_id", "cut_off"])
+
+    schema = "year int, month int, airport_id long, cut_off long"
+    found = links.groupBy("year", "month").applyInPandas(critical, schema)
+    named = found.join(star.dim("airports", "airport_id", "airport_name"), "airport_id")
+    return named.select("year", "month", "airport_id", "airport_name", "cut_off")

@@ -64,8 +64,9 @@ class Star:
         return self.table("cancellations")
 
     def is_small(self, name: str) -> bool:
-        if not self._small:
-            self._small.update(dimensions_within(self.broadcast_rows, **{d: self.table(d) for d in DIMENSIONS}))
+        if name not in self._small:
+            unknown = {d: self.table(d) for d in DIMENSIONS if d not in self._small}
+            self._small.update(dimensions_within(self.broadcast_rows, **unknown))
         return self._small[name]
 
     def dim(self, name: str, *cols: Column | str) -> DataFrame:
