@@ -25,7 +25,7 @@ from flightops.llm.batches import in_parts
 #: How byte-level vocabularies of this kind split a text before encoding.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Matches remembered by a task, and the longest among them; bounds its memory.
-REMEMBERED, LONGEST_REMEMBERED = 250_000, 40
+REMEMBERED, LONGEST_REMEMBERED = 60_000, 40
 #: The letter that stands for byte 0; the other bytes follow in order.
 FIRST_LETTER = 0x4E00
 
