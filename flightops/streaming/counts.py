@@ -14,7 +14,7 @@ from flightops.schemas import CANCELLATIONS
 from flightops.sources.files import is_folder
 from flightops.streaming.facts import land_new_rows
 
-WINDOWS = "hourly_counts"
+WINDOWS, LATEST = "hourly_counts", "latest_departure"
 WINDOW_COUNTS = "origin_id long, start long, late boolean, departures long, latest long, batch long"
 
 
@@ -64,13 +64,13 @@ def start_hourly_departures(
     its own counts under ``batch=<n>`` and writes them anew if it runs again.
     """
     spark = feed.sparkSession
-    landed, windows = os.path.join(state, "landed_legs"), os.path.join(state, WINDOWS)
+    landed, windows, latest = (os.path.join(state, name) for name in ("landed_legs", WINDOWS, LATEST))
 
     def count(batch: DataFrame, batch_id: int) -> None:
         new, _ = land_new_rows(batch, landed, batch_id)
         horizon = None
-        if is_folder(spark, windows):
-            earlier = spark.read.schema(WINDOW_COUNTS).parquet(windows).where(F.col("batch") < batch_id)
+        if is_folder(spark, latest):  # one row per earlier micro-batch, not all their windows
+            earlier = spark.read.schema("latest long, batch long").parquet(latest).where(F.col("batch") < batch_id)
             horizon = earlier.agg(F.max("latest")).first()[0]
         micros = F.unix_micros("scheduled_departure")
         hours = new.select("origin_id", (micros - F.pmod(micros, F.lit(MICROS_PER_HOUR))).alias("start"), micros.alias("at"))
@@ -79,7 +79,10 @@ def start_hourly_departures(
         counts = hours.groupBy("origin_id", "start", late.alias("late")).agg(
             F.count(F.lit(1)).alias("departures"), F.max("at").alias("latest")
         )
-        counts.write.mode("overwrite").parquet(os.path.join(windows, f"batch={batch_id}"))
+        own = os.path.join(windows, f"batch={batch_id}")
+        counts.write.mode("overwrite").parquet(own)
+        reached = spark.read.schema(counts.schema).parquet(own).agg(F.max("latest").alias("latest"))
+        reached.write.mode("overwrite").parquet(os.path.join(latest, f"batch={batch_id}"))
 
     writer = feed.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
