@@ -23,6 +23,7 @@ from flightops.plans import (
     names,
     network,
     quality,
+    rebooking,
     reports,
     series,
     timetable,
@@ -515,6 +516,16 @@ def month_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return loads.month_revisions(_clean(spark, folder))
 
 
+def open_month_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """A month's final flights and cancellations, as estimated when it has just ended."""
+    return loads.open_month_estimate(_clean(spark, folder))
+
+
+def cancelled_flight_rebooking(spark: SparkSession, folder: str) -> DataFrame:
+    """When passengers of each cancelled flight could still have arrived, and with how many changes."""
+    return rebooking.rebook_cancelled(facts.clean_legs(_legs(spark, folder), extra_columns=("scheduled_arrival",)))
+
+
 def flight_facts_compare(spark: SparkSession, folder: str) -> DataFrame:
     """Differences between the facts rebuilt from the feed and the stored ones."""
     return loads.compare_facts(facts.build_flight_facts(_clean(spark, folder)), _star(spark, folder).flight_facts)

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from flightops.functions.time import MICROS_PER_HOUR
 from flightops.operators.joins import broadcast_if_small
 from flightops.schemas import CANCELLATIONS
-from flightops.sources.files import is_folder
 from flightops.streaming.facts import land_new_rows
 
 WINDOWS, LATEST = "hourly_counts", "latest_departure"
@@ -69,9 +68,8 @@ def start_hourly_departures(
     def count(batch: DataFrame, batch_id: int) -> None:
         new, _ = land_new_rows(batch, landed, batch_id)
         horizon = None
-        if is_folder(spark, latest):  # one row per earlier micro-batch, not all their windows
-            earlier = spark.read.schema("latest long, batch long").parquet(latest).where(F.col("batch") < batch_id)
-            horizon = earlier.agg(F.max("latest")).first()[0]
+        if batch_id:  # what all earlier micro-batches reached stands with the last of them
+            horizon = spark.read.schema("latest long").parquet(os.path.join(latest, f"batch={batch_id - 1}")).first()[0]
         micros = F.unix_micros("scheduled_departure")
         hours = new.select("origin_id", (micros - F.pmod(micros, F.lit(MICROS_PER_HOUR))).alias("start"), micros.alias("at"))
         closes = F.col("start") + (1 + allowance_hours) * MICROS_PER_HOUR
@@ -81,8 +79,8 @@ def start_hourly_departures(
         )
         own = os.path.join(windows, f"batch={batch_id}")
         counts.write.mode("overwrite").parquet(own)
-        reached = spark.read.schema(counts.schema).parquet(own).agg(F.max("latest").alias("latest"))
-        reached.write.mode("overwrite").parquet(os.path.join(latest, f"batch={batch_id}"))
+        reached = F.greatest(F.max("latest"), F.lit(horizon).cast("long")).alias("latest")
+        spark.read.schema(counts.schema).parquet(own).agg(reached).write.mode("overwrite").parquet(os.path.join(latest, f"batch={batch_id}"))
 
     writer = feed.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

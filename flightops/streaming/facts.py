@@ -8,8 +8,9 @@ watermark may drop anything. Each micro-batch ``n``:
    batch in the same months (the batch's rows are compared against the landed rows of
    only the months it touches, broadcast when the batch is small, so the landed store
    is scanned in place and never shuffled);
-2. writes those new rows to the landed store under ``batch=n`` and their fact sums to
-   the delta store under ``batch=n`` (both overwritten if the batch runs again);
+2. adds those new rows to the landed store and their fact sums to the delta store
+   (both written anew if the batch runs again). Both keep the number of files per month
+   small however many micro-batches there were (``streaming.batch_store``);
 3. rebuilds each touched month of the fact table as the sum of that month's deltas
    and replaces exactly those months (dynamic partition overwrite).
 
@@ -27,7 +28,6 @@ from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.storagelevel import StorageLevel
 
@@ -36,7 +36,7 @@ from flightops.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from flightops.plans.facts import build_flight_facts, is_valid_leg, split_feed
 from flightops.plans.merge import write_months
 from flightops.schemas import FACT_COLUMNS, FACT_KEY, FLIGHT_FACTS, FLIGHT_LEGS
-from flightops.sources.files import is_folder
+from flightops.streaming.batch_store import BatchStore
 
 LANDED = "landed_legs"
 DELTAS = "fact_deltas"
@@ -64,26 +64,21 @@ def land_new_rows(
 ) -> tuple[DataFrame, list[tuple[int, int]]]:
     """Land the valid rows of a micro-batch that no earlier batch landed.
 
-    They are written to ``landed`` under ``batch=<batch_id>`` by year and month, anew if
-    the batch runs again. Returns them and the (year, month) pairs of the batch's valid
-    rows, a list bounded by the calendar. Only landed rows of these months are read.
+    They are added to the store at ``landed``, anew if the batch runs again. Returns them
+    and the (year, month) pairs of the batch's valid rows, a list bounded by the calendar.
+    Only landed rows of these months are read.
     """
-    spark = batch.sparkSession
     columns = FLIGHT_LEGS.fieldNames()
     year, month = utc_year("scheduled_departure").alias("year"), utc_month("scheduled_departure").alias("month")
     rows = batch.where(is_valid_leg()).select(*columns).distinct().select(*columns, year, month)
+    store = BatchStore(batch.sparkSession, landed, rows.schema)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         months = sorted((r.year, r.month) for r in rows.select("year", "month").distinct().collect())
         new = rows
-        if months and is_folder(spark, landed):
-            schema = T.StructType([*rows.schema, T.StructField("batch", T.LongType())])
-            earlier = spark.read.schema(schema).parquet(landed)
-            earlier = earlier.where((F.col("batch") < batch_id) & in_months(months)).drop("batch")
-            new = _unseen(rows, earlier, broadcast_rows)
-        own = os.path.join(landed, f"batch={batch_id}")
-        new.hint("rebalance", "year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(own)
-        return spark.read.schema(rows.schema).parquet(own), months
+        if months and batch_id:
+            new = _unseen(rows, store.before(batch_id).where(in_months(months)), broadcast_rows)
+        return store.add(batch_id, new), months
     finally:
         rows.unpersist()
 
@@ -96,20 +91,20 @@ def _unseen(rows: DataFrame, earlier: DataFrame, broadcast_rows: int) -> DataFra
     return rows.join(seen, reduce(and_, [rows[c].eqNullSafe(seen[c]) for c in keys]), "left_anti")
 
 
+def _sum_facts(facts: DataFrame) -> DataFrame:
+    return facts.groupBy(*FACT_KEY).agg(*[F.sum(m).alias(m) for m in FACT_MEASURES]).select(*FACT_COLUMNS)
+
+
 def _upsert_batch(spark: SparkSession, state: str, broadcast_rows: int):
     landed = os.path.join(state, LANDED)
-    deltas = os.path.join(state, DELTAS)
+    deltas = BatchStore(spark, os.path.join(state, DELTAS), FLIGHT_FACTS, _sum_facts)
     facts = os.path.join(state, FACTS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         new, months = land_new_rows(batch, landed, batch_id, broadcast_rows)
-        if not months:
-            return
-        delta = build_flight_facts(split_feed(new.select(*FLIGHT_LEGS.fieldNames()))[0])
-        write_months(delta, os.path.join(deltas, f"batch={batch_id}"))
-        known = spark.read.schema(FLIGHT_FACTS).parquet(deltas).where(in_months(months))
-        sums = [F.sum(m).alias(m) for m in FACT_MEASURES]
-        write_months(known.groupBy(*FACT_KEY).agg(*sums).select(*FACT_COLUMNS), facts)
+        deltas.add(batch_id, build_flight_facts(split_feed(new.select(*FLIGHT_LEGS.fieldNames()))[0]))
+        if months:
+            write_months(_sum_facts(deltas.before(batch_id + 1).where(in_months(months))), facts)
 
     return apply
 

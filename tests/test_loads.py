@@ -51,6 +51,37 @@ def test_revisions_end_with_everything_known(legs):
     assert sum(r[4] for r in rows) == clean.count()
 
 
+def test_open_months_are_estimated_from_what_was_known(spark, legs):
+    """Better than taking the known counts as final, and blind to all that was recorded later."""
+    clean = facts.clean_legs(legs)
+    rows = {tuple(r)[:2]: r for r in loads.open_month_estimate(clean).collect()}
+    final, known = defaultdict(lambda: [0, 0]), defaultdict(lambda: [0, 0])
+    for r in clean.select("year", "month", "status", "recorded_at").collect():
+        counts = [1, int(r.status == "CANCELLED")]
+        ends = datetime(r.year + r.month // 12, r.month % 12 + 1, 1)
+        for table in (final, known) if r.recorded_at < ends else (final,):
+            table[r.year, r.month] = [a + b for a, b in zip(table[r.year, r.month], counts)]
+    assert set(rows) == {m for m in final if m >= (2016, 7)}
+    assert {m: [r.known_flights, r.known_cancelled] for m, r in rows.items()} == {m: known[m] for m in rows}
+    assert all(r.estimated_flights >= r.known_flights and r.estimated_cancelled >= r.known_cancelled for r in rows.values())
+    for i, column in enumerate(("estimated_flights", "estimated_cancelled")):
+        missing = sum(final[m][i] - known[m][i] for m in rows)
+        assert sum(abs(r[column] - final[m][i]) for m, r in rows.items()) <= 0.75 * missing
+    earlier = loads.open_month_estimate(clean.where("recorded_at < '2017-01-01'")).where("year = 2016").collect()
+    assert {tuple(r) for r in earlier} == {tuple(r) for m, r in rows.items() if m[0] == 2016}
+
+
+def test_open_month_of_a_steady_feed(spark):
+    """One flight a day, recorded a day later: the last day of each month is missing."""
+    start = datetime(2016, 6, 1, 12)
+    days = [start + timedelta(days=i) for i in range(61)]
+    rows = [(i, "FLOWN", d.year, d.month, d, d + timedelta(days=1)) for i, d in enumerate(days)]
+    schema = "leg_id long, status string, year int, month int, scheduled_departure timestamp, recorded_at timestamp"
+    (july,) = loads.open_month_estimate(spark.createDataFrame(rows, schema)).collect()
+    assert tuple(july)[:4] == (2016, 7, 30, 0) and july.estimated_cancelled == 0
+    assert july.estimated_flights == pytest.approx(31)
+
+
 def test_comparison_finds_exactly_what_differs(spark, legs):
     built = facts.build_flight_facts(facts.clean_legs(legs))
     assert loads.compare_facts(built, built).count() == 0
