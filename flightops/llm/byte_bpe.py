@@ -10,6 +10,7 @@ bytes of the pieces together again.
 from __future__ import annotations
 
 import base64
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED, LONGEST_REMEMBERED = 60_000, 40
 #: The letter that stands for byte 0; the other bytes follow in order.
 FIRST_LETTER = 0x4E00
+LETTERS = [chr(FIRST_LETTER + byte) for byte in range(256)]
 
 
 def parse_ranks(content: bytes) -> list[bytes]:
@@ -39,7 +41,7 @@ def parse_ranks(content: bytes) -> list[bytes]:
 
 
 def _letters(data: bytes) -> str:
-    return "".join(chr(FIRST_LETTER + b) for b in data)
+    return "".join(map(LETTERS.__getitem__, data))
 
 
 def build_model(pieces: list[bytes]) -> bytes:
@@ -65,20 +67,30 @@ class ByteEncoder(dict):
         self._whole = {piece: rank for rank, piece in enumerate(pieces)}
         self._split = regex.compile(pattern).findall
 
-    def __missing__(self, match: str) -> bytes:
-        data = match.encode()
-        whole = self._whole.get(data)
-        ids = [whole] if whole is not None else self._encoder.encode(_letters(data))
-        packed = np.array(ids, "<u4").tobytes()
-        if len(match) <= LONGEST_REMEMBERED:
-            self[match] = packed
-        return packed
+    def _learn(self, matches: list[str]) -> None:
+        """Encode new matches, all that need the model in one call."""
+        merged = []
+        for match in matches:
+            whole = self._whole.get(match.encode())
+            if whole is None:
+                merged.append(match)
+            else:
+                self[match] = whole.to_bytes(4, "little")
+        for match, ids in zip(merged, self._encoder.encode([_letters(m.encode()) for m in merged], num_threads=1)):
+            self[match] = struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         if len(self) > REMEMBERED:
             self.clear()
-        return b"".join(map(self.__getitem__, self._split(text)))
+        matches = self._split(text)
+        new = list({match for match in matches if match not in self})
+        self._learn(new)
+        ids = b"".join(map(self.__getitem__, matches))
+        for match in new:
+            if len(match) > LONGEST_REMEMBERED:
+                del self[match]
+        return ids
 
 
 def _encode(
