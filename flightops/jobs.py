@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flightops.operators.materialize import Scratch, materialize
 from flightops.plans import (
     aggregates,
+    airborne,
     book,
     changes,
     facts,
@@ -341,6 +342,12 @@ def missed_connections(spark: SparkSession, folder: str) -> DataFrame:
     return timetable.missed_connections(facts.clean_legs(_legs(spark, folder), extra_columns=arrivals))
 
 
+def carrier_peak_airborne(spark: SparkSession, folder: str) -> DataFrame:
+    """The most flights each carrier had in the air at once, per month."""
+    times = ("scheduled_arrival", "actual_arrival")
+    return airborne.carrier_peak_airborne(facts.clean_legs(_legs(spark, folder), extra_columns=times))
+
+
 # Series, quality checks and scorecards over the star.
 
 

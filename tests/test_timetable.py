@@ -2,28 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
-from flightops.plans import facts, rebooking, timetable
-from flightops.schemas import FLIGHT_LEGS
-
-START = datetime(2017, 3, 6)  # a Monday
-
-
-def at(hours: float) -> datetime:
-    return START + timedelta(hours=hours)
-
-
-def leg(leg_id, origin, dest, leaves, arrives, status="FLOWN", carrier=1, number="0100", late=0.0):
-    """A feed row; ``leaves`` and ``arrives`` are hours after the start, ``late`` hours of delay (None: not reported)."""
-    flown = status == "FLOWN" and late is not None
-    actual = (at(leaves + late), at(arrives + late)) if flown else (None, None)
-    times = (at(leaves), actual[0], at(arrives), actual[1])
-    return (leg_id, carrier, number, origin, dest, *times, status, None, 100.0, at(leaves + 5), None)
-
-
-def clean(spark, rows, *extra):
-    return facts.clean_legs(spark.createDataFrame(rows, FLIGHT_LEGS), extra_columns=extra)
+from flightops.plans import rebooking, timetable
+from tests.made_flights import at, clean, leg
 
 
 def test_timetable_joins_the_days_of_a_service(spark):
