@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +59,33 @@ def test_report_book_writes_every_report_in_its_format(spark, scratch):
         book.run_report_book(spark, star, out)
 
 
+def test_ranked_values_worked_out_by_hand(spark, scratch):
+    found = defaultdict(list)
+    for r in sorted(book.ranked_values(spark, edge_star(spark), os.path.join(scratch, "ranked")).collect()):
+        found[r.report].append(r.value)
+    cancelled, delayed, rates = [15, 8, 5, 4, 1, 0, 0, 0], [12, 5, 4, 1, 1, 0, 0, 0], [25.0, 20.27, 11.25, 3.13, 0.0]
+    assert found == {
+        "busiest_routes": [60, 40, 32, 30, 10, 8, 5, 4],
+        "carriers_on_busiest_routes": [None] * 3,
+        "highest_delay_airports": rates,
+        "lowest_delay_airports": rates[::-1],
+        "most_cancelled_routes": cancelled,
+        "most_delayed_routes": delayed,
+        "route_added_minutes": delayed,
+        "most_cancelled_airport_routes": cancelled,
+        "most_delayed_airport_routes": delayed,
+        "highest_cancel_airports": [100.0, 50.0, 25.0, 25.0, 9.46, 0.0],
+        "lowest_cancel_airports": [0.0, 9.46, 25.0, 25.0, 50.0, 100.0],
+        "top_cancel_reasons": [5, 4],
+        "cancel_reasons_at_worst_airports": [5, 3],
+        # Cancelled among all flights from and to the winner of each month.
+        "worst_airport_by_month": pytest.approx([100 * 12 / 72, 100, 20]),
+        "best_airport_by_month": pytest.approx([0, 37.5, 20]),
+        "worst_airport_by_year_month": pytest.approx([100 * 12 / 72, 100, 25, 50, 20]),
+        "best_airport_by_year_month": pytest.approx([0, 37.5, 0, 50, 20]),
+    }
+
+
 @pytest.mark.parametrize("scale", ["odd", "edge"])
 def test_reports_are_the_same_on_summed_tables(spark, scale):
     star = edge_star(spark) if scale == "edge" else load_star(spark, folder(scale))
