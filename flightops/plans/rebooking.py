@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightops.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_divide
+from flightops.operators.joins import broadcast_if_small
 from flightops.operators.materialize import materialize
 from flightops.plans.facts import CANCELLED
 from flightops.plans.timetable import SHORTEST_CONNECTION
@@ -18,38 +19,60 @@ def _day(at: Column | str) -> Column:
     return floor_divide(F.col(at) if isinstance(at, str) else at, MICROS_PER_DAY)
 
 
-def useful_services(services: DataFrame, longest_wait: int) -> DataFrame:
-    """The services of each route worth waiting for: no later one arrives as early.
+def earliest_arrival(travellers: DataFrame, services: DataFrame, name: str) -> DataFrame:
+    """Add as ``name`` when travellers ready at ``ready`` arrive at the earliest, NULL if nothing leaves any more.
 
-    Takes ``origin_id``, ``dest_id``, ``leaves`` and ``arrives`` and adds ``after``:
-    whoever is ready later than that, and not after ``leaves``, arrives earliest with this
-    service. Nobody is taken to wait longer than ``longest_wait``.
+    Both take ``origin_id`` and ``dest_id``; services have ``leaves`` and ``arrives``. Travellers
+    and services are sorted together by time, so the work doesn't depend on how long anyone waits.
     """
-    route = Window.partitionBy("origin_id", "dest_id")
-    later = route.orderBy(F.desc("leaves")).rowsBetween(Window.unboundedPreceding, -1)
-    times = services.groupBy("origin_id", "dest_id", "leaves").agg(F.min("arrives").alias("arrives"))
-    useful = times.withColumn("_later", F.min("arrives").over(later)).where("_later IS NULL OR arrives < _later")
-    previous = F.lag("leaves").over(route.orderBy("leaves"))
-    return useful.drop("_later").withColumn("after", F.greatest(previous, F.col("leaves") - longest_wait - 1))
+    offers = services.select(
+        "origin_id", "dest_id", F.col("leaves").alias("_at"), F.col("arrives").alias("_arrives"), F.lit(True).alias("_offer")
+    )
+    both = travellers.withColumn("_at", F.col("ready")).unionByName(offers, allowMissingColumns=True)
+    return both.withColumn(name, F.min("_arrives").over(_from_then_on("_at"))).where("_offer IS NULL").drop(
+        "_at", "_arrives", "_offer"
+    )
 
 
-def earliest_arrival(travellers: DataFrame, services: DataFrame, name: str, how: str = "left") -> DataFrame:
-    """Add when travellers ready at ``ready`` arrive with the services of ``useful_services``.
+def _from_then_on(at: str) -> WindowSpec:
+    """The rows of the same route at the same time or later."""
+    route = Window.partitionBy("origin_id", "dest_id").orderBy(F.desc(at))
+    return route.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _backwards(rows: DataFrame, starts: str, ends: str) -> DataFrame:
+    """Journeys or wishes as seen by someone who travels back in time from the destination."""
+    return rows.select(
+        F.col("dest_id").alias("origin_id"), F.col("origin_id").alias("dest_id"),
+        (-F.col(ends)).alias(starts), (-F.col(starts)).alias(ends),
+    )
 
-    The waiting times of a route's services don't overlap, so each traveller meets at most
-    one. They meet by route and day, which spreads busy routes over all their days.
+
+def ways_with_change(wanted: DataFrame, services: DataFrame, slack: int) -> DataFrame:
+    """For each first leg that leaves while its route is ``wanted``, the earliest arrival with one change.
+
+    ``wanted`` has ``origin_id``, ``dest_id`` and the times ``ready`` and ``until`` between which
+    somebody wants to travel; a first leg may leave up to ``slack`` later. First legs are looked
+    up by airport and day, and only within the hours wanted on that day.
     """
-    waits = F.explode(F.sequence(_day(F.col("after") + 1), _day("leaves")))
-    offers = services.select(
-        F.col("origin_id").alias("_from"), F.col("dest_id").alias("_to"), waits.alias("_day"),
-        F.col("after").alias("_after"), F.col("leaves").alias("_leaves"), F.col("arrives").alias(name),
+    latest = F.col("until") + slack
+    days = F.explode(F.sequence(_day("ready"), _day(latest)))
+    hours = (
+        wanted.where(F.col("ready") <= latest)
+        .select(F.col("origin_id").alias("start_id"), "dest_id", "ready", latest.alias("latest"), days.alias("day"))
+        .groupBy("start_id", "dest_id", "day")
+        .agg(F.min("ready").alias("earliest"), F.max("latest").alias("latest"))
     )
-    ready = F.col("ready")
-    meets = (
-        (F.col("origin_id") == F.col("_from")) & (F.col("dest_id") == F.col("_to")) & (_day(ready) == F.col("_day"))
-        & (ready > F.col("_after")) & (ready <= F.col("_leaves"))
+    first = services.select(
+        F.col("origin_id").alias("start_id"),
+        F.col("dest_id").alias("origin_id"),
+        F.col("leaves").alias("started"),
+        (F.col("arrives") + SHORTEST_CONNECTION * MICROS_PER_MINUTE).alias("ready"),
+        _day("leaves").alias("day"),
     )
-    return travellers.join(offers, meets, how).drop("_from", "_to", "_day", "_after", "_leaves")
+    changing = first.join(hours, ["start_id", "day"]).where("started BETWEEN earliest AND latest").drop("day", "earliest")
+    onward = earliest_arrival(changing, services, "arrives").where("arrives <= latest")
+    return onward.select(F.col("start_id").alias("origin_id"), "dest_id", F.col("started").alias("leaves"), "arrives")
 
 
 def rebook_cancelled(clean: DataFrame) -> DataFrame:
@@ -60,45 +83,43 @@ def rebook_cancelled(clean: DataFrame) -> DataFrame:
     flight. ``new_arrival``, ``changes`` and ``added_minutes`` are NULL if that would bring
     them more than 72 hours late, or not at all.
 
-    First legs are followed only to destinations with a cancellation in the days before, so
-    the work grows with the flights and not with the pairs of flights.
+    Changes are only looked for until the next direct flight arrives, and from the quieter
+    end of the route: from the origin onwards or from the destination backwards. So a hub's
+    flights are not paired with all the places that its cancelled flights were bound for.
     """
-    legs = materialize(
-        clean.select(
-            "leg_id", "origin_id", "dest_id",
-            F.unix_micros("scheduled_departure").alias("leaves"),
-            F.unix_micros("scheduled_arrival").alias("arrives"),
-            (F.col("status") == CANCELLED).alias("cancelled"),
-        )
+    legs = clean.select(
+        "leg_id", "origin_id", "dest_id",
+        F.unix_micros("scheduled_departure").alias("leaves"),
+        F.unix_micros("scheduled_arrival").alias("arrives"),
+        (F.col("status") == CANCELLED).alias("cancelled"),
     )
-    # Bounds every wait, even where a leg is scheduled to arrive before it leaves.
-    longest_leg = legs.agg(F.max(F.abs(F.col("arrives") - F.col("leaves")))).first()[0] or 0
-    longest_wait = LATEST_ARRIVAL_HOURS * MICROS_PER_HOUR + 3 * longest_leg
+    flown_arrival = F.when(~F.col("cancelled"), F.col("arrives"))
+    legs = materialize(legs.withColumn("direct", F.min(flown_arrival).over(_from_then_on("leaves"))))
+    # A flown leg is no use if a later one arrives earlier.
+    services = legs.where("NOT cancelled AND arrives = direct").select("origin_id", "dest_id", "leaves", "arrives")
+    # Only legs scheduled to arrive before they leave let a way start after its end.
+    slack = 2 * max(services.agg(F.max(F.col("leaves") - F.col("arrives"))).first()[0] or 0, 0)
 
+    limit = F.col("arrives") + LATEST_ARRIVAL_HOURS * MICROS_PER_HOUR
     cancelled = legs.where("cancelled").withColumnRenamed("leaves", "ready").drop("cancelled")
-    direct = useful_services(legs.where("NOT cancelled"), longest_wait)
-    days = F.explode(F.sequence(_day("ready"), _day(F.col("ready") + longest_wait)))
-    wanted = cancelled.select(F.col("origin_id").alias("start_id"), "dest_id", days.alias("day")).distinct()
-    changing = direct.select(
-        F.col("origin_id").alias("start_id"),
-        F.col("dest_id").alias("origin_id"),
-        F.col("leaves").alias("started"),
-        (F.col("arrives") + SHORTEST_CONNECTION * MICROS_PER_MINUTE).alias("ready"),
-        _day("leaves").alias("day"),
-    ).join(wanted, ["start_id", "day"])
-    onward = earliest_arrival(changing, direct, "arrives", "inner")
-    one_change = useful_services(
-        onward.select(F.col("start_id").alias("origin_id"), "dest_id", F.col("started").alias("leaves"), "arrives"),
-        longest_wait,
+    departures = broadcast_if_small(services.groupBy("origin_id").agg(F.count(F.lit(1)).alias("departures")))
+    arrivals = broadcast_if_small(services.groupBy("dest_id").agg(F.count(F.lit(1)).alias("arrivals")))
+    wanted = (
+        cancelled.select("origin_id", "dest_id", "ready", F.least("direct", limit).alias("until"))
+        .join(departures, "origin_id")
+        .join(arrivals, "dest_id")
     )
+    onwards = ways_with_change(wanted.where("departures <= arrivals"), services, slack)
+    back = ways_with_change(
+        _backwards(wanted.where("departures > arrivals"), "ready", "until"), _backwards(services, "leaves", "arrives"), slack
+    )
+    one_change = onwards.unionByName(_backwards(back, "leaves", "arrives"))
 
-    found = earliest_arrival(earliest_arrival(cancelled, direct, "_direct"), one_change, "_changed")
-    limit = F.col("arrives") + LATEST_ARRIVAL_HOURS * MICROS_PER_HOUR
-    new_arrival = F.least("_direct", "_changed")
-    in_time = found.withColumn("_new", F.when(new_arrival <= limit, new_arrival))
-    return in_time.select(
+    new_arrival = F.least("direct", "changed")
+    found = earliest_arrival(cancelled, one_change, "changed").withColumn("_new", F.when(new_arrival <= limit, new_arrival))
+    return found.select(
         "leg_id",
         F.timestamp_micros("_new").alias("new_arrival"),
-        F.when(F.col("_new") == F.col("_direct"), 0).when(F.col("_new").isNotNull(), 1).alias("changes"),
+        F.when(F.col("_new") == F.col("direct"), 0).when(F.col("_new").isNotNull(), 1).alias("changes"),
         floor_divide(F.col("_new") - F.col("arrives"), MICROS_PER_MINUTE).alias("added_minutes"),
     )

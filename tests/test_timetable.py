@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date, timedelta
 
 from flightops.plans import rebooking, timetable
@@ -82,3 +83,48 @@ def test_rebooking_waits_three_days_and_no_longer(spark):
 def test_rebooking_without_flights(spark):
     assert rebooked(spark, []) == []
     assert rebooked(spark, [leg(1, 10, 20, 8, 9, "CANCELLED")]) == [(1, None, None, None)]
+
+
+def test_rebooking_matches_trying_every_way(spark):
+    """Random flights; some are scheduled to arrive before they leave, as a feed may say."""
+    draw = random.Random(5)
+    rows = []
+    for number in range(160):
+        origin, dest = draw.sample((10, 10, 10, 20, 30, 40, 50), 2)
+        leaves = draw.randrange(0, 400) / 2
+        status = draw.choice(("FLOWN", "FLOWN", "CANCELLED"))
+        rows.append(leg(number, origin, dest, leaves, leaves + draw.choice((-6, 0.5, 1, 2, 5)), status))
+    legs = [(r[0], r[3], r[4], r[5], r[7], r[9]) for r in rows]
+    flown = [r for r in legs if r[5] == "FLOWN"]
+    expected = []
+    for number, origin, dest, leaves, arrives, status in legs:
+        if status == "FLOWN":
+            continue
+        first = [f for f in flown if f[1] == origin and f[3] >= leaves]
+        ways = [(f[4], 0) for f in first if f[2] == dest]
+        ways += [
+            (g[4], 1)
+            for f in first
+            for g in flown
+            if (g[1], g[2]) == (f[2], dest) and g[3] >= f[4] + timedelta(minutes=30)
+        ]
+        arrival, changes = min((w for w in ways if w[0] <= arrives + timedelta(hours=72)), default=(None, None))
+        expected.append((number, arrival, changes, arrival and (arrival - arrives) // timedelta(minutes=1)))
+    assert {0, 1} <= {changes for _, _, changes, _ in expected}
+    assert rebooked(spark, rows) == expected
+
+
+def test_rebooking_does_not_pair_a_hubs_flights_with_its_cancellations(spark, monkeypatch):
+    followed = []
+    look_up = rebooking.earliest_arrival
+
+    def counted(travellers, *others):
+        followed.append(travellers.count())
+        return look_up(travellers, *others)
+
+    monkeypatch.setattr(rebooking, "earliest_arrival", counted)
+    places = range(100, 140)
+    rows = [leg(place, 10, place, 8, 9, "CANCELLED") for place in places]
+    rows += [leg(1000 + place, 10, place, 30, 31) for place in places]
+    assert rebooked(spark, rows) == [(place, at(31), 0, 1320) for place in places]
+    assert sum(followed) <= 2 * len(rows)
