@@ -43,6 +43,8 @@ FEATURE_KEYS: tuple[tuple[str, ...], ...] = (
     ("weekday",),
 )
 
+KEY_COLUMNS = tuple(sorted({column for keys in FEATURE_KEYS for column in keys}))
+
 # Raw feed columns the models read beyond the clean legs.
 RAW_FEATURES = ("flight_number",)
 
@@ -53,9 +55,9 @@ FOLDS = 5
 # Optimiser iterations of the logistic model; a dozen features converge well within this.
 # The delay model solves its least-squares problem directly in one pass over the data.
 MAX_ITERATIONS = 40
-# Statistics tables up to this many keys are broadcast to the rows they annotate. A key
-# takes about 200 bytes, so all tables together stay below 200 MB.
-STATS_BROADCAST_ROWS = 100_000
+# The smallest statistics tables, up to this many keys in all, are broadcast to the rows they
+# annotate. A key takes about 200 bytes, so they stay below 200 MB together.
+STATS_BROADCAST_ROWS = 1_000_000
 
 
 def schedule_features(legs: DataFrame) -> DataFrame:
@@ -76,24 +78,30 @@ def _feature_name(keys: Sequence[str]) -> str:
 
 @dataclass(frozen=True)
 class Encoding:
-    """Per-key sums and counts of a target over the training rows, and its overall mean."""
+    """Per-key features learned from the training rows, and the feature of unseen keys.
+
+    Each table holds ``_means`` per key: one feature for each fold, learned without the rows
+    of that fold, and last the one learned from all rows. Tables to shuffle for come first.
+    """
 
-    prior: float
+    unseen: Column
     tables: tuple[tuple[tuple[str, ...], DataFrame], ...]
 
 
-def learn_encoding(train: DataFrame, target: str, scratch: Scratch) -> Encoding:
-    """Sum and count of ``target`` per key of ``FEATURE_KEYS``, overall and per fold.
+def learn_encoding(train: DataFrame, target: str, scratch: Scratch, transform=None) -> Encoding:
+    """The smoothed mean of ``target`` per key of ``FEATURE_KEYS``, overall and without each fold.
+
+    ``transform`` maps the smoothed mean to the feature (e.g. log-odds).
 
     One pass over the rows aggregates all keys as grouping sets, and the result is
-    written once. One more small job counts the keys of each table; small tables are
-    broadcast, so the rows they annotate are not shuffled for them.
+    written once. One more small job counts the keys of each table; the smallest are
+    broadcast, so the rows they annotate are not shuffled for them. For larger ones the
+    rows are shuffled but not sorted, as each task's share of the keys fits its memory.
     """
-    columns = sorted({c for keys in FEATURE_KEYS for c in keys})
     y, own = F.col(target), [F.col("_fold") == fold for fold in range(FOLDS)]
     statistics = scratch.keep(
         train.withColumn("_fold", _fold())
-        .groupingSets([list(keys) for keys in FEATURE_KEYS], *columns)
+        .groupingSets([list(keys) for keys in FEATURE_KEYS], *KEY_COLUMNS)
         .agg(
             F.grouping_id().alias("_set"),
             F.sum(y).alias("_sum"),
@@ -103,40 +111,45 @@ def learn_encoding(train: DataFrame, target: str, scratch: Scratch) -> Encoding:
         )
     )
     sizes = statistics.groupBy("_set").agg(F.count(F.lit(1)).alias("keys"), F.sum("_sum") / F.sum("_count"))
-    known = {number: (size, mean) for number, size, mean in sizes.collect()}
-    tables = []
-    for keys in FEATURE_KEYS:
-        # Spark numbers a grouping set by the columns that it leaves out, the last one being 1.
-        number = sum(1 << place for place, column in enumerate(reversed(columns)) if column not in keys)
-        table = statistics.where(F.col("_set") == number).select(*keys, "_sum", "_count", "_fold_sums", "_fold_counts")
-        small = known.get(number, (0, None))[0] <= STATS_BROADCAST_ROWS
-        tables.append((keys, F.broadcast(table) if small else table))
-    return Encoding(next((mean for _, mean in known.values()), 0.0), tuple(tables))
-
-
-def apply_encoding(
-    encoding: Encoding, rows: DataFrame, transform=None, out_of_fold: bool = False
-) -> tuple[DataFrame, list[str]]:
+    known = {number: (keys, mean) for number, keys, mean in sizes.collect()}
+    prior = next((mean for _, mean in known.values()), 0.0)
+
+    def feature(total: Column, count: Column) -> Column:
+        smoothed = (total + SMOOTHING * prior) / (count + SMOOTHING)
+        return transform(smoothed) if transform else smoothed
+
+    total, count = F.col("_sum"), F.col("_count")
+    without = [feature(total - F.get("_fold_sums", F.lit(i)), count - F.get("_fold_counts", F.lit(i))) for i in range(FOLDS)]
+    means = F.array(*without, feature(total, count)).alias("_means")
+    # Spark numbers a grouping set by the columns that it leaves out, the last one being 1.
+    numbers = {
+        keys: sum(1 << place for place, column in enumerate(reversed(KEY_COLUMNS)) if column not in keys)
+        for keys in FEATURE_KEYS
+    }
+    size = {keys: known.get(number, (0, None))[0] for keys, number in numbers.items()}
+    small, large, so_far = [], [], 0
+    for keys in sorted(FEATURE_KEYS, key=size.get):
+        table = statistics.where(F.col("_set") == numbers[keys]).select(*keys, means)
+        so_far += size[keys]
+        if so_far <= STATS_BROADCAST_ROWS:
+            small.append((keys, F.broadcast(table)))
+        else:
+            large.append((keys, table.hint("shuffle_hash")))
+    return Encoding(feature(F.lit(0.0), F.lit(0)), (*large, *small))
+
+
+def apply_encoding(encoding: Encoding, rows: DataFrame, out_of_fold: bool = False) -> tuple[DataFrame, list[str]]:
     """Add one feature per key: the smoothed mean of the target over the training rows
     sharing the key (the overall mean for unseen keys).
 
     With ``out_of_fold`` (for the training rows themselves) a row's statistic leaves
     out the rows of its own fold, so a model cannot learn from a row's own label.
-    ``transform`` maps the smoothed mean to the feature (e.g. log-odds).
     """
-    out, names = rows, []
-    for keys, statistics in encoding.tables:
-        name = _feature_name(keys)
-        out = out.join(statistics, list(keys), "left")
-        total, count = F.col("_sum"), F.col("_count")
-        if out_of_fold:
-            total, count = total - F.get("_fold_sums", _fold()), count - F.get("_fold_counts", _fold())
-        total, count = F.coalesce(total, F.lit(0.0)), F.coalesce(count, F.lit(0))
-        smoothed = (total + SMOOTHING * encoding.prior) / (count + SMOOTHING)
-        out = out.withColumn(name, transform(smoothed) if transform else smoothed)
-        out = out.drop("_sum", "_count", "_fold_sums", "_fold_counts")
-        names.append(name)
-    return out, names
+    out = rows.withColumn("_place", _fold() if out_of_fold else F.lit(FOLDS))
+    for keys, means in encoding.tables:
+        feature = F.coalesce(F.get("_means", F.col("_place")), encoding.unseen)
+        out = out.join(means, list(keys), "left").withColumn(_feature_name(keys), feature).drop("_means")
+    return out.drop("_place"), [_feature_name(keys) for keys in FEATURE_KEYS]
 
 
 def _fold() -> Column:
@@ -157,12 +170,13 @@ def _predict(
     passes over them do not repeat the joins. Only the result stays.
     """
     with Scratch(clean.sparkSession) as scratch:
-        legs = scratch.keep(schedule_features(clean).withColumn("label", label.cast("double")))
+        features = ("leg_id", "scheduled_departure", *KEY_COLUMNS, "log_distance")
+        legs = scratch.keep(schedule_features(clean).select(*features, label.cast("double").alias("label")))
         before = F.col("scheduled_departure") < F.lit(cutoff)
         train = legs.where(before & F.col("label").isNotNull())
-        encoding = learn_encoding(train, "label", scratch)
-        known, names = apply_encoding(encoding, train, transform, out_of_fold=True)
-        asked, _ = apply_encoding(encoding, legs.where(~before), transform)
+        encoding = learn_encoding(train, "label", scratch, transform)
+        known, names = apply_encoding(encoding, train, out_of_fold=True)
+        asked, _ = apply_encoding(encoding, legs.where(~before))
         assembler = VectorAssembler(inputCols=[*names, "log_distance"], outputCol="features")
         model = estimator.fit(scratch.keep(assembler.transform(known).select("features", "label")))
         return materialize(model.transform(assembler.transform(asked)).select("leg_id", prediction))

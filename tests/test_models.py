@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from flightops.operators.materialize import Scratch
 from flightops.plans import facts, models
 from flightops.sources.files import read_table
 from tests.conftest import folder
@@ -41,3 +42,24 @@ def test_delay_prediction_beats_the_training_mean(clean):
         F.avg((F.lit(mean) - F.col("delay_minutes")) ** 2).alias("baseline"),
     ).first()
     assert errors.model < errors.baseline
+
+
+def test_statistics_too_large_to_broadcast_give_the_same_features_without_sorting(spark, clean, monkeypatch):
+    rows = models.schedule_features(clean).withColumn("label", F.col("delay_minutes").cast("double")).where("label IS NOT NULL")
+
+    def features(scratch):
+        found, names = models.apply_encoding(models.learn_encoding(rows, "label", scratch), rows, out_of_fold=True)
+        return found.select("leg_id", "recorded_at", *names)
+
+    with Scratch(spark) as scratch:
+        broadcast = features(scratch)
+        monkeypatch.setattr(models, "STATS_BROADCAST_ROWS", 100)
+        shuffled = features(scratch)
+        limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+        assert broadcast.exceptAll(shuffled).count() == 0 == shuffled.exceptAll(broadcast).count()
