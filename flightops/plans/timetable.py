missed_connections: clean the feed once and look for connections in two periods

Symptom: missed_connections shuffled many times the size of the feed that it read.
Evidence: On 1.7 million legs (70 MB) it wrote 642 MB of shuffle data: the distinct feed was computed twice, once for arrivals and once for departures (127 MB each), and every arrival was copied to four or five hours to meet its departures (229 MB).
Fix: Legs are cleaned, counted and written once with the columns that both ends need. Time is cut into periods as long as the wait for a connection, so an arrival goes to two of them.
Effect: at 1 GB of input CPU 564 -> 391 s, shuffle 6.88 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.28 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2417 -> 1567 s, shuffle 41.24 -> 23.06 GB, spill 0.00 -> 0.00 GB, read 8.30 -> 7.70 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 519 -> 358 s, shuffle 6.86 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.28 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightops.functions.arithmetic import integral_divide, pct_half_up
-from flightops.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_divide, utc_date
+from flightops.functions.time import MICROS_PER_DAY, MICROS_PER_MINUTE, floor_divide, utc_date
+from flightops.operators.materialize import materialize
 from flightops.plans.facts import CANCELLED
 
 SERVICE = ("carrier_id", "flight_number", "origin_id", "dest_id", "departs")
@@ -54,46 +55,47 @@ def missed_connections(clean: DataFrame) -> DataFrame:
     the departures scheduled 30 to 240 minutes later that do not lead back to where it came
     from. It was missed if less than 30 minutes were left between the actual times.
 
-    Legs that are alike in all of this are counted first and joined as one. Departures are
-    keyed by carrier, airport and hour, and arrivals by each hour they may connect in, so a
-    busy airport is spread over as many keys as it has hours.
+    Legs that are alike in all of this are counted and written once, and joined as one.
+    Time is cut into periods as long as an arrival's wait for connections, so these lie in
+    two periods, and a busy airport is spread over as many keys as it has periods.
     """
-    cancelled = (F.col("status") == CANCELLED).alias("cancelled")
-
-    def alike(legs: DataFrame, count: str) -> DataFrame:
-        return legs.groupBy(*legs.columns).agg(F.count(F.lit(1)).alias(count))
+    legs = clean.select(
+        "carrier_id",
+        "origin_id",
+        "dest_id",
+        F.unix_micros("scheduled_departure").alias("leaves"),
+        F.unix_micros("actual_departure").alias("left"),
+        F.unix_micros("scheduled_arrival").alias("due"),
+        F.unix_micros("actual_arrival").alias("arrived"),
+        (F.col("status") == CANCELLED).alias("cancelled"),
+    )
+    legs = materialize(legs.groupBy(*legs.columns).agg(F.count(F.lit(1)).alias("legs")))
 
-    arrivals = alike(
-        clean.select(
-            "carrier_id",
-            F.col("dest_id").alias("airport_id"),
-            F.col("origin_id").alias("came_from"),
-            F.unix_micros("scheduled_arrival").alias("due"),
-            F.unix_micros("actual_arrival").alias("arrived"),
-            cancelled,
-        ),
-        "arrivals",
+    first, last = (F.col("due") + minutes * MICROS_PER_MINUTE for minutes in (SHORTEST_CONNECTION, LONGEST_CONNECTION))
+    length = (LONGEST_CONNECTION - SHORTEST_CONNECTION) * MICROS_PER_MINUTE
+    period = floor_divide(first, length)
+    arrivals = legs.select(
+        "carrier_id",
+        F.col("dest_id").alias("airport_id"),
+        F.explode(F.array(period, period + 1)).alias("period"),
+        F.col("origin_id").alias("came_from"),
+        "due",
+        "arrived",
+        "cancelled",
+        F.col("legs").alias("arrivals"),
     )
-    departures = alike(
-        clean.select(
-            "carrier_id",
-            F.col("origin_id").alias("airport_id"),
-            F.col("dest_id").alias("goes_to"),
-            F.unix_micros("scheduled_departure").alias("leaves"),
-            F.unix_micros("actual_departure").alias("left"),
-            cancelled.alias("next_cancelled"),
-        ),
-        "departures",
+    departures = legs.select(
+        "carrier_id",
+        F.col("origin_id").alias("airport_id"),
+        floor_divide(F.col("leaves"), length).alias("period"),
+        F.col("dest_id").alias("goes_to"),
+        "leaves",
+        "left",
+        F.col("cancelled").alias("next_cancelled"),
+        F.col("legs").alias("departures"),
     )
-    first, last = (F.col("due") + minutes * MICROS_PER_MINUTE for minutes in (SHORTEST_CONNECTION, LONGEST_CONNECTION))
-    hours = F.sequence(floor_divide(first, MICROS_PER_HOUR), floor_divide(last, MICROS_PER_HOUR))
-    pairs = (
-        arrivals.withColumn("hour", F.explode(hours))
-        .join(
-            departures.withColumn("hour", floor_divide(F.col("leaves"), MICROS_PER_HOUR)),
-            ["carrier_id", "airport_id", "hour"],
-        )
-        .where(F.col("leaves").between(first, last) & (F.col("goes_to") != F.col("came_from")))
+    pairs = arrivals.join(departures, ["carrier_id", "airport_id", "period"]).where(
+        F.col("leaves").between(first, last) & (F.col("goes_to") != F.col("came_from"))
     )
     number = F.col("arrivals") * F.col("departures")
     broken = F.col("cancelled") | F.col("next_cancelled")

@@ -5,8 +5,8 @@ from __future__ import annotations
 import random
 from datetime import date, timedelta
 
-from flightops.plans import rebooking, timetable
-from tests.made_flights import at, clean, leg
+from flightops.plans import facts, rebooking, timetable
+from tests.made_flights import at, clean, leg, raw
 
 
 def test_timetable_joins_the_days_of_a_service(spark):
@@ -44,6 +44,49 @@ def test_connections_break_by_delay_and_cancellation(spark):
     assert [tuple(r) for r in found] == [(50, 7, 4, 2, 1, 50.0)]
 
 
+def test_connections_match_trying_every_pair(spark):
+    """Random flights on a grid of half hours, so many connections are as short or as long as allowed."""
+    draw = random.Random(3)
+    rows = []
+    for number in range(300):
+        origin, dest = draw.choices((10, 10, 20, 30), k=2)
+        leaves = draw.randrange(0, 60) / 2
+        status, late = draw.choice(("FLOWN", "FLOWN", "CANCELLED")), draw.choice((None, -0.5, 0.0, 0.0, 2.0))
+        carrier = draw.choice((1, 1, 2, None))
+        row = list(leg(number, origin, dest, leaves, leaves + 1, status, carrier=carrier, late=late))
+        if not number % 10:
+            row[draw.choice((5, 7))] = None  # departs or arrives at no known time
+        rows += [tuple(row)] * draw.choice((1, 1, 2))
+        if not number % 7:
+            rows.append((1000 + number, *row[1:]))  # reported under a second record id
+    expected = {}
+    legs = sorted(set(rows), key=str)
+    for a in legs:
+        for b in legs:
+            known = None not in (a[1], a[7], b[5]) and a[1] == b[1]
+            if not known or a[4] != b[3] or b[4] == a[3] or not timedelta(minutes=30) <= b[5] - a[7] <= timedelta(minutes=240):
+                continue
+            counts = expected.setdefault(a[4], [0, 0, 0, 0])
+            counts[0] += 1
+            if "CANCELLED" in (a[9], b[9]):
+                counts[1] += 1
+            elif None not in (a[8], b[6]):
+                counts[2] += 1
+                counts[3] += b[6] - a[8] < timedelta(minutes=30)
+    found = timetable.missed_connections(clean(spark, rows, "scheduled_arrival", "actual_arrival")).collect()
+    assert len(expected) == 3
+    assert {r.airport_id: [r.connections, r.cancelled, r.reported, r.missed] for r in found} == expected
+
+
+def test_connections_clean_the_feed_once(spark, scratch):
+    feed = f"{scratch}/feed"
+    raw(spark, [leg(1, 10, 50, 8, 9), leg(2, 50, 20, 10, 11)]).write.parquet(feed)
+    legs = facts.clean_legs(spark.read.parquet(feed), ("scheduled_arrival", "actual_arrival"))
+    found = timetable.missed_connections(legs)
+    assert [tuple(r) for r in found.collect()] == [(50, 1, 0, 1, 0, 0.0)]
+    assert not any(feed in file for file in found.inputFiles())  # both ends read the cleaned legs
+
+
 def rebooked(spark, rows):
     found = rebooking.rebook_cancelled(clean(spark, rows, "scheduled_arrival")).collect()
     return sorted((tuple(r) for r in found), key=lambda r: r[0])
