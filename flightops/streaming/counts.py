@@ -66,7 +66,7 @@ def start_hourly_departures(
     landed, windows, latest = (os.path.join(state, name) for name in ("landed_legs", WINDOWS, LATEST))
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        new, _ = land_new_rows(batch, landed, batch_id)
+        new = land_new_rows(batch, landed, batch_id)
         horizon = None
         if batch_id:  # what all earlier micro-batches reached stands with the last of them
             horizon = spark.read.schema("latest long").parquet(os.path.join(latest, f"batch={batch_id - 1}")).first()[0]

flight_facts_stream: write the first batch straight to the store

Symptom: flight_facts_stream went over its first batch, often the whole feed so far, again and again before the facts were written.
Evidence: On 1.7 million legs the batch was cached whole, read once for its months and once to store it, although only later batches are compared with stored rows. The fact sums of that batch were then summed again, although they were complete.
Fix: The first batch goes from the removal of repeats to the store and its sums to the fact table. Later batches still are compared with stored rows, but rebuild only months in which they have new rows. hourly_departures_stream stores its rows the same way.
Effect: at 1 GB of input CPU 504 -> 382 s, shuffle 3.09 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 0.99 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1743 -> 1278 s, shuffle 19.05 -> 18.40 GB, spill 0.00 -> 0.00 GB, read 19.93 -> 5.84 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 499 -> 382 s, shuffle 3.27 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 1.02 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -11,8 +11,8 @@ watermark may drop anything. Each micro-batch ``n``:
 2. adds those new rows to the landed store and their fact sums to the delta store
    (both written anew if the batch runs again). Both keep the number of files per month
    small however many micro-batches there were (``streaming.batch_store``);
-3. rebuilds each touched month of the fact table as the sum of that month's deltas
-   and replaces exactly those months (dynamic partition overwrite).
+3. rebuilds each month of the fact table that has new rows as the sum of that month's
+   deltas and replaces exactly those months (dynamic partition overwrite).
 
 Step 1 only looks at batches before ``n``, so replaying a batch after a failure or a
 restart recomputes the same rows, deltas and months; progress lives in the stream
@@ -59,26 +59,31 @@ def in_months(months: list[tuple[int, int]]) -> Column:
     return reduce(or_, [(F.col("year") == year) & (F.col("month") == month) for year, month in months])
 
 
+def _months(rows: DataFrame) -> list[tuple[int, int]]:
+    """The (year, month) pairs of ``rows``, a list bounded by the calendar."""
+    return sorted((r.year, r.month) for r in rows.select("year", "month").distinct().collect())
+
+
 def land_new_rows(
     batch: DataFrame, landed: str, batch_id: int, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> tuple[DataFrame, list[tuple[int, int]]]:
-    """Land the valid rows of a micro-batch that no earlier batch landed.
+) -> DataFrame:
+    """Land and return the valid rows of a micro-batch that no earlier batch landed.
 
-    They are added to the store at ``landed``, anew if the batch runs again. Returns them
-    and the (year, month) pairs of the batch's valid rows, a list bounded by the calendar.
-    Only landed rows of these months are read.
+    They are added to the store at ``landed``, anew if the batch runs again. Only landed rows
+    of the batch's months are read. The first batch, often the whole feed so far, has
+    nothing to be compared with and goes straight to the store.
     """
     columns = FLIGHT_LEGS.fieldNames()
     year, month = utc_year("scheduled_departure").alias("year"), utc_month("scheduled_departure").alias("month")
     rows = batch.where(is_valid_leg()).select(*columns).distinct().select(*columns, year, month)
     store = BatchStore(batch.sparkSession, landed, rows.schema)
+    if batch_id == 0:
+        return store.add(batch_id, rows)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        months = sorted((r.year, r.month) for r in rows.select("year", "month").distinct().collect())
-        new = rows
-        if months and batch_id:
-            new = _unseen(rows, store.before(batch_id).where(in_months(months)), broadcast_rows)
-        return store.add(batch_id, new), months
+        months = _months(rows)
+        new = _unseen(rows, store.before(batch_id).where(in_months(months)), broadcast_rows) if months else rows
+        return store.add(batch_id, new)
     finally:
         rows.unpersist()
 
@@ -101,10 +106,13 @@ def _upsert_batch(spark: SparkSession, state: str, broadcast_rows: int):
     facts = os.path.join(state, FACTS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new, months = land_new_rows(batch, landed, batch_id, broadcast_rows)
-        deltas.add(batch_id, build_flight_facts(split_feed(new.select(*FLIGHT_LEGS.fieldNames()))[0]))
-        if months:
-            write_months(_sum_facts(deltas.before(batch_id + 1).where(in_months(months))), facts)
+        new = land_new_rows(batch, landed, batch_id, broadcast_rows)
+        sums = deltas.add(batch_id, build_flight_facts(split_feed(new.select(*FLIGHT_LEGS.fieldNames()))[0]))
+        if sums.isEmpty():
+            return
+        if batch_id:
+            sums = _sum_facts(deltas.before(batch_id + 1).where(in_months(_months(sums))))
+        write_months(sums, facts)
 
     return apply
 
