cancelled_flight_rebooking: count an airport's flights from its routes

Symptom: cancelled_flight_rebooking read the table of all flights twelve times after writing it.
Evidence: On 1.7 million legs it read 22.1 million rows. Five of these scans only counted departures and arrivals per airport or looked for legs that arrive before they leave.
Fix: Flights are summed per route once, and these small sums give the counts per airport and the longest time that a leg arrives before it leaves. Flown legs that a later one overtakes are no longer written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 637 -> 648 s, shuffle 5.17 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 2.94 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5583 -> 5554 s, shuffle 56.45 -> 56.45 GB, spill 0.54 -> 0.54 GB, read 25.73 -> 17.51 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 674 -> 569 s, shuffle 4.61 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 2.83 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -86,6 +86,8 @@ def rebook_cancelled(clean: DataFrame) -> DataFrame:
     Changes are only looked for until the next direct flight arrives, and from the quieter
     end of the route: from the origin onwards or from the destination backwards. So a hub's
     flights are not paired with all the places that its cancelled flights were bound for.
+
+    Flights are summed per route once; how busy an airport is follows from its routes.
     """
     legs = clean.select(
         "leg_id", "origin_id", "dest_id",
@@ -94,16 +96,22 @@ def rebook_cancelled(clean: DataFrame) -> DataFrame:
         (F.col("status") == CANCELLED).alias("cancelled"),
     )
     flown_arrival = F.when(~F.col("cancelled"), F.col("arrives"))
-    legs = materialize(legs.withColumn("direct", F.min(flown_arrival).over(_from_then_on("leaves"))))
+    legs = legs.withColumn("direct", F.min(flown_arrival).over(_from_then_on("leaves")))
     # A flown leg is no use if a later one arrives earlier.
-    services = legs.where("NOT cancelled AND arrives = direct").select("origin_id", "dest_id", "leaves", "arrives")
+    legs = materialize(legs.where("cancelled OR arrives = direct"))
+    services = legs.where("NOT cancelled").select("origin_id", "dest_id", "leaves", "arrives")
+    routes = materialize(
+        services.groupBy("origin_id", "dest_id").agg(
+            F.count(F.lit(1)).alias("flights"), F.max(F.col("leaves") - F.col("arrives")).alias("ahead")
+        )
+    )
     # Only legs scheduled to arrive before they leave let a way start after its end.
-    slack = 2 * max(services.agg(F.max(F.col("leaves") - F.col("arrives"))).first()[0] or 0, 0)
+    slack = 2 * max(routes.agg(F.max("ahead")).first()[0] or 0, 0)
 
     limit = F.col("arrives") + LATEST_ARRIVAL_HOURS * MICROS_PER_HOUR
     cancelled = legs.where("cancelled").withColumnRenamed("leaves", "ready").drop("cancelled")
-    departures = broadcast_if_small(services.groupBy("origin_id").agg(F.count(F.lit(1)).alias("departures")))
-    arrivals = broadcast_if_small(services.groupBy("dest_id").agg(F.count(F.lit(1)).alias("arrivals")))
+    departures = broadcast_if_small(routes.groupBy("origin_id").agg(F.sum("flights").alias("departures")))
+    arrivals = broadcast_if_small(routes.groupBy("dest_id").agg(F.sum("flights").alias("arrivals")))
     wanted = (
         cancelled.select("origin_id", "dest_id", "ready", F.least("direct", limit).alias("until"))
         .join(departures, "origin_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import date, timedelta
 
 from flightops.plans import facts, rebooking, timetable
@@ -157,6 +158,24 @@ def test_rebooking_matches_trying_every_way(spark):
     assert rebooked(spark, rows) == expected
 
 
+def test_rebooking_counts_an_airports_flights_from_its_routes(spark, capsys):
+    rows = [leg(1, 10, 20, 8, 9, "CANCELLED"), leg(2, 10, 30, 8, 9), leg(3, 30, 20, 10, 11)]
+    found = rebooking.rebook_cancelled(clean(spark, rows, "scheduled_arrival"))
+    found.explain("extended")
+    plan = capsys.readouterr().out.partition("== Optimized Logical Plan ==")[2].partition("== Physical Plan ==")[0]
+    flights = re.findall(r"Relation \[leg_id[^]]*leaves", plan)
+    # As cancelled flight, first and second leg, onwards and backwards; and once for the result.
+    assert len(flights) == 7
+
+
+def test_rebooking_keeps_flights_without_times_apart(spark):
+    """Flights whose scheduled times are missing (made up here) are no way to travel and find none."""
+    rows = [list(leg(n, 10, 20, 8 + n, 9 + n, "FLOWN" if n > 2 else "CANCELLED")) for n in range(1, 6)]
+    rows[1][7] = rows[2][7] = None  # a cancelled and a flown leg arrive at no known time
+    rows[3][5] = None  # a flown leg leaves at no known time
+    assert rebooked(spark, [tuple(r) for r in rows]) == [(1, at(14), 0, 240), (2, None, None, None)]
+
+
 def test_rebooking_does_not_pair_a_hubs_flights_with_its_cancellations(spark, monkeypatch):
     followed = []
     look_up = rebooking.earliest_arrival
